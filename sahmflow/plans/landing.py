@@ -25,8 +25,7 @@ def file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_files(spark: SparkSession, data_dir: str, mark: int = EMPTY_MARK_DAY) -> DataFrame:
     """Dated files an incremental load must read, given the mark."""
-    mark_row = spark.range(1).select(F.lit(mark).cast("long").alias("mark_day"))
-    return ops.new_files(file_catalog(spark, data_dir), mark_row)
+    return ops.new_files(file_catalog(spark, data_dir), mark)
 
 
 def file_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +65,8 @@ def jalali_calendar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_mark(spark: SparkSession, trades_path: str, default: int = EMPTY_MARK_DAY) -> DataFrame:
-    """The high-water mark of a stored trades table.  A missing table gives
-    the default; any other read failure is raised."""
+    """The high-water mark of a stored trades table, as a one-row table.  A
+    missing table gives the default; any other read failure is raised."""
     try:
         trades = spark.read.parquet(trades_path)
     except AnalysisException as err:
@@ -77,6 +76,11 @@ def read_mark(spark: SparkSession, trades_path: str, default: int = EMPTY_MARK_D
     return ops.high_water_mark(trades, default)
 
 
+def mark_value(spark: SparkSession, trades_path: str, default: int = EMPTY_MARK_DAY) -> int:
+    """The mark as a number: one aggregated value reaches the driver."""
+    return int(read_mark(spark, trades_path, default).first()["mark_day"])
+
+
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last loaded trading day of the stored minute trades."""
     target = new_work_folder(spark, "trades")

@@ -115,3 +115,27 @@ def ledger_scores(buyer_ledger: DataFrame, seller_ledger: DataFrame,
     codes = holders.select("shcode").distinct()
     legs = trade_ops.ledger_legs(buyer_ledger, seller_ledger).join(codes, "shcode", "left_semi")
     return scoring.with_all_holders(_scores_from_legs(legs), codes)
+
+
+def watched_ledgers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Buyer and seller ledgers of the watched holders over all stored
+    trades, as a backfill writes them."""
+    from sahmflow.plans.ingest import ledger_rows
+    trades = stored_trades(spark, data_dir)
+    watch = watchlist(spark, data_dir)
+    return ledger_rows(trades, watch, "buyer"), ledger_rows(trades, watch, "seller")
+
+
+def ledger_holder_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every watched holder scored from the two side ledgers, holders
+    without lots or matches included."""
+    buys, sells = watched_ledgers(spark, data_dir)
+    return ledger_scores(buys, sells, watchlist(spark, data_dir))
+
+
+def score_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watched holders whose ledger-based score differs from the
+    full-trade score; empty when ledgers and matching agree."""
+    trade_scores = holder_scores(spark, data_dir).join(
+        watchlist(spark, data_dir).select("shcode").distinct(), "shcode", "left_semi")
+    return scoring.score_differences(ledger_holder_scores(spark, data_dir), trade_scores)
