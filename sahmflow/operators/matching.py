@@ -47,8 +47,11 @@ from sahmflow.functions.timekeys import MINUTES_PER_YEAR, nominal_minutes
 from sahmflow.operators.trades import usable_legs
 
 GROUP = ["shcode", "symbol"]
-# Order of lots of one side within one minute.
-_WITHIN_MINUTE = [F.col("price").asc(), F.col("freq").asc(), F.col("counterparty").asc()]
+
+
+def _within_minute():
+    """Order of lots of one side within one minute."""
+    return [F.col("price").asc(), F.col("freq").asc(), F.col("counterparty").asc()]
 
 
 def minute_ledger(legs: DataFrame) -> DataFrame:
@@ -84,7 +87,7 @@ def minute_ledger(legs: DataFrame) -> DataFrame:
 def allocate(legs: DataFrame) -> DataFrame:
     """Each usable lot with its matched quantity and its interval on the
     group's matched-quantity axis, ``(lo, lo + matched]``."""
-    within = Window.partitionBy(*GROUP, "time", "side").orderBy(*_WITHIN_MINUTE)
+    within = Window.partitionBy(*GROUP, "time", "side").orderBy(*_within_minute())
     before = F.coalesce(
         F.sum("freq").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     lots = usable_legs(legs).withColumn("qty_before", before)

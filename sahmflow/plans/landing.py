@@ -87,3 +87,51 @@ def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     trades = trade_ops.with_trade_day(trade_ops.minute_trades(read_table(spark, data_dir, "trade_executions")))
     trades.write.mode("overwrite").partitionBy("day").parquet(target)
     return read_mark(spark, target)
+
+
+# Reference SQL (DuckDB dialect).
+FILE_CATALOG_SQL = """
+SELECT file_name, CAST(substr(file_name, 1, 8) AS INTEGER) AS file_day, landed_at
+FROM landing_files
+WHERE suffix(file_name, '.csv') AND regexp_matches(file_name, '^[0-9]{8}')
+"""
+
+NEW_FILES_SQL = f"""
+SELECT file_name, file_day FROM ({FILE_CATALOG_SQL}) WHERE file_day > 13800101 AND length(file_name) > 5
+"""
+
+FILE_AS_OF_SQL = f"""
+WITH f AS ({FILE_CATALOG_SQL}),
+r AS (SELECT DISTINCT FILE_DATE AS request_day FROM trade_documents)
+SELECT request_day, (SELECT max(file_day) FROM f WHERE file_day <= request_day) AS file_day FROM r
+"""
+
+SKIPPED_LATE_FILES_SQL = f"""
+WITH f AS ({FILE_CATALOG_SQL}),
+t AS (SELECT source_file AS file_name, bool_or(TECNCL IS NULL AND TEHH <= 13) AS has_trades
+      FROM trade_executions GROUP BY 1),
+m AS (SELECT f.*, greatest(13800101, coalesce(max(CASE WHEN t.has_trades THEN f.file_day END)
+           OVER (ORDER BY f.landed_at, f.file_name ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+           13800101)) AS mark_day
+      FROM f LEFT JOIN t USING (file_name))
+SELECT file_name, file_day, landed_at, CAST(mark_day AS INTEGER) AS mark_day FROM m WHERE file_day <= mark_day
+"""
+
+_JALALI_OF_EPOCH_DAY = """
+WITH e AS (SELECT file_name, CAST(floor(epoch(landed_at) / 86400) AS BIGINT) + 492268 AS n FROM landing_files),
+y AS (SELECT file_name, n, 1 + (33 * n + 3) // 12053 AS y FROM e),
+k AS (SELECT file_name, y, n - (365 * (y - 1) + (8 * y + 21) // 33) AS k FROM y),
+m AS (SELECT file_name, y, k, CASE WHEN k < 216 THEN k // 31 + 1 ELSE (k - 6) // 30 + 1 END AS m FROM k),
+d AS (SELECT file_name, y, m, k - CASE WHEN m <= 7 THEN 31 * (m - 1) ELSE 30 * (m - 1) + 6 END + 1 AS d FROM m)
+"""
+
+JALALI_CALENDAR_KEYS_SQL = _JALALI_OF_EPOCH_DAY + """
+SELECT file_name, lpad(CAST(m AS VARCHAR), 2, '0') AS jmm, lpad(CAST(d AS VARCHAR), 2, '0') AS jdd,
+       CAST(y * 10000 + m * 100 + d AS INTEGER) AS jalali_day, CAST(y * 100 + m AS INTEGER) AS jalali_month
+FROM d
+"""
+
+HIGH_WATER_MARK_SQL = """
+SELECT coalesce(max((CAST(TECENT AS BIGINT) * 100 + TEYY) * 10000 + TEMM * 100 + TEDD), 13800101) AS mark_day
+FROM trade_executions WHERE TECNCL IS NULL AND TEHH <= 13
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sahmflow.operators import matching, scoring
 from sahmflow.operators import trades as trade_ops
-from sahmflow.plans.trades import all_legs, stored_trades
+from sahmflow.plans.trades import MINUTE_TRADES_CTE, TRADE_LEGS_CTE, all_legs, stored_trades
 from sahmflow.sources.tables import new_work_folder, read_table
 
 SCORE_COLUMNS = ["shcode", "t", "nplus", "ratio"]
@@ -139,3 +139,101 @@ def score_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     trade_scores = holder_scores(spark, data_dir).join(
         watchlist(spark, data_dir).select("shcode").distinct(), "shcode", "left_semi")
     return scoring.score_differences(ledger_holder_scores(spark, data_dir), trade_scores)
+
+
+# Reference SQL (DuckDB dialect).  The matching is written in the same
+# set-based form as the jobs; tests also check the jobs against a plain
+# sequential statement of the rule.
+def _matching_cte(lots_sql: str) -> str:
+    return f"""
+lots AS ({lots_sql}),
+usable AS (SELECT * FROM lots WHERE shcode IS NOT NULL AND symbol IS NOT NULL AND time IS NOT NULL
+           AND price IS NOT NULL AND freq IS NOT NULL AND freq > 0),
+minute AS (SELECT shcode, symbol, time,
+                  CAST(sum(CASE WHEN side = 'B' THEN freq ELSE 0 END) AS BIGINT) AS bq,
+                  CAST(sum(CASE WHEN side = 'S' THEN freq ELSE 0 END) AS BIGINT) AS sq
+           FROM usable GROUP BY ALL),
+m1 AS (SELECT *, CAST(sum(bq) OVER w AS BIGINT) AS c_thru, CAST(sum(sq) OVER w - sq AS BIGINT) AS d_prev
+       FROM minute WINDOW w AS (PARTITION BY shcode, symbol ORDER BY time DESC
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+m2 AS (SELECT *, min(d_prev - c_thru) OVER (PARTITION BY shcode, symbol ORDER BY time DESC
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS gap
+       FROM m1),
+m3 AS (SELECT *, c_thru + least(0, gap) AS m_after FROM m2),
+m4 AS (SELECT *, coalesce(lag(m_after) OVER (PARTITION BY shcode, symbol ORDER BY time DESC), 0) AS m_prev,
+              max(m_after) OVER (PARTITION BY shcode, symbol) AS m_final FROM m3),
+alloc AS (SELECT *, coalesce(sum(freq) OVER (PARTITION BY shcode, symbol, time, side
+                                             ORDER BY price, freq, counterparty
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS qb
+          FROM usable),
+matched AS (SELECT a.shcode, a.symbol, a.side, a.price,
+                   greatest(0, least(a.freq, CASE WHEN a.side = 'B' THEN m.m_after - (m.m_prev + a.qb)
+                                                  ELSE m.m_final - (m.d_prev + a.qb) END)) AS q
+            FROM alloc a JOIN m4 m USING (shcode, symbol, time)),
+symbol_returns AS (SELECT shcode, symbol,
+                          CAST(sum(CASE WHEN side = 'B' THEN -q * price ELSE q * price END) AS DOUBLE) AS t,
+                          CAST(sum(CASE WHEN side = 'B' THEN q * price ELSE 0 END) AS DOUBLE) AS nplus
+                   FROM matched GROUP BY ALL),
+holder_scores AS (SELECT shcode, sum(t) AS t, sum(nplus) AS nplus,
+                         sum(t) / nullif(sum(nplus), 0) AS ratio
+                  FROM symbol_returns GROUP BY shcode)
+"""
+
+
+_TRADE_LOTS = "SELECT * FROM trade_legs"
+
+HOLDER_SYMBOL_RETURNS_SQL = ("WITH " + TRADE_LEGS_CTE + "," + _matching_cte(_TRADE_LOTS)
+                             + " SELECT * FROM symbol_returns")
+
+HOLDER_SCORES_SQL = ("WITH " + TRADE_LEGS_CTE + "," + _matching_cte(_TRADE_LOTS)
+                     + " SELECT * FROM holder_scores")
+
+HOLDER_LEADERBOARD_SQL = ("WITH " + TRADE_LEGS_CTE + "," + _matching_cte(_TRADE_LOTS) + """
+SELECT *, rank() OVER (ORDER BY ratio DESC) AS rank FROM holder_scores WHERE ratio IS NOT NULL
+""")
+
+SYMBOL_RETURNS_SQL = ("WITH " + TRADE_LEGS_CTE + "," + _matching_cte(_TRADE_LOTS) + """
+SELECT symbol, sum(t) AS t, sum(nplus) AS nplus, sum(t) / nullif(sum(nplus), 0) AS ratio,
+       count(*) FILTER (WHERE nplus > 0) AS holders
+FROM symbol_returns GROUP BY symbol
+""")
+
+SELECT_WINNERS_SQL = "SELECT * FROM prior_scores WHERE ratio > 0.00001 AND NOT isnan(ratio)"
+
+PENDING_HOLDERS_SQL = """
+SELECT DISTINCT shcode FROM holder_watchlist
+WHERE shcode NOT IN (SELECT shcode FROM prior_scores)
+"""
+
+WINNER_TRADES_SQL = "WITH " + MINUTE_TRADES_CTE + """,
+winners AS (SELECT DISTINCT shcode FROM prior_scores WHERE ratio > 0.00001 AND NOT isnan(ratio))
+SELECT w.shcode, t.* FROM minute_trades t JOIN winners w ON w.shcode = t.buyer
+UNION ALL
+SELECT w.shcode, t.* FROM minute_trades t JOIN winners w ON w.shcode = t.seller WHERE t.buyer <> t.seller
+"""
+
+RESCORE_HOLDERS_SQL = ("WITH " + TRADE_LEGS_CTE + "," + _matching_cte(_TRADE_LOTS) + """
+SELECT * FROM holder_scores
+WHERE shcode IN (SELECT shcode FROM prior_scores) AND round(t, 2) <> 0
+""")
+
+SCORE_CHANGES_SQL = ("WITH " + TRADE_LEGS_CTE + "," + _matching_cte(_TRADE_LOTS) + """
+SELECT p.shcode, p.t, p.nplus, p.ratio, coalesce(h.t, 0) AS new_t, coalesce(h.nplus, 0) AS new_nplus,
+       coalesce(h.t, 0) / nullif(coalesce(h.nplus, 0), 0) AS new_ratio,
+       abs(p.t - coalesce(h.t, 0)) > 0.005 OR abs(p.nplus - coalesce(h.nplus, 0)) > 0.005 AS changed
+FROM prior_scores p LEFT JOIN holder_scores h USING (shcode)
+""")
+
+_LEDGER_LOTS = """
+SELECT buyer AS shcode, symbol, 'B' AS side, time, CAST(NULL AS VARCHAR) AS counterparty, freq, price
+FROM minute_trades WHERE buyer IN (SELECT shcode FROM holder_watchlist)
+UNION ALL
+SELECT seller, symbol, 'S', time, NULL, freq, price
+FROM minute_trades WHERE seller IN (SELECT shcode FROM holder_watchlist)
+"""
+
+LEDGER_HOLDER_SCORES_SQL = ("WITH " + MINUTE_TRADES_CTE + "," + _matching_cte(_LEDGER_LOTS) + """
+SELECT w.shcode, coalesce(h.t, 0) AS t, coalesce(h.nplus, 0) AS nplus,
+       coalesce(h.t, 0) / nullif(coalesce(h.nplus, 0), 0) AS ratio
+FROM (SELECT DISTINCT shcode FROM holder_watchlist) w LEFT JOIN holder_scores h USING (shcode)
+""")

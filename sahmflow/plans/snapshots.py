@@ -108,3 +108,103 @@ def delta_report_from_files(spark: SparkSession, snapshot_dir: str, report_path:
     files.write_csv_report(delta.orderBy(*cols), report_path)
     report = spark.read.options(header="true", **files.KEEP_BLANKS).csv(report_path)
     return report, report.count()
+
+
+# Reference SQL (DuckDB dialect).  ``regexp_replace`` with an explicit
+# character class: the six ASCII whitespace characters.
+_WS = "'[ \\t\\n\\x0B\\f\\r]'"
+_CLEAN_COLUMNS = ", ".join(f"regexp_replace({c}, {_WS}, '', 'g') AS {c}"
+                           for c in ("CICODE", "CINAME", "CIBORN", "CICITY", "CIBRKR", "CIBAL"))
+_DATA = "CICODE, CINAME, CIBORN, CICITY, CIBRKR, CIBAL"
+_ENDS = """ends AS (SELECT min(snapshot_path) AS first, max(snapshot_path) AS last FROM registry_snapshots)"""
+
+CLEAN_SNAPSHOT_TEXT_SQL = f"SELECT snapshot_path, {_CLEAN_COLUMNS} FROM registry_snapshots"
+
+SNAPSHOT_DIFF_SQL = f"""WITH {_ENDS}
+SELECT {_DATA} FROM registry_snapshots WHERE snapshot_path = (SELECT last FROM ends)
+EXCEPT
+SELECT {_DATA} FROM registry_snapshots WHERE snapshot_path = (SELECT first FROM ends)
+"""
+
+SNAPSHOT_DELTA_REPORT_SQL = f"""WITH {_ENDS}
+SELECT {_CLEAN_COLUMNS} FROM registry_snapshots WHERE snapshot_path = (SELECT last FROM ends)
+EXCEPT
+SELECT {_CLEAN_COLUMNS} FROM registry_snapshots WHERE snapshot_path = (SELECT first FROM ends)
+"""
+
+SYMMETRIC_SNAPSHOT_DIFF_SQL = f"""WITH {_ENDS},
+a AS (SELECT {_CLEAN_COLUMNS} FROM registry_snapshots WHERE snapshot_path = (SELECT first FROM ends)),
+b AS (SELECT {_CLEAN_COLUMNS} FROM registry_snapshots WHERE snapshot_path = (SELECT last FROM ends))
+(SELECT * FROM a EXCEPT SELECT * FROM b) UNION (SELECT * FROM b EXCEPT SELECT * FROM a)
+"""
+
+SNAPSHOT_DISTINCT_COUNTS_SQL = f"""WITH {_ENDS}
+SELECT snapshot_path, count(*) AS distinct_rows
+FROM (SELECT DISTINCT snapshot_path, {_DATA} FROM registry_snapshots
+      WHERE snapshot_path IN ((SELECT first FROM ends), (SELECT last FROM ends)))
+GROUP BY snapshot_path
+"""
+
+SNAPSHOT_VERSION_COUNTS_SQL = f"""
+SELECT r.snapshot_path, r.rows, d.distinct_rows
+FROM (SELECT snapshot_path, count(*) AS rows FROM registry_snapshots GROUP BY 1) r
+JOIN (SELECT snapshot_path, count(*) AS distinct_rows
+      FROM (SELECT DISTINCT snapshot_path, {_DATA} FROM registry_snapshots) GROUP BY 1) d
+USING (snapshot_path)
+"""
+
+CONSECUTIVE_SNAPSHOT_DIFFS_SQL = f"""
+WITH v AS (SELECT snapshot_path, lag(snapshot_path) OVER (ORDER BY snapshot_path) AS previous_path
+           FROM (SELECT DISTINCT snapshot_path FROM registry_snapshots))
+SELECT v.snapshot_path, v.previous_path, r.*
+FROM v, LATERAL (SELECT {_DATA} FROM registry_snapshots WHERE snapshot_path = v.snapshot_path
+                 EXCEPT
+                 SELECT {_DATA} FROM registry_snapshots WHERE snapshot_path = v.previous_path) r
+WHERE v.previous_path IS NOT NULL
+"""
+
+KEYED_SNAPSHOT_DIFF_SQL = f"""WITH {_ENDS}
+SELECT {_DATA} FROM registry_snapshots n
+WHERE snapshot_path = (SELECT last FROM ends)
+  AND NOT EXISTS (SELECT 1 FROM registry_snapshots o
+                  WHERE o.snapshot_path = (SELECT first FROM ends)
+                    AND o.CICODE IS NOT DISTINCT FROM n.CICODE)
+"""
+
+SNAPSHOT_AS_OF_SQL = """
+WITH s AS (SELECT DISTINCT CAST(regexp_extract(snapshot_path, '([0-9]{8})\\.csv$', 1) AS INTEGER) AS d
+           FROM registry_snapshots),
+r AS (SELECT DISTINCT FILE_DATE AS request_day FROM trade_documents)
+SELECT request_day, (SELECT max(d) FROM s WHERE d <= request_day) AS snapshot_day FROM r
+"""
+
+_JALALI_DAY_NUMBER = """
+CASE WHEN regexp_full_match({x}, '[0-9]{{8}}')
+      AND CAST(substr({x}, 5, 2) AS INTEGER) BETWEEN 1 AND 12
+      AND CAST(substr({x}, 7, 2) AS INTEGER) >= 1
+      AND CAST(substr({x}, 1, 4) AS INTEGER) >= 1
+      AND CAST(substr({x}, 7, 2) AS INTEGER) <=
+          CASE WHEN CAST(substr({x}, 5, 2) AS INTEGER) <= 6 THEN 31
+               WHEN CAST(substr({x}, 5, 2) AS INTEGER) <= 11 THEN 30
+               WHEN (365 * CAST(substr({x}, 1, 4) AS BIGINT) + (8 * (CAST(substr({x}, 1, 4) AS BIGINT) + 1) + 21) // 33)
+                  - (365 * (CAST(substr({x}, 1, 4) AS BIGINT) - 1) + (8 * CAST(substr({x}, 1, 4) AS BIGINT) + 21) // 33) = 366
+               THEN 30 ELSE 29 END
+THEN 365 * (CAST(substr({x}, 1, 4) AS BIGINT) - 1) + (8 * CAST(substr({x}, 1, 4) AS BIGINT) + 21) // 33
+     + CASE WHEN CAST(substr({x}, 5, 2) AS INTEGER) <= 7 THEN 31 * (CAST(substr({x}, 5, 2) AS INTEGER) - 1)
+            ELSE 30 * (CAST(substr({x}, 5, 2) AS INTEGER) - 1) + 6 END
+     + CAST(substr({x}, 7, 2) AS INTEGER)
+END"""
+
+
+def jalali_age_sql(on: str, born: str) -> str:
+    """DuckDB expression: signed days between two ``yyyyMMdd`` texts, NULL
+    unless both are real Jalali days written as exactly eight digits."""
+    return (f"CAST(({_JALALI_DAY_NUMBER.format(x=on)}) - ({_JALALI_DAY_NUMBER.format(x=born)}) "
+            "AS BIGINT)")
+
+
+HOLDER_AGES_AT_SNAPSHOT_SQL = f"""
+SELECT CICODE, {jalali_age_sql("regexp_extract(snapshot_path, '([0-9]{8})\\.csv$', 1)", "CIBORN")} AS age_days
+FROM registry_snapshots
+WHERE snapshot_path = (SELECT max(snapshot_path) FROM registry_snapshots)
+"""

@@ -94,3 +94,72 @@ def holder_trades(spark: SparkSession, data_dir: str, code: str | None = None) -
     if code is None:
         code = busiest_buyer(trades)
     return ops.holder_trades(trades, code)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) that
+# states what each job above returns; the tests compare the jobs with it.
+VALID_EXECUTIONS_SQL = """
+SELECT * FROM trade_executions WHERE TECNCL IS NULL AND TEHH <= 13
+"""
+
+REJECTED_EXECUTIONS_SQL = """
+SELECT *, CASE WHEN TECNCL IS NOT NULL THEN 'cancelled'
+               WHEN TEHH IS NULL THEN 'no_hour' ELSE 'after_hours' END AS reason
+FROM trade_executions
+WHERE NOT coalesce(TECNCL IS NULL AND TEHH <= 13, false)
+"""
+
+MINUTE_TRADES_CTE = """
+minute_trades AS (
+  SELECT regexp_replace(md5(to_json(struct_pack(time := time, symbol := TESYMB, seller := TESAC,
+                                                buyer := TEBAC))),
+                        '^(.{8})(.{4})(.{4})(.{4})(.{12})$', '\\1-\\2-\\3-\\4-\\5') AS timeuuid,
+         TEBAC AS buyer, CAST(sum(TESHRS) AS BIGINT) AS freq,
+         avg(TEPRCE) AS price, TESAC AS seller, TESYMB AS symbol, time
+  FROM (SELECT *, (CAST(TECENT AS BIGINT) * 100 + TEYY) * 100000000 + TEMM * 1000000
+                  + TEDD * 10000 + TEHH * 100 + TEMN AS time
+        FROM trade_executions WHERE TECNCL IS NULL AND TEHH <= 13)
+  GROUP BY time, TESYMB, TESAC, TEBAC)
+"""
+
+MINUTE_TRADES_SQL = "WITH " + MINUTE_TRADES_CTE + " SELECT * FROM minute_trades"
+
+TRADE_LEGS_CTE = MINUTE_TRADES_CTE + """,
+trade_legs AS (
+  SELECT buyer AS shcode, symbol, 'B' AS side, time, seller AS counterparty, freq, price FROM minute_trades
+  UNION ALL
+  SELECT seller, symbol, 'S', time, buyer, freq, price FROM minute_trades)
+"""
+
+TRADE_LEGS_SQL = "WITH " + TRADE_LEGS_CTE + " SELECT * FROM trade_legs"
+
+HOLDER_SYMBOLS_SQL = "WITH " + TRADE_LEGS_CTE + " SELECT DISTINCT shcode AS code, symbol FROM trade_legs"
+
+LAST_SELL_TIMES_SQL = "WITH " + TRADE_LEGS_CTE + """
+SELECT shcode, symbol, max(time) AS last_sell_time FROM trade_legs WHERE side = 'S' GROUP BY ALL
+"""
+
+ELIGIBLE_BUYS_SQL = "WITH " + TRADE_LEGS_CTE + """,
+last_sell AS (SELECT shcode, symbol, max(time) AS t FROM trade_legs WHERE side = 'S' GROUP BY ALL)
+SELECT l.shcode, l.symbol, l.time, l.counterparty, l.freq, l.price
+FROM trade_legs l JOIN last_sell s USING (shcode, symbol)
+WHERE l.side = 'B' AND l.time < s.t
+"""
+
+LOT_SEQUENCE_SQL = "WITH " + TRADE_LEGS_CTE + """
+SELECT *, CAST(row_number() OVER (PARTITION BY shcode, symbol, side
+                                  ORDER BY time DESC, price, freq, counterparty) AS INTEGER) AS seq
+FROM trade_legs WHERE shcode IS NOT NULL AND symbol IS NOT NULL AND price IS NOT NULL
+  AND freq IS NOT NULL AND freq > 0
+"""
+
+FILE_INGEST_AUDIT_SQL = """
+SELECT source_file, TRY_CAST(substr(source_file, 1, 8) AS INTEGER) AS file_day,
+       count(*) AS raw_rows,
+       count(*) FILTER (WHERE TECNCL IS NULL AND TEHH <= 13) AS valid_rows,
+       count(*) FILTER (WHERE TECNCL IS NOT NULL) AS cancelled_rows,
+       count(DISTINCT CASE WHEN TECNCL IS NULL AND TEHH <= 13 THEN
+             ((CAST(TECENT AS BIGINT) * 100 + TEYY) * 100000000 + TEMM * 1000000 + TEDD * 10000
+              + TEHH * 100 + TEMN, TESYMB, TESAC, TEBAC) END) AS trades
+FROM trade_executions GROUP BY source_file
+"""
