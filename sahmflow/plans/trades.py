@@ -163,3 +163,8 @@ SELECT source_file, TRY_CAST(substr(source_file, 1, 8) AS INTEGER) AS file_day,
               + TEHH * 100 + TEMN, TESYMB, TESAC, TEBAC) END) AS trades
 FROM trade_executions GROUP BY source_file
 """
+
+HOLDER_TRADES_SQL = "WITH " + MINUTE_TRADES_CTE + """,
+busiest AS (SELECT buyer FROM minute_trades GROUP BY buyer ORDER BY count(*) DESC, buyer LIMIT 1)
+SELECT * FROM minute_trades WHERE buyer = (SELECT buyer FROM busiest) OR seller = (SELECT buyer FROM busiest)
+"""
