@@ -45,6 +45,7 @@ from pyspark.sql import functions as F
 
 from sahmflow.functions.timekeys import MINUTES_PER_YEAR, nominal_minutes
 from sahmflow.operators.trades import usable_legs
+from sahmflow.sources.tables import shared_folder
 
 GROUP = ["shcode", "symbol"]
 
@@ -54,18 +55,8 @@ def _within_minute():
     return [F.col("price").asc(), F.col("freq").asc(), F.col("counterparty").asc()]
 
 
-def minute_ledger(legs: DataFrame) -> DataFrame:
-    """Matching state per (holder, symbol, minute).
-
-    Columns: ``buy_qty``/``sell_qty`` of the minute; ``m_prev``/``m_after``,
-    the matched quantity before and after the minute's buys; ``d_prev``, the
-    sell quantity of newer minutes; ``m_final``, the group's total match."""
-    minute = (usable_legs(legs)
-              .groupBy(*GROUP, "time")
-              .agg(F.sum(F.when(F.col("side") == "B", F.col("freq")).otherwise(F.lit(0)))
-                   .cast("long").alias("buy_qty"),
-                   F.sum(F.when(F.col("side") == "S", F.col("freq")).otherwise(F.lit(0)))
-                   .cast("long").alias("sell_qty")))
+def _minute_state(minute: DataFrame) -> DataFrame:
+    """The ordered scan over (holder, symbol, minute) aggregates."""
     order = Window.partitionBy(*GROUP).orderBy(F.col("time").desc())
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*GROUP)
@@ -77,29 +68,59 @@ def minute_ledger(legs: DataFrame) -> DataFrame:
         "gap_min", F.min(F.col("d_prev") - F.col("c_thru")).over(running))
     step3 = step2.withColumn(
         "m_after", F.col("c_thru") + F.least(F.lit(0), F.col("gap_min")))
-    step4 = step3.select(
+    return step3.select(
         *GROUP, "time", "buy_qty", "sell_qty", "d_prev", "m_after",
         F.lag("m_after", 1, 0).over(order).alias("m_prev"),
         F.max("m_after").over(whole).alias("m_final"))
-    return step4
 
 
-def allocate(legs: DataFrame) -> DataFrame:
+def _minute_totals(lots: DataFrame) -> DataFrame:
+    return (lots.groupBy(*GROUP, "time")
+            .agg(F.sum(F.when(F.col("side") == "B", F.col("freq")).otherwise(F.lit(0)))
+                 .cast("long").alias("buy_qty"),
+                 F.sum(F.when(F.col("side") == "S", F.col("freq")).otherwise(F.lit(0)))
+                 .cast("long").alias("sell_qty")))
+
+
+def minute_ledger(legs: DataFrame) -> DataFrame:
+    """Matching state per (holder, symbol, minute).
+
+    Columns: ``buy_qty``/``sell_qty`` of the minute; ``m_prev``/``m_after``,
+    the matched quantity before and after the minute's buys; ``d_prev``, the
+    sell quantity of newer minutes; ``m_final``, the group's total match."""
+    return _minute_state(_minute_totals(usable_legs(legs)))
+
+
+def allocate(legs: DataFrame, checkpoint: bool = True) -> DataFrame:
     """Each usable lot with its matched quantity and its interval on the
-    group's matched-quantity axis, ``(lo, lo + matched]``."""
+    group's matched-quantity axis, ``(lo, lo + matched]``, plus the minute
+    state columns.
+
+    Lots are shuffled once, by (holder, symbol, minute): the within-minute
+    order, the minute totals and the join with the minute state all reuse
+    that partitioning.  Only the per-minute aggregates (one row per holder,
+    symbol and minute) move again for the ordered scan.
+
+    With ``checkpoint`` the shuffled lots are written once to the session's
+    checkpoint folder (which must be shared by the cluster) and both uses
+    read them back, instead of recomputing the trade rollup; this also cuts
+    the lineage, so a lost executor does not replay the whole upstream."""
     within = Window.partitionBy(*GROUP, "time", "side").orderBy(*_within_minute())
     before = F.coalesce(
         F.sum("freq").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    lots = usable_legs(legs).withColumn("qty_before", before)
-    state = minute_ledger(legs).select(*GROUP, "time", "d_prev", "m_prev", "m_after", "m_final")
-    joined = lots.join(state, [*GROUP, "time"], "inner")
+    lots = usable_legs(legs).repartition(*GROUP, "time").withColumn("qty_before", before)
+    if checkpoint:
+        shared_folder(legs.sparkSession)
+        lots = lots.checkpoint()
+    state = _minute_state(_minute_totals(lots))
+    joined = lots.join(state.drop("buy_qty"), [*GROUP, "time"], "inner")
     is_buy = F.col("side") == "B"
     lo = F.when(is_buy, F.col("m_prev") + F.col("qty_before")).otherwise(
         F.col("d_prev") + F.col("qty_before"))
     cap = F.when(is_buy, F.col("m_after")).otherwise(F.col("m_final"))
     return (joined.withColumn("lo", lo)
             .withColumn("matched", F.greatest(F.lit(0), F.least(F.col("freq"), cap - F.col("lo"))))
-            .drop("qty_before", "d_prev", "m_prev", "m_after", "m_final"))
+            .drop("qty_before"))
 
 
 def holder_symbol_returns(legs: DataFrame) -> DataFrame:
@@ -124,7 +145,10 @@ def minute_segments(legs: DataFrame) -> DataFrame:
     Buy minutes tile ``(0, m_final]`` with ``(m_prev, m_after]`` and sell
     minutes with ``(d_prev, d_prev + sell_qty]``; merging the end points
     gives one segment ``(seg_lo, seg_hi]`` per pair of minutes that trade."""
-    state = minute_ledger(legs)
+    return _segments_of(minute_ledger(legs))
+
+
+def _segments_of(state: DataFrame) -> DataFrame:
     buy_ends = (state.filter(F.col("m_after") > F.col("m_prev"))
                 .select(*GROUP, F.col("m_after").alias("end"),
                         F.col("time").alias("buy_time"),
@@ -150,9 +174,11 @@ def _segment_overlaps(legs: DataFrame) -> DataFrame:
 
     One row per (lot, segment) with ``part`` = overlap quantity and
     ``end`` = clipped upper end, keyed by the segment's minutes."""
-    seg = minute_segments(legs)
-    lots = allocate(legs).filter(F.col("matched") > 0).withColumn(
-        "hi", F.col("lo") + F.col("matched"))
+    alloc = allocate(legs)
+    state = alloc.select(*GROUP, "time", "sell_qty", "d_prev", "m_prev", "m_after", "m_final") \
+        .dropDuplicates([*GROUP, "time"])
+    seg = _segments_of(state)
+    lots = alloc.filter(F.col("matched") > 0).withColumn("hi", F.col("lo") + F.col("matched"))
     parts = []
     for side, own in (("S", "sell_time"), ("B", "buy_time")):
         side_lots = lots.filter(F.col("side") == side).withColumnRenamed("time", own)
