@@ -44,8 +44,12 @@ class TradeStore:
 
 def write_by_day(df: DataFrame, path: str) -> None:
     """Appends rows by trading day; a day present in ``df`` is replaced as a
-    whole, so rewriting the same batch is harmless."""
-    (ops.with_trade_day(df).write.mode("overwrite")
+    whole, so rewriting the same batch is harmless.
+
+    Rows are range-partitioned by minute first, so each task holds a
+    contiguous stretch of time and writes few files per day, while a heavy
+    day is still split over several tasks by the sampled range bounds."""
+    (ops.with_trade_day(df).repartitionByRange("time").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
 
