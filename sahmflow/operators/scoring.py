@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sahmflow.functions.ids import bucket_of
+from sahmflow.operators.ranking import desc_rank
 from sahmflow.schemas import WINNER_MIN_RATIO
 
 
@@ -83,13 +84,14 @@ def winner_trades(trades: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def leaderboard(scores: DataFrame) -> DataFrame:
-    """Holders with a ratio, best first; ties share a rank.
-
-    A global ``rank`` needs one ordered partition; the input has one row per
-    holder (already aggregated), so this stage holds holders, not trades."""
-    ranked = scores.filter(F.col("ratio").isNotNull())
-    w = Window.orderBy(F.col("ratio").desc())
-    return (ranked.withColumn("rank", F.rank().over(w).cast("long"))
+    """Holders with a ratio, best first; ties share a rank
+    (1 + holders with a strictly greater ratio).
+
+    The rank is a distributed prefix sum over distinct ratios, so no stage
+    holds every holder in one task; only the final sort of the output is
+    global, and Spark range-partitions it."""
+    ranked = desc_rank(scores.filter(F.col("ratio").isNotNull()), "ratio")
+    return (ranked.select("shcode", "t", "nplus", "ratio", "rank")
             .orderBy(F.col("ratio").desc(), F.col("shcode")))
 
 

@@ -135,3 +135,19 @@ def test_replay_skips_late_and_resent_files(spark):
 def test_schema_of_raw_files_is_fixed():
     assert [f.name for f in RAW_EXECUTION_SCHEMA.fields][:2] == ["TECENT", "TEYY"]
     assert isinstance(RAW_EXECUTION_SCHEMA["TESHRS"].dataType, T.LongType)
+
+
+def test_desc_rank_matches_window_rank(spark):
+    from pyspark.sql import Window
+
+    from sahmflow.operators.ranking import desc_rank
+    import random
+    rnd = random.Random(4)
+    rows = [(i, float(rnd.choice([1, 2, 2, 3, 5, 8, 8, 8]) + rnd.choice([0, 0.5]))) for i in range(500)]
+    rows += [(999, None)]
+    df = spark.createDataFrame(rows, "id long, v double")
+    got = {r.id: r.rank for r in desc_rank(df, "v", ranges=7).collect()}
+    want = {r.id: r.rank for r in df.filter("v is not null")
+            .withColumn("rank", F.rank().over(Window.orderBy(F.col("v").desc()))).collect()}
+    assert got.pop(999) is None
+    assert got == want
