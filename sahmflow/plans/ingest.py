@@ -137,7 +137,8 @@ def backfill_ledger(spark: SparkSession, landing_dir: str, watchlist: DataFrame,
     names = landing.file_catalog(listing).select("file_name")
     raw = scan_raw_trades(spark, _paths(listing, landing_dir, names))
     ledger = ledger_rows(ops.minute_trades(raw), watchlist, side)
-    ops.with_trade_day(ledger).write.mode("append").partitionBy("day").parquet(store.ledger(side))
+    (ops.with_trade_day(ledger).repartitionByRange("time").write.mode("append")
+     .partitionBy("day").parquet(store.ledger(side)))
     return ledger
 
 

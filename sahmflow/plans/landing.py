@@ -84,8 +84,8 @@ def mark_value(spark: SparkSession, trades_path: str, default: int = EMPTY_MARK_
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last loaded trading day of the stored minute trades."""
     target = new_work_folder(spark, "trades")
-    trades = trade_ops.with_trade_day(trade_ops.minute_trades(read_table(spark, data_dir, "trade_executions")))
-    trades.write.mode("overwrite").partitionBy("day").parquet(target)
+    from sahmflow.plans.ingest import write_by_day
+    write_by_day(trade_ops.minute_trades(read_table(spark, data_dir, "trade_executions")), target)
     return read_mark(spark, target)
 
 
