@@ -91,36 +91,50 @@ def minute_ledger(legs: DataFrame) -> DataFrame:
     return _minute_state(_minute_totals(usable_legs(legs)))
 
 
-def allocate(legs: DataFrame, checkpoint: bool = True) -> DataFrame:
-    """Each usable lot with its matched quantity and its interval on the
-    group's matched-quantity axis, ``(lo, lo + matched]``, plus the minute
-    state columns.
-
-    Lots are shuffled once, by (holder, symbol, minute): the within-minute
-    order, the minute totals and the join with the minute state all reuse
-    that partitioning.  Only the per-minute aggregates (one row per holder,
-    symbol and minute) move again for the ordered scan.
-
-    With ``checkpoint`` the shuffled lots are written once to the session's
-    checkpoint folder (which must be shared by the cluster) and both uses
-    read them back, instead of recomputing the trade rollup; this also cuts
-    the lineage, so a lost executor does not replay the whole upstream."""
+def _allocation(legs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The allocated lots and the minute state they were allocated from.
+
+    Lots are shuffled once, by (holder, symbol, minute), and that
+    partitioning is kept by everything after it in the same plan: the
+    within-minute order, the join with the minute state and the joins with
+    the minute segments.  The minute totals are a separate partial
+    aggregate of the same legs, so they are combined before their shuffle
+    and only minute-level rows (one per holder, symbol and minute) move for
+    the ordered scan.  Both branches read the one shuffle of the trade
+    rollup, so nothing upstream is recomputed."""
     within = Window.partitionBy(*GROUP, "time", "side").orderBy(*_within_minute())
     before = F.coalesce(
         F.sum("freq").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    lots = usable_legs(legs).repartition(*GROUP, "time").withColumn("qty_before", before)
-    if checkpoint:
-        shared_folder(legs.sparkSession)
-        lots = lots.checkpoint()
-    state = _minute_state(_minute_totals(lots))
+    usable = usable_legs(legs)
+    lots = usable.repartition(*GROUP, "time").withColumn("qty_before", before)
+    state = _minute_state(_minute_totals(usable))
     joined = lots.join(state.drop("buy_qty"), [*GROUP, "time"], "inner")
     is_buy = F.col("side") == "B"
     lo = F.when(is_buy, F.col("m_prev") + F.col("qty_before")).otherwise(
         F.col("d_prev") + F.col("qty_before"))
     cap = F.when(is_buy, F.col("m_after")).otherwise(F.col("m_final"))
-    return (joined.withColumn("lo", lo)
-            .withColumn("matched", F.greatest(F.lit(0), F.least(F.col("freq"), cap - F.col("lo"))))
-            .drop("qty_before"))
+    alloc = (joined.withColumn("lo", lo)
+             .withColumn("matched", F.greatest(F.lit(0), F.least(F.col("freq"), cap - F.col("lo"))))
+             .drop("qty_before"))
+    return alloc, state
+
+
+def allocate(legs: DataFrame, checkpoint: bool = False) -> DataFrame:
+    """Each usable lot with its matched quantity and its interval on the
+    group's matched-quantity axis, ``(lo, lo + matched]``, plus the minute
+    state columns.
+
+    With ``checkpoint`` the allocated lots are written to the session's
+    checkpoint folder (which must be shared by the cluster), for callers
+    that reuse them across several jobs; the lineage is cut there, so a lost
+    executor does not replay the trade rollup.  Within one job the shared
+    shuffle already avoids recomputation, and a checkpoint would drop the
+    known partitioning (AQE plans report none), so it is off by default."""
+    alloc, _ = _allocation(legs)
+    if checkpoint:
+        shared_folder(legs.sparkSession)
+        alloc = alloc.checkpoint()
+    return alloc
 
 
 def holder_symbol_returns(legs: DataFrame) -> DataFrame:
@@ -149,16 +163,17 @@ def minute_segments(legs: DataFrame) -> DataFrame:
 
 
 def _segments_of(state: DataFrame) -> DataFrame:
-    buy_ends = (state.filter(F.col("m_after") > F.col("m_prev"))
-                .select(*GROUP, F.col("m_after").alias("end"),
-                        F.col("time").alias("buy_time"),
-                        F.lit(None).cast("long").alias("sell_time")))
-    sell_ends = (state.filter((F.col("sell_qty") > 0) & (F.col("d_prev") < F.col("m_final")))
-                 .select(*GROUP,
-                         F.least(F.col("d_prev") + F.col("sell_qty"), F.col("m_final")).alias("end"),
-                         F.lit(None).cast("long").alias("buy_time"),
-                         F.col("time").alias("sell_time")))
-    ends = buy_ends.unionByName(sell_ends)
+    """Segments from the minute state.  Each minute row gives at most a buy
+    end and a sell end (one generator, so the state's partitioning by
+    holder and symbol carries over to the ordered pass)."""
+    buy_end = F.when(F.col("m_after") > F.col("m_prev"), F.struct(
+        F.col("m_after").alias("end"), F.col("time").alias("buy_time"),
+        F.lit(None).cast("long").alias("sell_time")))
+    sell_end = F.when((F.col("sell_qty") > 0) & (F.col("d_prev") < F.col("m_final")), F.struct(
+        F.least(F.col("d_prev") + F.col("sell_qty"), F.col("m_final")).alias("end"),
+        F.lit(None).cast("long").alias("buy_time"), F.col("time").alias("sell_time")))
+    ends = (state.select(*GROUP, F.explode(F.array_compact(F.array(buy_end, sell_end))).alias("e"))
+            .select(*GROUP, "e.end", "e.buy_time", "e.sell_time"))
     down = Window.partitionBy(*GROUP).orderBy(F.col("end").desc(), F.col("buy_time").asc_nulls_first())
     seen = down.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     seg = ends.select(
@@ -169,14 +184,16 @@ def _segments_of(state: DataFrame) -> DataFrame:
     return seg.filter(F.col("seg_hi") > F.col("seg_lo"))
 
 
-def _segment_overlaps(legs: DataFrame) -> DataFrame:
-    """Each matched lot clipped to each segment it overlaps.
+def _segment_overlaps(legs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each matched lot clipped to each segment it overlaps, and the
+    (holder, symbol) groups that have usable lots.
 
     One row per (lot, segment) with ``part`` = overlap quantity and
-    ``end`` = clipped upper end, keyed by the segment's minutes."""
-    alloc = allocate(legs)
-    state = alloc.select(*GROUP, "time", "sell_qty", "d_prev", "m_prev", "m_after", "m_final") \
-        .dropDuplicates([*GROUP, "time"])
+    ``end`` = clipped upper end, keyed by the segment's minutes.  The groups
+    come as one row per (holder, symbol, minute) with a usable lot.  The lots
+    keep their (holder, symbol, minute) partitioning; only the segments
+    (minute-level rows) are shuffled to meet them."""
+    alloc, state = _allocation(legs)
     seg = _segments_of(state)
     lots = alloc.filter(F.col("matched") > 0).withColumn("hi", F.col("lo") + F.col("matched"))
     parts = []
@@ -189,7 +206,7 @@ def _segment_overlaps(legs: DataFrame) -> DataFrame:
             F.least(F.col("hi"), F.col("seg_hi")).alias("end"),
             (F.least(F.col("hi"), F.col("seg_hi")) - F.greatest(F.col("lo"), F.col("seg_lo")))
             .alias("part")))
-    return parts[0].unionByName(parts[1])
+    return parts[0].unionByName(parts[1]), state.select(*GROUP)
 
 
 def matched_lot_pairs(legs: DataFrame) -> DataFrame:
@@ -197,7 +214,7 @@ def matched_lot_pairs(legs: DataFrame) -> DataFrame:
     holding minutes.  Pairs are formed inside each minute segment, so a
     window partition holds only the lots of one sell minute and one buy
     minute."""
-    parts = _segment_overlaps(legs)
+    parts, _ = _segment_overlaps(legs)
     sell = F.col("side") == "S"
     down = Window.partitionBy(*GROUP, "sell_time", "buy_time").orderBy(
         F.col("end").desc(), F.col("side").asc())
@@ -225,18 +242,17 @@ def _weighted_returns(legs: DataFrame, weight) -> DataFrame:
     Within a segment the pair quantities tile the segment on both sides, so
     the weighted profit is computed from per-lot overlaps without forming
     pairs."""
-    parts = _segment_overlaps(legs)
+    parts, groups = _segment_overlaps(legs)
     w = weight(nominal_minutes("sell_time", "buy_time"))
     value = F.col("part") * F.col("price")
     is_buy = F.col("side") == "B"
-    per_group = (parts.groupBy(*GROUP)
-                 .agg(F.sum(F.when(is_buy, -value).otherwise(value) * w).alias("t"),
-                      F.sum(F.when(is_buy, value).otherwise(F.lit(0.0))).alias("nplus")))
-    # Groups with lots but no match still get a row with zeros.
-    keys = usable_legs(legs).select(*GROUP).distinct()
-    return (keys.join(per_group, GROUP, "left")
-            .select(*GROUP, F.coalesce(F.col("t").cast("double"), F.lit(0.0)).alias("t"),
-                    F.coalesce(F.col("nplus").cast("double"), F.lit(0.0)).alias("nplus")))
+    contrib = parts.select(*GROUP, (F.when(is_buy, -value).otherwise(value) * w).alias("tv"),
+                           F.when(is_buy, value).otherwise(F.lit(0.0)).alias("nv"))
+    # Groups with lots but no match still get a row with zeros: a zero row
+    # per group joins the same partial aggregate instead of a second join.
+    zeros = groups.select(*GROUP, F.lit(0.0).alias("tv"), F.lit(0.0).alias("nv"))
+    return (contrib.unionByName(zeros).groupBy(*GROUP)
+            .agg(F.sum("tv").cast("double").alias("t"), F.sum("nv").cast("double").alias("nplus")))
 
 
 def discount_weight(annual_rate: float):
