@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 EPOCH_OFFSET = 492268
 # Days in the 33-year cycle, scaled as used by the year-from-day formula.
 CYCLE_DAYS_33 = 12053
+# 1970-01-01 (epoch day 0) was a Thursday, so the Saturday that starts each
+# Jalali week is the day ``e`` with ``(e + 5) mod 7 == 0``.
+SATURDAY_SHIFT = 5
 
 
 def _col(c) -> Column:
@@ -81,6 +84,31 @@ def from_epoch_day(e) -> tuple[Column, Column, Column]:
     return y, m, d
 
 
+def epoch_day(y, m, d) -> Column:
+    """Days since 1970-01-01 of Jalali ``(y, m, d)``."""
+    return day_number(y, m, d) - (EPOCH_OFFSET + 1)
+
+
+def week_start_key(day) -> Column:
+    """``yyyyMMdd`` key of the Saturday that starts the Jalali week of the
+    ``yyyyMMdd`` key ``day``.
+
+    The weekday is subtracted inside the Jalali date: a Saturday earlier in
+    the month keeps the year and month; otherwise it falls in the previous
+    month (31 days in months 1-6, 30 in 7-11), or in month 12 of the previous
+    year (30 days in a leap year, else 29).  No year-from-day division is
+    needed, so the expression stays small wherever the optimizer inlines it."""
+    k = _col(day).cast("long")
+    y, m, d = idiv(k, 10000), F.pmod(idiv(k, 100), F.lit(100)), F.pmod(k, F.lit(100))
+    since_saturday = F.pmod(epoch_day(y, m, d) + SATURDAY_SHIFT, F.lit(7))
+    back = d - since_saturday
+    previous_month_length = F.when(m <= 7, F.lit(31)).otherwise(F.lit(30))
+    december_length = F.when(is_leap_year(y - 1), F.lit(30)).otherwise(F.lit(29))
+    return (F.when(back >= 1, k - since_saturday)
+            .when(m > 1, y * 10000 + (m - 1) * 100 + previous_month_length + back)
+            .otherwise((y - 1) * 10000 + 1200 + december_length + back)).cast("int")
+
+
 def from_date(date_col) -> tuple[Column, Column, Column]:
     """Jalali ``(year, month, day)`` of a Gregorian date column."""
     return from_epoch_day(F.unix_date(_col(date_col)))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sahmflow.functions.calendar import week_start_key
 from sahmflow.functions.ids import trade_id
 from sahmflow.functions.timekeys import day_of_key, minute_key
 from sahmflow.schemas import LAST_TRADING_HOUR, TRADE_COLUMNS
@@ -177,3 +178,28 @@ def file_ingest_audit(raw: DataFrame, last_hour: int = LAST_TRADING_HOUR) -> Dat
                     F.col("raw_rows").cast("long"), F.col("valid_rows").cast("long"),
                     F.col("cancelled_rows").cast("long"),
                     F.coalesce(F.col("trades"), F.lit(0)).cast("long").alias("trades")))
+
+
+def weekly_symbol_activity(trades: DataFrame) -> DataFrame:
+    """Per symbol and Jalali week (Saturday to Friday, named by its Saturday):
+    shares traded, minute trades, and distinct holders on either side.
+
+    Holders are made distinct per (symbol, week, holder) first, shuffled on
+    all three, so a hot symbol's holders are spread over many tasks.  Those
+    rows and the trades then meet in one partial aggregate per (symbol,
+    week): a union, so the result needs no join and no second shuffle of
+    the totals."""
+    keyed = (trades.filter(F.col("time").isNotNull())
+             .select("symbol", week_start_key(day_of_key("time")).alias("week_start"),
+                     "freq", "buyer", "seller"))
+    per_trade = keyed.select("symbol", "week_start", "freq", F.lit(1).alias("_trade"),
+                             F.lit(0).alias("_holder"))
+    per_holder = (keyed.select("symbol", "week_start",
+                               F.explode(F.array("buyer", "seller")).alias("holder"))
+                  .filter(F.col("holder").isNotNull()).distinct()
+                  .select("symbol", "week_start", F.lit(None).cast("long").alias("freq"),
+                          F.lit(0).alias("_trade"), F.lit(1).alias("_holder")))
+    return (per_trade.unionByName(per_holder).groupBy("symbol", "week_start")
+            .agg(F.sum("freq").cast("long").alias("shares"),
+                 F.sum("_trade").cast("long").alias("trades"),
+                 F.sum("_holder").cast("long").alias("holders")))

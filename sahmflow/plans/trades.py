@@ -96,6 +96,12 @@ def holder_trades(spark: SparkSession, data_dir: str, code: str | None = None) -
     return ops.holder_trades(trades, code)
 
 
+def weekly_symbol_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and Jalali week: shares traded, minute trades and distinct
+    holders, from the minute trades of all executions."""
+    return ops.weekly_symbol_activity(stored_trades(spark, data_dir))
+
+
 # Reference SQL (DuckDB dialect, tables as views under their own names) that
 # states what each job above returns; the tests compare the jobs with it.
 VALID_EXECUTIONS_SQL = """
@@ -168,3 +174,26 @@ HOLDER_TRADES_SQL = "WITH " + MINUTE_TRADES_CTE + """,
 busiest AS (SELECT buyer FROM minute_trades GROUP BY buyer ORDER BY count(*) DESC, buyer LIMIT 1)
 SELECT * FROM minute_trades WHERE buyer = (SELECT buyer FROM busiest) OR seller = (SELECT buyer FROM busiest)
 """
+
+WEEKLY_SYMBOL_ACTIVITY_SQL = "WITH " + MINUTE_TRADES_CTE + """,
+k AS (SELECT *, time // 10000 AS day FROM minute_trades),
+e AS (SELECT *, 365 * (day // 10000 - 1) + (8 * (day // 10000) + 21) // 33
+                + CASE WHEN (day // 100) % 100 <= 7 THEN 31 * ((day // 100) % 100 - 1)
+                       ELSE 30 * ((day // 100) % 100 - 1) + 6 END
+                + day % 100 - 492269 AS e FROM k),
+s AS (SELECT *, e - (((e + 5) % 7) + 7) % 7 + 492268 AS n FROM e),
+y AS (SELECT *, 1 + (33 * n + 3) // 12053 AS wy FROM s),
+q AS (SELECT *, n - (365 * (wy - 1) + (8 * wy + 21) // 33) AS wk FROM y),
+m AS (SELECT *, CASE WHEN wk < 216 THEN wk // 31 + 1 ELSE (wk - 6) // 30 + 1 END AS wm FROM q),
+w AS (SELECT *, CAST(wy * 10000 + wm * 100
+                     + wk - CASE WHEN wm <= 7 THEN 31 * (wm - 1) ELSE 30 * (wm - 1) + 6 END + 1
+                     AS INTEGER) AS week_start FROM m),
+h AS (SELECT symbol, week_start, count(DISTINCT holder) AS holders
+      FROM (SELECT symbol, week_start, buyer AS holder FROM w
+            UNION ALL SELECT symbol, week_start, seller FROM w)
+      WHERE holder IS NOT NULL GROUP BY ALL)
+SELECT symbol, week_start, CAST(sum(freq) AS BIGINT) AS shares, count(*) AS trades,
+       CAST(coalesce(any_value(h.holders), 0) AS BIGINT) AS holders
+FROM w LEFT JOIN h USING (symbol, week_start)
+GROUP BY symbol, week_start
+"""

@@ -34,6 +34,41 @@ def test_jalali_round_trip_over_many_days(spark):
     assert back.filter((F.col("e") != F.col("e2")) | ~F.col("ok")).count() == 0
 
 
+def test_week_start_is_the_saturday_before_or_on_each_day(spark):
+    # Gregorian weekday of every Jalali day over many years: the week key must
+    # name a Saturday no more than six days earlier.
+    days = spark.range(-2000, 20000).select(F.col("id").alias("e"))
+    y, m, d = calendar.from_epoch_day("e")
+    keys = days.select("e", calendar.day_key(y, m, d).alias("k")).cache()
+    keyed = keys.select("e", calendar.week_start_key("k").alias("w")).cache()
+    wy, wm, wd = (F.floor(F.col("w") / 10000), F.pmod(F.floor(F.col("w") / 100), F.lit(100)),
+                  F.pmod(F.col("w"), F.lit(100)))
+    back = keyed.select("e", (calendar.day_number(wy, wm, wd) - F.lit(492269)).alias("we"))
+    greg = back.select((F.col("e") - F.col("we")).alias("gap"),
+                       F.dayofweek(F.date_add(F.lit(dt.date(1970, 1, 1)), F.col("we").cast("int")))
+                       .alias("dow"))
+    assert greg.filter((F.col("gap") < 0) | (F.col("gap") > 6) | (F.col("dow") != 7)).count() == 0
+
+
+@pytest.mark.parametrize("day,week", [
+    (13991013, 13991013), (13991019, 13991013), (13991020, 13991020),
+    (13991230, 13991230), (14000101, 13991230), (14000107, 14000107)])
+def test_week_start_examples(spark, day, week):
+    assert _one(spark, calendar.week_start_key(F.lit(day))) == week
+
+
+def test_weekly_activity_counts_each_trade_once_and_holders_distinct(spark):
+    rows = [  # minute trades of one symbol over two weeks; a self-trade and a NULL quantity
+        ("u1", "A", 10, 5.0, "B", "S", 139910130900), ("u2", "A", 5, 5.0, "C", "S", 139910190900),
+        ("u3", "A", None, 5.0, "A", "S", 139910191000), ("u4", "D", 7, 5.0, "A", "S", 139910200900)]
+    schema = ("timeuuid string, buyer string, freq long, price double, seller string, "
+              "symbol string, time long")
+    got = {r.week_start: r for r in trades.weekly_symbol_activity(spark.createDataFrame(rows, schema))
+           .collect()}
+    assert (got[13991013].shares, got[13991013].trades, got[13991013].holders) == (15, 3, 3)
+    assert (got[13991020].shares, got[13991020].trades, got[13991020].holders) == (7, 1, 2)
+
+
 @pytest.mark.parametrize("on,born,expected", [
     ("13971104", "13600101", 13823), ("14000101", "13990101", 366),
     (None, "13600101", None), ("1397011", "13600101", None), ("13971230", "13600101", None),
