@@ -105,6 +105,50 @@ def ingest_incremental(spark: SparkSession, landing_dir: str, watchlist: DataFra
     return trades
 
 
+def reload_days(spark: SparkSession, landing_dir: str, watchlist: DataFrame,
+                store: TradeStore, days: DataFrame, listing: DataFrame | None = None) -> DataFrame:
+    """Rebuilds the given trading days (column ``day``, ``yyyyMMdd``) in the
+    trades table and both ledgers from every dated file of those days.
+
+    Only the files of those days are read, all of a day's files are rolled
+    up together, and each table is written with dynamic partition overwrite:
+    other days are untouched and a rerun rewrites the same partitions.  A
+    reloaded day's trade keys include those loaded before, so its ledger
+    partitions are replaced too.  The trades table is written last, as in
+    the incremental load.  Returns the trades written."""
+    listing = list_files(spark, landing_dir) if listing is None else listing
+    wanted = days.select(F.col("day").cast("int").alias("file_day")).distinct()
+    names = landing.file_catalog(listing).join(wanted, "file_day", "left_semi").select("file_name")
+    trades = ops.minute_trades(scan_raw_trades(spark, _paths(listing, landing_dir, names)))
+    trades = trades.persist(StorageLevel.MEMORY_AND_DISK)
+    for side in ("buyer", "seller"):
+        write_by_day(ledger_rows(trades, watchlist, side), store.ledger(side))
+    write_by_day(trades, store.trades)
+    trades.unpersist()
+    return trades
+
+
+def skipped_days(spark: SparkSession, landing_dir: str, listing: DataFrame) -> DataFrame:
+    """Days (column ``day``) with a dated file that a loader run after every
+    landing skipped: a late file or a resend.  The replay needs, per file,
+    whether it makes a trade, so every dated file's validity columns are
+    scanned once."""
+    catalog = landing.file_catalog(listing)
+    raw = scan_raw_trades(spark, _paths(listing, landing_dir, catalog.select("file_name")))
+    replay = landing.replay_landings(catalog, files_with_trades(raw))
+    return replay.filter(~F.col("loaded")).select(F.col("file_day").alias("day")).distinct()
+
+
+def reload_skipped_days(spark: SparkSession, landing_dir: str, watchlist: DataFrame,
+                        store: TradeStore, listing: DataFrame | None = None) -> DataFrame:
+    """Repairs what the incremental load skips for good: every day that has
+    a skipped late or resent file is rebuilt from all of its files.  The
+    mark does not move, since each such day is on or before it."""
+    listing = list_files(spark, landing_dir) if listing is None else listing
+    return reload_days(spark, landing_dir, watchlist, store,
+                       skipped_days(spark, landing_dir, listing), listing)
+
+
 def _ledger_mark_counts(watchlist: DataFrame, side: str):
     holder = "TEBAC" if side == "buyer" else "TESAC"
 
