@@ -10,6 +10,7 @@ results.  No aggregation state is kept between batches.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,11 +46,14 @@ def _batch_writer(watchlist: DataFrame, store: TradeStore):
             "_day", landing.file_day()).withColumnRenamed("file_name", "source_file")
         rows = dated.filter(F.col("_day").isNotNull()).drop("_day")
         trades = ops.minute_rollup(ops.valid_executions(rows), per=["source_file"])
+        # Three writes read the batch's trades: roll the files up once.
+        trades = trades.persist(StorageLevel.MEMORY_AND_DISK)
         for side in ("buyer", "seller"):
             codes = watchlist.select(F.col("shcode").alias(side)).distinct()
             _write_by_file(trades.join(codes, side, "left_semi").select("source_file", *SIDES[side]),
                            store.ledger(side))
         _write_by_file(trades, store.trades)
+        trades.unpersist()
     return write
 
 

@@ -5,9 +5,10 @@ scores cannot be folded batch by batch.  Each micro-batch instead:
 
 1. stores its valid executions as per-key partial sums (shares, price sum,
    price count) under ``partials/batch=<id>``;
-2. finds the holders it touches, and re-scores only those holders from all
-   stored partials (re-aggregated per minute-trade key, so a key split over
-   several files gets one mean price);
+2. finds the holders it touches, and re-scores only those holders from the
+   stored partials of their trades (selected by buyer or seller first, then
+   re-aggregated per minute-trade key, so a key split over several files
+   gets one mean price);
 3. writes their fresh scores under ``scores/batch=<id>``.
 
 Every write replaces the batch's own partition, so a replayed batch is
@@ -50,6 +51,19 @@ def merge_partials(partials: DataFrame) -> DataFrame:
         "seller", "symbol", "time").select(*TRADE_COLUMNS)
 
 
+def touching(partials: DataFrame, holders: DataFrame) -> DataFrame:
+    """Partial rows whose buyer or seller is one of ``holders``, each once:
+    rows by buyer, plus rows by seller whose buyer is not a holder.  Both
+    are semi and anti joins on one code column, and the filter reads only
+    key columns, so it can run before the partials are merged."""
+    buyers = holders.select(F.col("shcode").alias("buyer"))
+    sellers = holders.select(F.col("shcode").alias("seller"))
+    by_buyer = partials.join(buyers, "buyer", "left_semi")
+    by_seller = (partials.join(sellers, "seller", "left_semi")
+                 .join(buyers, "buyer", "left_anti"))
+    return by_buyer.unionByName(by_seller).select(*partials.columns)
+
+
 def current_scores(spark: SparkSession, scores_dir: str) -> DataFrame:
     """Per holder, the scores of the latest batch that touched it."""
     s = spark.read.parquet(scores_dir)
@@ -65,9 +79,12 @@ def _batch_scorer(spark: SparkSession, root: str):
         part = partial_trades(batch).withColumn("batch", F.lit(batch_id))
         (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(partials_dir))
-        touched = (part.select(F.explode(F.array("buyer", "seller")).alias("shcode"))
-                   .distinct())
-        trades = merge_partials(spark.read.parquet(partials_dir))
+        stored = spark.read.parquet(partials_dir)
+        # The batch's holders, read back from its own partition rather than
+        # by rolling up its files again.
+        touched = (stored.filter(F.col("batch") == F.lit(batch_id))
+                   .select(F.explode(F.array("buyer", "seller")).alias("shcode")).distinct())
+        trades = merge_partials(touching(stored, touched))
         legs = ops.trade_legs(trades).join(touched, "shcode", "left_semi")
         fresh = scoring.holder_totals(matching.holder_symbol_returns(legs))
         (fresh.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
