@@ -33,9 +33,11 @@ changes at minute boundaries.  The ordered scan therefore runs over
 is bounded by the calendar, not by trade volume: a hot account's lots are
 first combined map-side by the partial aggregate, and no window partition
 ever holds a hot holder's raw lots.  Allocation back to individual lots is a
-window per (holder, symbol, minute, side), and explicit lot pairs are formed
-per (sell minute, buy minute) segment, so every partition is bounded by the
-lots of one or two minutes.
+window per (holder, symbol, minute, side).  Lots are cut at segment
+boundaries by merging end points per (holder, symbol, minute), and explicit
+lot pairs are formed per (sell minute, buy minute) segment, so every
+partition is bounded by the lots of one or two minutes and no step pairs
+every lot of a minute with every segment.
 """
 
 from __future__ import annotations
@@ -184,29 +186,60 @@ def _segments_of(state: DataFrame) -> DataFrame:
     return seg.filter(F.col("seg_hi") > F.col("seg_lo"))
 
 
+# Null placeholders of the lot and segment structs carried through the merge.
+_LOT = "struct<lo:bigint,counterparty:string,price:double>"
+_SEG = "struct<seg_lo:bigint,other:bigint>"
+
+
+def _pieces(lots: DataFrame, seg: DataFrame, side: str, own: str, other: str) -> DataFrame:
+    """Matched lots of one side clipped to the segments of their minute.
+
+    Within one (holder, symbol, minute) the side's matched lots and the
+    segments of that minute tile the same stretch of the matched-quantity
+    axis.  One ordered pass over both sets of upper ends, highest first,
+    carries the lot and the segment that cover each stretch between two
+    consecutive ends, so every overlap is found in time linear in lots plus
+    segments, without pairing every lot of a minute with every segment.
+    The segments are hash-partitioned like the lots, so the union keeps the
+    lots' partitioning and only the segments move."""
+    lot_rows = lots.filter(F.col("side") == side).select(
+        *GROUP, F.col("time").alias(own), F.col("hi").alias("end"),
+        F.struct(F.col("lo").cast("long").alias("lo"), F.col("counterparty"),
+                 F.col("price").cast("double").alias("price")).alias("lot"),
+        F.lit(None).cast(_SEG).alias("seg"))
+    seg_rows = seg.select(
+        *GROUP, own, F.col("seg_hi").alias("end"), F.lit(None).cast(_LOT).alias("lot"),
+        F.struct(F.col("seg_lo").cast("long").alias("seg_lo"),
+                 F.col(other).cast("long").alias("other")).alias("seg")).repartition(*GROUP, own)
+    down = Window.partitionBy(*GROUP, own).orderBy(F.col("end").desc())
+    seen = down.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = lot_rows.unionByName(seg_rows).select(
+        *GROUP, own, "end",
+        F.last("lot", ignorenulls=True).over(seen).alias("l"),
+        F.last("seg", ignorenulls=True).over(seen).alias("g"),
+        F.coalesce(F.lead("end").over(down), F.lit(0)).alias("below"))
+    start = F.greatest(F.col("below"), F.col("l.lo"), F.col("g.seg_lo"))
+    return (merged.filter(F.col("l").isNotNull() & F.col("g").isNotNull())
+            .select(*GROUP, own, F.col("g.other").alias(other), F.col("g.seg_lo").alias("seg_lo"),
+                    F.lit(side).alias("side"), F.col("l.counterparty").alias("counterparty"),
+                    F.col("l.price").alias("price"), "end", (F.col("end") - start).alias("part"))
+            .filter(F.col("part") > 0))
+
+
 def _segment_overlaps(legs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each matched lot clipped to each segment it overlaps, and the
     (holder, symbol) groups that have usable lots.
 
     One row per (lot, segment) with ``part`` = overlap quantity and
     ``end`` = clipped upper end, keyed by the segment's minutes.  The groups
-    come as one row per (holder, symbol, minute) with a usable lot.  The lots
-    keep their (holder, symbol, minute) partitioning; only the segments
-    (minute-level rows) are shuffled to meet them."""
+    come as one row per (holder, symbol, minute) with a usable lot."""
     alloc, state = _allocation(legs)
     seg = _segments_of(state)
     lots = alloc.filter(F.col("matched") > 0).withColumn("hi", F.col("lo") + F.col("matched"))
-    parts = []
-    for side, own in (("S", "sell_time"), ("B", "buy_time")):
-        side_lots = lots.filter(F.col("side") == side).withColumnRenamed("time", own)
-        j = side_lots.join(seg, [*GROUP, own], "inner").filter(
-            (F.col("lo") < F.col("seg_hi")) & (F.col("hi") > F.col("seg_lo")))
-        parts.append(j.select(
-            *GROUP, "sell_time", "buy_time", "seg_lo", "side", "counterparty", "price",
-            F.least(F.col("hi"), F.col("seg_hi")).alias("end"),
-            (F.least(F.col("hi"), F.col("seg_hi")) - F.greatest(F.col("lo"), F.col("seg_lo")))
-            .alias("part")))
-    return parts[0].unionByName(parts[1]), state.select(*GROUP)
+    sells = _pieces(lots, seg, "S", "sell_time", "buy_time")
+    buys = _pieces(lots, seg, "B", "buy_time", "sell_time")
+    columns = [*GROUP, "sell_time", "buy_time", "seg_lo", "side", "counterparty", "price", "end", "part"]
+    return sells.select(*columns).unionByName(buys.select(*columns)), state.select(*GROUP)
 
 
 def matched_lot_pairs(legs: DataFrame) -> DataFrame:

@@ -76,12 +76,12 @@ def test_unusable_lots_are_dropped(spark):
     assert out["H"].t == 0 and out["H"].nplus == 0
 
 
-def _random_groups(seed: int, groups: int):
+def _random_groups(seed: int, groups: int, lots: int = 14, days: int = 40):
     rnd = random.Random(seed)
     rows = []
     for g in range(groups):
-        n = rnd.randint(1, 14)
-        minutes = [rnd.choice([900, 901, 930, 1000, 1001, 1100, 1200]) + 10000 * rnd.randint(0, 40)
+        n = rnd.randint(1, lots)
+        minutes = [rnd.choice([900, 901, 930, 1000, 1001, 1100, 1200]) + 10000 * rnd.randint(0, days)
                    for _ in range(n)]
         for i in range(n):
             side = rnd.choice("BS")
@@ -106,9 +106,12 @@ def _minutes(sell, buy):
     return sum((x - y) * w for x, y, w in zip(a, b, (525600, 43800, 1440, 60, 1)))
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_random_lots_match_sequential_rule(spark, seed):
-    rows = _random_groups(seed, 300)
+@pytest.mark.parametrize("seed,lots,days", [(1, 14, 40), (2, 14, 40), (3, 14, 40), (4, 60, 1)],
+                         ids=["sparse1", "sparse2", "sparse3", "dense"])
+def test_random_lots_match_sequential_rule(spark, seed, lots, days):
+    # "dense" puts up to 60 lots into 14 minutes, so many lots and many
+    # segments share a minute.
+    rows = _random_groups(seed, 300, lots, days)
     legs = spark.createDataFrame(rows, LEG_SCHEMA).repartition(7)
     got = {(r.shcode, r.symbol): r for r in matching.holder_symbol_returns(legs).collect()}
     pairs = sorted(tuple(r)[:9] for r in matching.matched_lot_pairs(legs).collect())
