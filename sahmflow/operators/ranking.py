@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sahmflow.sources.tables import shared_folder
+
 RANGES = 512
 
 
@@ -33,7 +35,14 @@ def _range_index(col: str, cuts: list[float]):
 
 def desc_rank(df: DataFrame, col: str, out: str = "rank", ranges: int = RANGES) -> DataFrame:
     """Adds ``out`` = 1 + number of rows whose ``col`` is strictly greater
-    (ties share a rank).  Rows with a NULL ``col`` get a NULL rank."""
+    (ties share a rank).  Rows with a NULL ``col`` get a NULL rank.
+
+    The input is read twice -- once for the cut points, once for the ranks
+    -- so it is checkpointed to the shared folder first: whatever computes
+    it (for holder scores, the whole lot matching) runs one time, and the
+    lineage is cut there."""
+    shared_folder(df.sparkSession)
+    df = df.checkpoint()
     counts = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
     probs = [i / ranges for i in range(1, ranges)]
     cuts = sorted(set(counts.approxQuantile(col, probs, 0.0005))) if ranges > 1 else []
