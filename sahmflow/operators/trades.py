@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sahmflow.functions.calendar import week_start_key
 from sahmflow.functions.ids import trade_id
 from sahmflow.functions.timekeys import day_of_key, minute_key
-from sahmflow.schemas import LAST_TRADING_HOUR, TRADE_COLUMNS
+from sahmflow.schemas import LAST_TRADING_HOUR, TRADE_COLUMNS, TRADE_KEY
 
 
 def is_valid_execution(last_hour: int = LAST_TRADING_HOUR):
@@ -66,6 +66,36 @@ def minute_rollup(valid: DataFrame, per: list[str] | None = None) -> DataFrame:
         *per, *[c for c in TRADE_COLUMNS if c != "timeuuid"])
 
 
+def partial_rollup(valid: DataFrame, per: list[str] | None = None) -> DataFrame:
+    """Valid executions summed per minute-trade key (and ``per`` columns, for
+    example the source file): share sum and count, price sum and count.
+
+    Partials of several files or batches merge (``merge_partials``) into the
+    same minute trades as one rollup of all their rows, so a file can be
+    rolled up once and its partials used for several decisions."""
+    per = list(per or [])
+    keyed = with_time_key(valid).select(
+        *per, "time", F.col("TESYMB").alias("symbol"), F.col("TESAC").alias("seller"),
+        F.col("TEBAC").alias("buyer"), "TESHRS", "TEPRCE")
+    return keyed.groupBy(*per, *TRADE_KEY).agg(
+        F.sum("TESHRS").alias("freq_sum"), F.count("TESHRS").alias("freq_n"),
+        F.sum("TEPRCE").alias("price_sum"), F.count("TEPRCE").alias("price_n"))
+
+
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """Minute trades from partial sums: total shares (NULL when every share
+    count was NULL), plain mean price, and the same hash id as
+    ``minute_rollup``."""
+    merged = partials.groupBy(*TRADE_KEY).agg(
+        F.sum("freq_sum").alias("fs"), F.sum("freq_n").alias("fn"),
+        F.sum("price_sum").alias("ps"), F.sum("price_n").alias("pn"))
+    return merged.select(
+        trade_id(*TRADE_KEY).alias("timeuuid"), "buyer",
+        F.when(F.col("fn") > 0, F.col("fs")).cast("long").alias("freq"),
+        F.try_divide(F.col("ps"), F.col("pn")).cast("double").alias("price"),
+        "seller", "symbol", "time").select(*TRADE_COLUMNS)
+
+
 def minute_trades(raw: DataFrame, last_hour: int = LAST_TRADING_HOUR) -> DataFrame:
     """Valid executions rolled up to minute trades (the stored trade table)."""
     return minute_rollup(valid_executions(raw, last_hour)).select(*TRADE_COLUMNS)

@@ -23,32 +23,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sahmflow.operators import matching, scoring
 from sahmflow.operators import trades as ops
-from sahmflow.schemas import TRADE_COLUMNS
+from sahmflow.operators.trades import merge_partials
 from sahmflow.streaming.ingest_stream import execution_stream
 
-KEY = ["time", "symbol", "seller", "buyer"]
-
-
 def partial_trades(rows: DataFrame) -> DataFrame:
     """Valid executions summed per minute-trade key, mergeable across files."""
-    keyed = ops.with_time_key(ops.valid_executions(rows)).select(
-        "time", F.col("TESYMB").alias("symbol"), F.col("TESAC").alias("seller"),
-        F.col("TEBAC").alias("buyer"), "TESHRS", "TEPRCE")
-    return keyed.groupBy(*KEY).agg(
-        F.sum("TESHRS").alias("freq_sum"), F.count("TESHRS").alias("freq_n"),
-        F.sum("TEPRCE").alias("price_sum"), F.count("TEPRCE").alias("price_n"))
-
-
-def merge_partials(partials: DataFrame) -> DataFrame:
-    """Minute trades from partial sums: total shares and plain mean price."""
-    merged = partials.groupBy(*KEY).agg(
-        F.sum("freq_sum").alias("fs"), F.sum("freq_n").alias("fn"),
-        F.sum("price_sum").alias("ps"), F.sum("price_n").alias("pn"))
-    return merged.select(
-        F.lit(None).cast("string").alias("timeuuid"), "buyer",
-        F.when(F.col("fn") > 0, F.col("fs")).cast("long").alias("freq"),
-        F.try_divide(F.col("ps"), F.col("pn")).cast("double").alias("price"),
-        "seller", "symbol", "time").select(*TRADE_COLUMNS)
+    return ops.partial_rollup(ops.valid_executions(rows))
 
 
 def touching(partials: DataFrame, holders: DataFrame) -> DataFrame:
