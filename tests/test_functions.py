@@ -116,6 +116,19 @@ def test_rollup_uses_plain_mean_and_counts_repeats(spark):
     assert len(row.timeuuid) == 36
 
 
+def test_merged_partials_equal_one_rollup_of_all_rows(spark):
+    base = (13, 97, 1, 5, 9, 3, "S", "B1", "S1")
+    first = [base + (10, 100.0, None), base + (None, 300.0, None), base + (5, None, None)]
+    second = [base + (30, 200.0, None), (13, 97, 1, 5, 9, 4, "S", "B1 ", "S1", None, None, None)]
+    partials = (trades.partial_rollup(_raw(spark, first))
+                .unionByName(trades.partial_rollup(_raw(spark, second))))
+    merged = sorted(tuple(r) for r in trades.merge_partials(partials).collect())
+    whole = sorted(tuple(r) for r in trades.minute_trades(_raw(spark, first + second)).collect())
+    assert [r[:3] + r[4:] for r in merged] == [r[:3] + r[4:] for r in whole]   # ids included
+    for a, b in zip(merged, whole):   # mean price, NULL when every price was NULL
+        assert (a[3] is None and b[3] is None) or a[3] == pytest.approx(b[3])
+
+
 def test_strip_whitespace_keeps_non_ascii(spark):
     # made-up text: U+00A0 and U+200C are not ASCII whitespace and must stay
     value = " a\tb\nc\x0bd\x0ce\rf g\u00a0h\u200ci "
