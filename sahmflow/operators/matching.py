@@ -155,6 +155,24 @@ def holder_symbol_returns(legs: DataFrame) -> DataFrame:
             .select(*GROUP, F.col("t").cast("double"), F.col("nplus").cast("double")))
 
 
+def matched_quantities(legs: DataFrame) -> DataFrame:
+    """Per holder and symbol: quantity bought and sold in usable lots, the
+    quantity the matching pairs up, and what it leaves unmatched on each side
+    (buys discarded or left over, sells with no earlier buy to meet).  One
+    partial aggregate over the allocated lots."""
+    a = allocate(legs)
+    is_buy = F.col("side") == "B"
+    zero = F.lit(0)
+    totals = a.groupBy(*GROUP).agg(
+        F.sum(F.when(is_buy, F.col("freq")).otherwise(zero)).alias("bought"),
+        F.sum(F.when(is_buy, zero).otherwise(F.col("freq"))).alias("sold"),
+        F.sum(F.when(is_buy, zero).otherwise(F.col("matched"))).alias("matched"))
+    return totals.select(
+        *GROUP, *[F.col(c).cast("long").alias(c) for c in ("bought", "sold", "matched")],
+        (F.col("bought") - F.col("matched")).cast("long").alias("unmatched_bought"),
+        (F.col("sold") - F.col("matched")).cast("long").alias("unmatched_sold"))
+
+
 def minute_segments(legs: DataFrame) -> DataFrame:
     """Matched quantity split into (sell minute, buy minute) segments.
 

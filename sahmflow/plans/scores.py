@@ -33,6 +33,11 @@ def matched_lot_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.matched_lot_pairs(all_legs(spark, data_dir))
 
 
+def matched_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per holder and symbol: bought, sold, matched and unmatched quantity."""
+    return matching.matched_quantities(all_legs(spark, data_dir))
+
+
 def discounted_holder_scores(spark: SparkSession, data_dir: str,
                              annual_rate: float = 0.2) -> DataFrame:
     """Holder scores with each matched profit discounted over its holding time."""
@@ -166,7 +171,7 @@ alloc AS (SELECT *, coalesce(sum(freq) OVER (PARTITION BY shcode, symbol, time,
                                              ORDER BY price, freq, counterparty
                                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS qb
           FROM usable),
-matched AS (SELECT a.shcode, a.symbol, a.side, a.price,
+matched AS (SELECT a.shcode, a.symbol, a.side, a.price, a.freq,
                    greatest(0, least(a.freq, CASE WHEN a.side = 'B' THEN m.m_after - (m.m_prev + a.qb)
                                                   ELSE m.m_final - (m.d_prev + a.qb) END)) AS q
             FROM alloc a JOIN m4 m USING (shcode, symbol, time)),
@@ -198,6 +203,16 @@ SELECT symbol, sum(t) AS t, sum(nplus) AS nplus, sum(t) / nullif(sum(nplus), 0)
 FROM symbol_returns GROUP BY symbol
 """)
 
+MATCHED_QUANTITIES_SQL = ("WITH " + TRADE_LEGS_CTE + "," + _matching_cte(_TRADE_LOTS) + """
+SELECT shcode, symbol,
+       CAST(sum(CASE WHEN side = 'B' THEN freq ELSE 0 END) AS BIGINT) AS bought,
+       CAST(sum(CASE WHEN side = 'S' THEN freq ELSE 0 END) AS BIGINT) AS sold,
+       CAST(sum(CASE WHEN side = 'S' THEN q ELSE 0 END) AS BIGINT) AS matched,
+       CAST(sum(CASE WHEN side = 'B' THEN freq - q ELSE 0 END) AS BIGINT) AS unmatched_bought,
+       CAST(sum(CASE WHEN side = 'S' THEN freq - q ELSE 0 END) AS BIGINT) AS unmatched_sold
+FROM matched GROUP BY shcode, symbol
+""")
+
 SELECT_WINNERS_SQL = "SELECT * FROM prior_scores WHERE ratio > 0.00001 AND NOT isnan(ratio)"
 
 PENDING_HOLDERS_SQL = """

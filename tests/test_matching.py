@@ -117,12 +117,17 @@ def test_random_lots_match_sequential_rule(spark, seed, lots, days):
     pairs = sorted(tuple(r)[:9] for r in matching.matched_lot_pairs(legs).collect())
     disc = {(r.shcode, r.symbol): r for r in matching.discounted_symbol_returns(legs, 0.2).collect()}
     perm = {(r.shcode, r.symbol): r for r in matching.per_minute_symbol_returns(legs).collect()}
+    qty = {(r.shcode, r.symbol): r for r in matching.matched_quantities(legs).collect()}
     expected_pairs = []
     for (h, s), (buys, sells) in _by_group(rows).items():
         t, nplus, ps = match_group(buys, sells)
         assert got[(h, s)].t == pytest.approx(t, abs=1e-6)
         assert got[(h, s)].nplus == pytest.approx(nplus, abs=1e-6)
         expected_pairs += [(h, s) + p for p in ps]
+        bought, sold = sum(b[2] for b in buys), sum(x[2] for x in sells)
+        matched_total = sum(p[-1] for p in ps)
+        assert (qty[(h, s)].bought, qty[(h, s)].sold, qty[(h, s)].matched) == (bought, sold, matched_total)
+        assert qty[(h, s)].unmatched_bought == bought - matched_total
         dt, _, _ = match_group(buys, sells, lambda st, bt: 1.2 ** (-_minutes(st, bt) / MINUTES_PER_YEAR))
         assert disc[(h, s)].t == pytest.approx(dt, abs=1e-6)
         pt, _, _ = match_group(buys, sells,
