@@ -306,6 +306,21 @@ def _weighted_returns(legs: DataFrame, weight) -> DataFrame:
             .agg(F.sum("tv").cast("double").alias("t"), F.sum("nv").cast("double").alias("nplus")))
 
 
+def monthly_returns(legs: DataFrame) -> DataFrame:
+    """Realized profit ``t`` and matched buy cost ``nplus`` per holder and
+    Jalali month (``yyyyMM``) of the sell each match belongs to, summed over
+    symbols.  A buy's matched quantity can serve sells of several months, so
+    the per-lot pieces of the minute segments carry the sell minute; one
+    row per holder and month with a match."""
+    parts, _ = _segment_overlaps(legs)
+    value = F.col("part") * F.col("price")
+    is_buy = F.col("side") == "B"
+    month = (F.col("sell_time") / 1000000).cast("long")
+    return (parts.groupBy("shcode", month.cast("int").alias("sell_month"))
+            .agg(F.sum(F.when(is_buy, -value).otherwise(value)).cast("double").alias("t"),
+                 F.sum(F.when(is_buy, value).otherwise(F.lit(0.0))).cast("double").alias("nplus")))
+
+
 def discount_weight(annual_rate: float):
     """``(1 + rate) ^ (-minutes / 525600)``: a matched profit discounted over
     its nominal holding time; zero or negative times are used as they are."""

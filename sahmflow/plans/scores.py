@@ -38,6 +38,15 @@ def matched_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.matched_quantities(all_legs(spark, data_dir))
 
 
+def holder_monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Realized profit, matched cost and ratio per holder and Jalali month of
+    the sell, summed over symbols; the months of a holder add up to its
+    holder score."""
+    monthly = matching.monthly_returns(all_legs(spark, data_dir))
+    return monthly.select("shcode", "sell_month", "t", "nplus",
+                          scoring.ratio("t", "nplus").cast("double").alias("ratio"))
+
+
 def discounted_holder_scores(spark: SparkSession, data_dir: str,
                              annual_rate: float = 0.2) -> DataFrame:
     """Holder scores with each matched profit discounted over its holding time."""

@@ -118,6 +118,8 @@ def test_random_lots_match_sequential_rule(spark, seed, lots, days):
     disc = {(r.shcode, r.symbol): r for r in matching.discounted_symbol_returns(legs, 0.2).collect()}
     perm = {(r.shcode, r.symbol): r for r in matching.per_minute_symbol_returns(legs).collect()}
     qty = {(r.shcode, r.symbol): r for r in matching.matched_quantities(legs).collect()}
+    monthly = {(r.shcode, r.sell_month): r for r in matching.monthly_returns(legs).collect()}
+    expected_monthly = {}
     expected_pairs = []
     for (h, s), (buys, sells) in _by_group(rows).items():
         t, nplus, ps = match_group(buys, sells)
@@ -128,6 +130,9 @@ def test_random_lots_match_sequential_rule(spark, seed, lots, days):
         matched_total = sum(p[-1] for p in ps)
         assert (qty[(h, s)].bought, qty[(h, s)].sold, qty[(h, s)].matched) == (bought, sold, matched_total)
         assert qty[(h, s)].unmatched_bought == bought - matched_total
+        for st, _, sp, _, _, bp, q in ps:
+            t_m, n_m = expected_monthly.get((h, st // 10**6), (0.0, 0.0))
+            expected_monthly[(h, st // 10**6)] = (t_m + q * (sp - bp), n_m + q * bp)
         dt, _, _ = match_group(buys, sells, lambda st, bt: 1.2 ** (-_minutes(st, bt) / MINUTES_PER_YEAR))
         assert disc[(h, s)].t == pytest.approx(dt, abs=1e-6)
         pt, _, _ = match_group(buys, sells,
@@ -135,6 +140,9 @@ def test_random_lots_match_sequential_rule(spark, seed, lots, days):
         assert perm[(h, s)].t == pytest.approx(pt, abs=1e-6)
         assert perm[(h, s)].nplus == pytest.approx(nplus, abs=1e-6)
     assert pairs == sorted(expected_pairs)
+    assert set(monthly) == set(expected_monthly)
+    for k, (t_m, n_m) in expected_monthly.items():
+        assert monthly[k].t == pytest.approx(t_m, abs=1e-6) and monthly[k].nplus == pytest.approx(n_m, abs=1e-6)
 
 
 def test_results_ignore_input_partitioning(spark):
@@ -157,3 +165,27 @@ def test_pairs_conserve_quantity(spark):
         sold[k] = sold.get(k, 0) + r.quantity
     freq = {(h, s, t, cp): q for h, s, side, t, cp, q, _ in rows if side == "S"}
     assert all(v <= freq[k] for k, v in sold.items())
+
+
+def test_monthly_returns_split_one_buy_over_two_sell_months(spark):
+    rows = [("H", "S", "B", 139701100900, "c1", 10, 100.0),
+            ("H", "S", "S", 139701201000, "c2", 4, 110.0),
+            ("H", "S", "S", 139702051000, "c3", 6, 120.0)]
+    got = {r.sell_month: (r.t, r.nplus)
+           for r in matching.monthly_returns(spark.createDataFrame(rows, LEG_SCHEMA)).collect()}
+    # The latest sell chooses first: 6 of the buy go to month 2, the other 4 to month 1.
+    assert got == {139701: (40.0, 400.0), 139702: (120.0, 600.0)}
+
+
+def test_monthly_returns_add_up_to_holder_scores(spark, data_root):
+    from pyspark.sql import functions as F
+    from sahmflow.plans import scores
+    for scale in ("sf0.01", "odd"):
+        data_dir = f"{data_root}/{scale}"
+        months = (scores.holder_monthly_returns(spark, data_dir).groupBy("shcode")
+                  .agg(F.sum("t").alias("mt"), F.sum("nplus").alias("mn")))
+        whole = scores.holder_scores(spark, data_dir).join(months, "shcode", "left")
+        def far(a, b):
+            return F.abs(F.coalesce(a, F.lit(0.0)) - F.col(b)) > 1e-6 * F.greatest(F.lit(1.0), F.abs(b))
+        off = whole.filter(far("mt", "t") | far("mn", "nplus"))
+        assert off.count() == 0

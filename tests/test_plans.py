@@ -25,6 +25,7 @@ JOBS = {
     "holder_scores": scores.holder_scores,
     "matched_lot_pairs": scores.matched_lot_pairs,
     "matched_quantities": scores.matched_quantities,
+    "holder_monthly_returns": scores.holder_monthly_returns,
     "discounted_holder_scores": scores.discounted_holder_scores,
     "per_minute_holder_scores": scores.per_minute_holder_scores,
     "holder_leaderboard": scores.holder_leaderboard,
