@@ -81,14 +81,23 @@ def round_trip_metrics(trips: DataFrame) -> DataFrame:
                         .cast("double")))
 
 
-def rate_report(metrics: DataFrame) -> DataFrame:
+def rate_totals(metrics: DataFrame) -> DataFrame:
     """Per original holder code: summed percent return per second, also per
-    minute, hour and day; best first, NULLs last."""
+    minute, hour and day, in no particular order."""
     s = F.col("returnPercentPersecond")
     return (metrics.groupBy("CODE_Original")
             .agg(F.sum("returnRatioPercentPerSecond").cast("double").alias("returnPercentPersecond"))
             .select("CODE_Original", s,
                     (s * REPORT_PER_MINUTE).alias("returnPercentPerMinute"),
                     (s * REPORT_PER_HOUR).alias("returnPercentPerHour"),
-                    (s * REPORT_PER_DAY).alias("returnPercentPerDay"))
-            .orderBy(s.desc_nulls_last(), F.col("CODE_Original")))
+                    (s * REPORT_PER_DAY).alias("returnPercentPerDay")))
+
+
+def rate_order() -> list:
+    """Rank order of the rate report: best first, NULLs last."""
+    return [F.col("returnPercentPersecond").desc_nulls_last(), F.col("CODE_Original")]
+
+
+def rate_report(metrics: DataFrame) -> DataFrame:
+    """The rate totals, best first, NULLs last."""
+    return rate_totals(metrics).orderBy(*rate_order())

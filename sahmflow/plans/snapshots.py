@@ -105,7 +105,7 @@ def delta_report_from_files(spark: SparkSession, snapshot_dir: str, report_path:
     old = ops.clean_text(old.toDF(*cols), cols)
     new = ops.clean_text(new, cols)
     delta = ops.added_or_changed(new, old)
-    files.write_csv_report(delta.orderBy(*cols), report_path)
+    files.write_csv_report(delta, report_path, order=cols)
     report = spark.read.options(header="true", **files.KEEP_BLANKS).csv(report_path)
     return report, report.count()
 
