@@ -199,3 +199,20 @@ def test_desc_rank_matches_window_rank(spark):
             .withColumn("rank", F.rank().over(Window.orderBy(F.col("v").desc()))).collect()}
     assert got.pop(999) is None
     assert got == want
+
+
+def test_single_file_report_is_sorted_and_keeps_blanks(spark, scratch_dir):
+    import csv
+    import glob
+    import os
+    from sahmflow.sources.files import write_csv_report
+    rows = [(f"h{i:03d}", float(i % 7) if i % 11 else None) for i in range(200)] + [(" h ", 3.5)]
+    df = spark.createDataFrame(rows, "code string, rate double").repartition(9)
+    path = os.path.join(scratch_dir, "report")
+    write_csv_report(df, path, order=[F.col("rate").desc_nulls_last(), F.col("code")])
+    files = glob.glob(os.path.join(path, "part-*"))
+    assert len(files) == 1
+    with open(files[0], encoding="utf-8") as fh:
+        got = [(r["code"], float(r["rate"]) if r["rate"] else None) for r in csv.DictReader(fh)]
+    expected = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0.0), r[0]))
+    assert got == expected
