@@ -189,3 +189,11 @@ def test_monthly_returns_add_up_to_holder_scores(spark, data_root):
             return F.abs(F.coalesce(a, F.lit(0.0)) - F.col(b)) > 1e-6 * F.greatest(F.lit(1.0), F.abs(b))
         off = whole.filter(far("mt", "t") | far("mn", "nplus"))
         assert off.count() == 0
+
+
+def test_checkpointed_allocation_equals_the_plain_one(spark):
+    legs = spark.createDataFrame(_random_groups(11, 60), LEG_SCHEMA)
+    cols = ["shcode", "symbol", "side", "time", "counterparty", "lo", "matched"]
+    plain = sorted(tuple(r) for r in matching.allocate(legs).select(*cols).collect())
+    kept = sorted(tuple(r) for r in matching.allocate(legs, checkpoint=True).select(*cols).collect())
+    assert plain == kept and any(r[-1] > 0 for r in plain)
