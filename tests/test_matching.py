@@ -197,3 +197,26 @@ def test_checkpointed_allocation_equals_the_plain_one(spark):
     plain = sorted(tuple(r) for r in matching.allocate(legs).select(*cols).collect())
     kept = sorted(tuple(r) for r in matching.allocate(legs, checkpoint=True).select(*cols).collect())
     assert plain == kept and any(r[-1] > 0 for r in plain)
+
+
+def test_one_hot_holder_symbol_matches_the_sequential_rule(spark):
+    # One holder and symbol with 12,000 lots over 300 minutes of one day
+    # (about 40 lots a minute), beside a few small groups.
+    rnd = random.Random(17)
+    rows = []
+    for i in range(12000):
+        minute = 900 + rnd.randrange(300) // 60 * 100 + rnd.randrange(300) % 60
+        rows.append(("HOT", "S", rnd.choice("BBS"), DAY + minute, f"c{i:05d}",
+                     rnd.choice([1, 5, 10, 50]), float(rnd.choice([99, 100, 101]))))
+    rows += _random_groups(23, 20)
+    legs = spark.createDataFrame(rows, LEG_SCHEMA).repartition(8)
+    got = {(r.shcode, r.symbol): r for r in matching.holder_symbol_returns(legs).collect()}
+    pairs = sorted(tuple(r)[:9] for r in matching.matched_lot_pairs(legs).collect())
+    expected_pairs = []
+    for (h, s), (buys, sells) in _by_group(rows).items():
+        t, nplus, ps = match_group(buys, sells)
+        assert got[(h, s)].t == pytest.approx(t, rel=1e-9, abs=1e-6)
+        assert got[(h, s)].nplus == pytest.approx(nplus, rel=1e-9, abs=1e-6)
+        expected_pairs += [(h, s) + p for p in ps]
+    assert pairs == sorted(expected_pairs)
+    assert sum(1 for p in pairs if p[0] == "HOT") > 1000
