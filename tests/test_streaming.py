@@ -25,3 +25,39 @@ def test_touching_keeps_each_row_of_a_holder_once(spark):
     ab = merged[(139907010900, "A", "B")]
     assert (ab.freq, ab.price) == (15, 105.0)
     assert merged[(139907010904, "B", "B")].price is None
+
+
+def test_ingest_stream_processes_each_file_once_across_a_restart(spark, scratch_dir):
+    import os
+    import shutil
+
+    from test_ingest import FILES, _write_files
+
+    from sahmflow.operators import trades as ops
+    from sahmflow.plans import ingest
+    from sahmflow.schemas import TRADE_COLUMNS
+    from sahmflow.sources.files import scan_raw_trades
+    from sahmflow.streaming import ingest_stream
+
+    source = os.path.join(scratch_dir, "source")
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(source)
+    os.makedirs(landing)
+    _write_files(source)
+    store = ingest.TradeStore.under(os.path.join(scratch_dir, "store"))
+    checkpoint = os.path.join(scratch_dir, "checkpoint")
+    watch = spark.createDataFrame([("W",)], "shcode string")
+    names = sorted(FILES)
+    for name in names[:3]:
+        shutil.copy(os.path.join(source, name), landing)
+    ingest_stream.start_ingest_stream(spark, landing, watch, store, checkpoint).awaitTermination(300)
+    shutil.copy(os.path.join(source, names[3]), landing)   # lands while the stream is stopped
+    ingest_stream.start_ingest_stream(spark, landing, watch, store, checkpoint).awaitTermination(300)
+
+    got = sorted(tuple(r) for r in ingest_stream.read_stream_trades(spark, store).collect())
+    raw = scan_raw_trades(spark, [os.path.join(source, n) for n in names])
+    per_file = ops.minute_rollup(ops.valid_executions(raw), per=["source_file"]).select(*TRADE_COLUMNS)
+    assert got == sorted(tuple(r) for r in per_file.collect())
+    buyer = ingest.read_ledger(spark, store, "buyer").collect()
+    assert sorted((r.time, r.freq) for r in buyer) == [(139907010900, 10), (139907010900, 40),
+                                                       (139907021100, 3)]
