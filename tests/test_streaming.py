@@ -1,7 +1,9 @@
-"""Helpers of the streaming score job on rows built here."""
+"""Streaming jobs: the score stream's helpers, and the ingest and score streams over daily files written here, across restarts."""
 
 from __future__ import annotations
 
+import pytest
+
 from sahmflow.streaming.score_stream import merge_partials, touching
 
 PARTIAL_SCHEMA = ("time long, symbol string, seller string, buyer string, freq_sum long, "
@@ -61,3 +63,38 @@ def test_ingest_stream_processes_each_file_once_across_a_restart(spark, scratch_
     buyer = ingest.read_ledger(spark, store, "buyer").collect()
     assert sorted((r.time, r.freq) for r in buyer) == [(139907010900, 10), (139907010900, 40),
                                                        (139907021100, 3)]
+
+
+def test_score_stream_ends_equal_to_batch_scores(spark, scratch_dir):
+    import os
+    import shutil
+
+    from test_ingest import FILES, _write_files
+
+    from sahmflow.operators import matching, scoring
+    from sahmflow.operators import trades as ops
+    from sahmflow.sources.files import scan_raw_trades
+    from sahmflow.streaming import score_stream
+
+    source = os.path.join(scratch_dir, "source")
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(source)
+    os.makedirs(landing)
+    _write_files(source)
+    root = os.path.join(scratch_dir, "scores")
+    checkpoint = os.path.join(scratch_dir, "checkpoint")
+    # The later-dated file first: a later file can change earlier matches.
+    order = ["13990703.csv", "13990701.csv", "13990702.csv", "13990701_resend.csv"]
+    for batch in (order[:2], order[2:]):
+        for name in batch:
+            shutil.copy(os.path.join(source, name), landing)
+        score_stream.start_score_stream(spark, landing, root, checkpoint).awaitTermination(300)
+
+    got = {r.shcode: (r.t, r.nplus) for r in score_stream.current_scores(spark, f"{root}/scores").collect()}
+    raw = scan_raw_trades(spark, [os.path.join(source, n) for n in FILES])
+    batch = scoring.holder_totals(matching.holder_symbol_returns(ops.trade_legs(ops.minute_trades(raw))))
+    expected = {r.shcode: (r.t, r.nplus) for r in batch.collect()}
+    assert set(got) == set(expected)
+    for code, (t, nplus) in expected.items():
+        assert got[code][0] == pytest.approx(t) and got[code][1] == pytest.approx(nplus)
+    assert expected["W"][1] > 0   # W bought before it sold, so it has a match
