@@ -1,4 +1,5 @@
-"""Streaming jobs: the score stream's helpers, and the ingest and score streams over daily files written here, across restarts."""
+"""Streaming jobs: the score stream's helpers, and the ingest, score and
+snapshot streams over files written here, across restarts."""
 
 from __future__ import annotations
 
@@ -98,3 +99,40 @@ def test_score_stream_ends_equal_to_batch_scores(spark, scratch_dir):
     for code, (t, nplus) in expected.items():
         assert got[code][0] == pytest.approx(t) and got[code][1] == pytest.approx(nplus)
     assert expected["W"][1] > 0   # W bought before it sold, so it has a match
+
+
+def test_snapshot_stream_deltas_equal_consecutive_diffs(spark, scratch_dir):
+    import os
+
+    from sahmflow.operators.snapshots import consecutive_diffs
+    from sahmflow.schemas import SNAPSHOT_COLUMNS
+    from sahmflow.streaming import snapshot_stream
+
+    # Made-up registry versions: an edit, a deletion, an addition, a repeated
+    # row, a NULL city and a whitespace-only change (kept, as raw text).
+    versions = {
+        "13990101.csv": [("C1", "A", "13600101", "T", "B1", "10"), ("C2", "B", "13600101", "", "B2", "5")],
+        "13990201.csv": [("C1", "A", "13600101", "T", "B1", "11"), ("C2", "B", "13600101", "", "B2", "5"),
+                         ("C3", "C", "13700101", "K", "B3", "1"), ("C3", "C", "13700101", "K", "B3", "1")],
+        "13990301.csv": [("C1", "A", "13600101", "T", "B1", "11"), ("C3", "C ", "13700101", "K", "B3", "1")],
+    }
+    folder = os.path.join(scratch_dir, "registry")
+    os.makedirs(folder)
+    root = os.path.join(scratch_dir, "deltas")
+    checkpoint = os.path.join(scratch_dir, "checkpoint")
+    for batch in (["13990101.csv", "13990201.csv"], ["13990301.csv"]):
+        for name in batch:
+            with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+                fh.write(",".join(SNAPSHOT_COLUMNS) + "\n")
+                fh.write("".join(",".join(r) + "\n" for r in versions[name]))
+        snapshot_stream.start_snapshot_stream(spark, folder, root, checkpoint,
+                                              prefix="registry/").awaitTermination(300)
+
+    got = sorted(tuple(r) for r in snapshot_stream.read_deltas(spark, root).collect())
+    rows = [(f"registry/{name}",) + tuple(v if v != "" else None for v in r)
+            for name, rs in versions.items() for r in rs]
+    table = spark.createDataFrame(rows, ", ".join(["snapshot_path string"]
+                                                  + [f"{c} string" for c in SNAPSHOT_COLUMNS]))
+    expected = sorted(tuple(r) for r in consecutive_diffs(table).collect())
+    assert got == expected
+    assert [r[2] for r in got] == ["C1", "C3", "C3"]
