@@ -220,3 +220,40 @@ def test_one_hot_holder_symbol_matches_the_sequential_rule(spark):
         expected_pairs += [(h, s) + p for p in ps]
     assert pairs == sorted(expected_pairs)
     assert sum(1 for p in pairs if p[0] == "HOT") > 1000
+
+
+def test_adversarial_lots_match_the_sequential_rule(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    lot = st.tuples(
+        st.sampled_from(["H", "H ", "H‌"]),          # codes that differ only by a blank or U+200C
+        st.sampled_from(["S", "s"]),
+        st.sampled_from("BS"),
+        st.sampled_from([900, 901, 1000]),           # few minutes: many ties
+        st.sampled_from(["a", "b", None]),
+        st.sampled_from([None, 0, -1, 1, 2, 5]),     # unusable quantities included
+        st.sampled_from([None, 99.0, 100.0, 101.0]))  # and unusable prices
+
+    @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(lot, min_size=1, max_size=40))
+    def check(specs):
+        # Lots of one trade key are unique, so keep the first of each key.
+        seen, rows = set(), []
+        for h, s, side, minute, cp, q, p in specs:
+            if (h, s, side, minute, cp) not in seen:
+                seen.add((h, s, side, minute, cp))
+                rows.append((h, s, side, DAY + minute, cp, q, p))
+        legs = spark.createDataFrame(rows, LEG_SCHEMA)
+        usable = [r for r in rows if r[5] is not None and r[5] > 0 and r[6] is not None]
+        got = {(r.shcode, r.symbol): r for r in matching.holder_symbol_returns(legs).collect()}
+        qty = {(r.shcode, r.symbol): r for r in matching.matched_quantities(legs).collect()}
+        groups = _by_group(usable)
+        assert set(got) == set(groups) == set(qty)
+        for key, (buys, sells) in groups.items():
+            t, nplus, ps = match_group(buys, sells)
+            assert got[key].t == pytest.approx(t, abs=1e-6)
+            assert got[key].nplus == pytest.approx(nplus, abs=1e-6)
+            assert qty[key].matched == sum(p[-1] for p in ps)
+
+    check()
