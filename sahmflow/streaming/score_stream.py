@@ -4,11 +4,12 @@ A later file can change earlier matches (the latest sell chooses first), so
 scores cannot be folded batch by batch.  Each micro-batch instead:
 
 1. stores its valid executions as per-key partial sums (shares, price sum,
-   price count) under ``partials/batch=<id>``;
+   price count) under ``partials/batch=<id>/bucket=<b>``, once per party
+   of the trade, in the hash bucket of that party;
 2. finds the holders it touches, and re-scores only those holders from the
-   stored partials of their trades (selected by buyer or seller first, then
-   re-aggregated per minute-trade key, so a key split over several files
-   gets one mean price);
+   stored partials of their trades (read from their buckets only, each
+   trade once, then re-aggregated per minute-trade key, so a key split over
+   several files gets one mean price);
 3. writes their fresh scores under ``scores/batch=<id>``.
 
 Every write replaces the batch's own partition, so a replayed batch is
@@ -21,9 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sahmflow.functions.ids import bucket_of
 from sahmflow.operators import matching, scoring
 from sahmflow.operators import trades as ops
 from sahmflow.operators.trades import merge_partials
+from sahmflow.schemas import TRADE_KEY
 from sahmflow.streaming.ingest_stream import execution_stream
 
 def partial_trades(rows: DataFrame) -> DataFrame:
@@ -31,17 +34,31 @@ def partial_trades(rows: DataFrame) -> DataFrame:
     return ops.partial_rollup(ops.valid_executions(rows))
 
 
-def touching(partials: DataFrame, holders: DataFrame) -> DataFrame:
-    """Partial rows whose buyer or seller is one of ``holders``, each once:
-    rows by buyer, plus rows by seller whose buyer is not a holder.  Both
-    are semi and anti joins on one code column, and the filter reads only
-    key columns, so it can run before the partials are merged."""
-    buyers = holders.select(F.col("shcode").alias("buyer"))
-    sellers = holders.select(F.col("shcode").alias("seller"))
-    by_buyer = partials.join(buyers, "buyer", "left_semi")
-    by_seller = (partials.join(sellers, "seller", "left_semi")
-                 .join(buyers, "buyer", "left_anti"))
-    return by_buyer.unionByName(by_seller).select(*partials.columns)
+# Hash buckets of holder codes that the stored partials are partitioned by.
+PARTY_BUCKETS = 64
+
+
+def by_party(partials: DataFrame, n_buckets: int = PARTY_BUCKETS) -> DataFrame:
+    """Each partial row once per distinct party (buyer, seller), with the
+    hash bucket of that party, so a holder's trades can be found by reading
+    only its bucket."""
+    parties = F.explode(F.array_distinct(F.array("buyer", "seller"))).alias("party")
+    return (partials.select("*", parties)
+            .withColumn("bucket", bucket_of("party", n_buckets)))
+
+
+def partials_of(stored: DataFrame, holders: DataFrame, buckets: list[int]) -> DataFrame:
+    """Partial rows of trades with a party among ``holders``, each once.
+
+    ``stored`` holds every row once per party (``by_party``); only the
+    listed buckets are read (partition pruning), rows are kept by a semi join
+    on the party, and the second copy of a trade between two such holders is
+    dropped by its key and batch."""
+    parties = holders.select(F.col("shcode").alias("party")).distinct()
+    return (stored.filter(F.col("bucket").isin(buckets))
+            .join(parties, "party", "left_semi")
+            .dropDuplicates([*TRADE_KEY, "batch"])
+            .drop("party", "bucket"))
 
 
 def current_scores(spark: SparkSession, scores_dir: str) -> DataFrame:
@@ -52,19 +69,22 @@ def current_scores(spark: SparkSession, scores_dir: str) -> DataFrame:
     return latest.select("shcode", "s.t", "s.nplus", "s.ratio")
 
 
-def _batch_scorer(spark: SparkSession, root: str):
+def _batch_scorer(spark: SparkSession, root: str, n_buckets: int = PARTY_BUCKETS):
     partials_dir, scores_dir = f"{root}/partials", f"{root}/scores"
 
     def score(batch: DataFrame, batch_id: int) -> None:
         part = partial_trades(batch).withColumn("batch", F.lit(batch_id))
-        (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(partials_dir))
+        (by_party(part, n_buckets).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch", "bucket").parquet(partials_dir))
         stored = spark.read.parquet(partials_dir)
-        # The batch's holders, read back from its own partition rather than
-        # by rolling up its files again.
-        touched = (stored.filter(F.col("batch") == F.lit(batch_id))
-                   .select(F.explode(F.array("buyer", "seller")).alias("shcode")).distinct())
-        trades = merge_partials(touching(stored, touched))
+        # The batch's holders and their buckets, read back from its own
+        # partitions rather than by rolling up its files again; at most
+        # ``n_buckets`` bucket numbers reach the driver.
+        mine = stored.filter(F.col("batch") == F.lit(batch_id))
+        touched = mine.select(F.col("party").alias("shcode")).distinct()
+        buckets = [r["bucket"] for r in mine.select("bucket").distinct().collect()]
+        trades = merge_partials(partials_of(stored, touched, buckets))
         legs = ops.trade_legs(trades).join(touched, "shcode", "left_semi")
         fresh = scoring.holder_totals(matching.holder_symbol_returns(legs))
         (fresh.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")

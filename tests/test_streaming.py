@@ -5,26 +5,34 @@ from __future__ import annotations
 
 import pytest
 
-from sahmflow.streaming.score_stream import merge_partials, touching
+from pyspark.sql import functions as F
+
+from sahmflow.streaming.score_stream import by_party, merge_partials, partials_of
 
 PARTIAL_SCHEMA = ("time long, symbol string, seller string, buyer string, freq_sum long, "
                   "freq_n long, price_sum double, price_n long")
 
 
-def test_touching_keeps_each_row_of_a_holder_once(spark):
+def test_partials_of_holders_come_once_from_their_buckets(spark):
     rows = [
-        (139907010900, "S", "A", "B", 10, 1, 100.0, 1),   # both parties touched
-        (139907010900, "S", "A", "B", 5, 1, 110.0, 1),    # same key from another file
-        (139907010901, "S", "C", "A", 3, 1, 50.0, 1),     # touched as buyer
-        (139907010902, "S", "B", "C", 4, 1, 60.0, 1),     # touched as seller
-        (139907010903, "S", "C", "D", 7, 1, 70.0, 1),     # not touched
+        (139907010900, "S", "A", "B", 10, 1, 100.0, 1),   # both parties wanted
+        (139907010901, "S", "C", "A", 3, 1, 50.0, 1),     # wanted as buyer
+        (139907010902, "S", "B", "C", 4, 1, 60.0, 1),     # wanted as seller
+        (139907010903, "S", "C", "D", 7, 1, 70.0, 1),     # not wanted
         (139907010904, "S", "B", "B", 2, 1, None, 0),     # a self-trade with no price
     ]
-    partials = spark.createDataFrame(rows, PARTIAL_SCHEMA)
+    partials = spark.createDataFrame(rows, PARTIAL_SCHEMA).withColumn("batch", F.lit(0))
+    # The same key from a second batch stays a separate partial row.
+    later = spark.createDataFrame([rows[0][:4] + (5, 1, 110.0, 1)], PARTIAL_SCHEMA).withColumn("batch", F.lit(1))
+    stored = by_party(partials.unionByName(later), 8)
+    assert stored.count() == 2 * 6 - 1   # one copy per distinct party
     holders = spark.createDataFrame([("A",), ("B",)], "shcode string")
-    picked = sorted(tuple(r) for r in touching(partials, holders).collect())
-    assert picked == sorted(tuple(r) for r in rows if "A" in r[2:4] or "B" in r[2:4])
-    merged = {(r.time, r.seller, r.buyer): r for r in merge_partials(touching(partials, holders)).collect()}
+    buckets = [r.bucket for r in stored.join(holders.withColumnRenamed("shcode", "party"), "party")
+               .select("bucket").distinct().collect()]
+    picked = partials_of(stored, holders, buckets)
+    assert sorted((r.time, r.batch) for r in picked.collect()) == [
+        (139907010900, 0), (139907010900, 1), (139907010901, 0), (139907010902, 0), (139907010904, 0)]
+    merged = {(r.time, r.seller, r.buyer): r for r in merge_partials(picked).collect()}
     ab = merged[(139907010900, "A", "B")]
     assert (ab.freq, ab.price) == (15, 105.0)
     assert merged[(139907010904, "B", "B")].price is None
