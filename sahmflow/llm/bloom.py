@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MOST_BLOCKS = 1 << 17
+#: Numbers that are sent to every task as they are; about 32 MB there.
+SENT_KEYS = 1_000_000
 _WORDS = 4
 _BITS_PER_KEY = 16
 
@@ -58,11 +60,13 @@ def with_possible(rows: DataFrame, key: Column, keys: BloomFilter, name: str) ->
 
 
 def rows_with_keys(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
-    """The rows whose ``key`` is among the values of the same column of ``keys``.
+    """The rows whose ``key``, a number, is among the values of the same column of ``keys``.
 
-    Equals a left semi join, but only rows that pass the filter are shuffled.
+    Equals a left semi join. Up to ``SENT_KEYS`` keys are counted and then sent
+    to all tasks. Beyond that, only rows that pass a filter are shuffled.
     """
-    possible = with_possible(rows, F.col(key), build_filter(keys, key), "_possible").where("_possible")
-    return possible.drop("_possible").join(keys.select(key).distinct(), key, "left_semi").select(
-        *(F.col(f"`{column}`") for column in rows.columns)
-    )
+    known = keys.select(key).distinct()
+    if known.count() <= SENT_KEYS:
+        return rows.join(F.broadcast(known), key, "left_semi").select(*(F.col(f"`{column}`") for column in rows.columns))
+    possible = with_possible(rows, F.col(key), build_filter(known, key), "_possible").where("_possible")
+    return possible.join(known, key, "left_semi").select(*(F.col(f"`{column}`") for column in rows.columns))
