@@ -1,9 +1,11 @@
 """Loading daily execution files into the trades table and the watched
 holders' buyer and seller ledgers.
 
-Writes are repeatable: every table is partitioned by trading day and written
-with dynamic partition overwrite, ids are hashes of the trade key, and the
-trades table (which holds the high-water mark) is written last.  A run that
+Writes are repeatable: every table is partitioned by trading day and by the
+day of the file the rows came in, and written with dynamic partition
+overwrite, so a load replaces only what the same files wrote before. Ids are
+hashes of the trade key, and the trades table (which holds the high-water
+mark) is written last.  A run that
 dies halfway is simply run again.
 """
 
@@ -15,11 +17,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sahmflow.functions.ids import trade_id
 from sahmflow.operators import landing
 from sahmflow.operators import trades as ops
 from sahmflow.plans.landing import files_with_trades, mark_value
 from sahmflow.schemas import (BUYER_LEDGER_COLUMNS, SELLER_LEDGER_COLUMNS,
-                              TRADE_COLUMNS)
+                              TRADE_COLUMNS, TRADE_KEY, TRADE_SCHEMA,
+                              ledger_schema)
 from sahmflow.sources.files import list_files, scan_raw_trades
 
 SIDES = {"buyer": BUYER_LEDGER_COLUMNS, "seller": SELLER_LEDGER_COLUMNS}
@@ -43,22 +47,38 @@ class TradeStore:
 
 
 def write_by_day(df: DataFrame, path: str) -> None:
-    """Appends rows by trading day; a day present in ``df`` is replaced as a
-    whole, so rewriting the same batch is harmless.
+    """Appends rows by trading day and file day; such a pair present in ``df``
+    is replaced as a whole, so rewriting the same batch is harmless and rows
+    of the day from other files stay.  Without a column ``file_day`` the
+    trading day stands for it.
 
     Rows are range-partitioned by minute first, so each task holds a
     contiguous stretch of time and writes few files per day, while a heavy
     day is still split over several tasks by the sampled range bounds."""
-    (ops.with_trade_day(df).repartitionByRange("time").write.mode("overwrite")
+    (_with_days(df).repartitionByRange("time").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(path))
+     .partitionBy("day", "file_day").parquet(path))
+
+
+def _with_days(df: DataFrame) -> DataFrame:
+    dated = ops.with_trade_day(df)
+    return dated if "file_day" in df.columns else dated.withColumn("file_day", F.col("day"))
+
+
+def file_trades(rows: DataFrame) -> DataFrame:
+    """Minute trades of daily files, rolled up per file day, with that day.
+    A trade's id is that of its key alone, as in ``minute_trades``."""
+    day = F.substring("source_file", 1, 8).cast("int")
+    rolled = ops.minute_rollup(ops.valid_executions(rows).withColumn("file_day", day), per=["file_day"])
+    return rolled.withColumn("timeuuid", trade_id(*TRADE_KEY))
 
 
 def ledger_rows(trades: DataFrame, watchlist: DataFrame, side: str) -> DataFrame:
     """Trades whose buyer (or seller) equals a watched code exactly: a semi
     join, so repeated watchlist codes add nothing."""
     codes = watchlist.select(F.col("shcode").alias(side)).distinct()
-    return trades.join(codes, side, "left_semi").select(*SIDES[side])
+    file_day = ["file_day"] if "file_day" in trades.columns else []
+    return trades.join(codes, side, "left_semi").select(*SIDES[side], *file_day)
 
 
 def _paths(listing: DataFrame, landing_dir: str, names: DataFrame) -> list[str]:
@@ -97,12 +117,12 @@ def ingest_incremental(spark: SparkSession, landing_dir: str, watchlist: DataFra
     listing = list_files(spark, landing_dir) if listing is None else listing
     rows = _replayed_rows(spark, landing_dir, listing, mark_value(spark, store.trades),
                           files_with_trades)
-    trades = ops.minute_trades(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    trades = file_trades(rows).persist(StorageLevel.MEMORY_AND_DISK)
     for side in ("buyer", "seller"):
         write_by_day(ledger_rows(trades, watchlist, side), store.ledger(side))
     write_by_day(trades, store.trades)
     trades.unpersist()
-    return trades
+    return trades.select(*TRADE_COLUMNS)
 
 
 def reload_days(spark: SparkSession, landing_dir: str, watchlist: DataFrame,
@@ -119,13 +139,13 @@ def reload_days(spark: SparkSession, landing_dir: str, watchlist: DataFrame,
     listing = list_files(spark, landing_dir) if listing is None else listing
     wanted = days.select(F.col("day").cast("int").alias("file_day")).distinct()
     names = landing.file_catalog(listing).join(wanted, "file_day", "left_semi").select("file_name")
-    trades = ops.minute_trades(scan_raw_trades(spark, _paths(listing, landing_dir, names)))
+    trades = file_trades(scan_raw_trades(spark, _paths(listing, landing_dir, names)))
     trades = trades.persist(StorageLevel.MEMORY_AND_DISK)
     for side in ("buyer", "seller"):
         write_by_day(ledger_rows(trades, watchlist, side), store.ledger(side))
     write_by_day(trades, store.trades)
     trades.unpersist()
-    return trades
+    return trades.select(*TRADE_COLUMNS)
 
 
 def skipped_days(spark: SparkSession, landing_dir: str, listing: DataFrame) -> DataFrame:
@@ -168,9 +188,9 @@ def catch_up_ledger(spark: SparkSession, landing_dir: str, watchlist: DataFrame,
     listing = list_files(spark, landing_dir) if listing is None else listing
     rows = _replayed_rows(spark, landing_dir, listing, mark_value(spark, store.ledger(side)),
                           _ledger_mark_counts(watchlist, side))
-    ledger = ledger_rows(ops.minute_trades(rows), watchlist, side)
+    ledger = ledger_rows(file_trades(rows), watchlist, side)
     write_by_day(ledger, store.ledger(side))
-    return ledger
+    return ledger.select(*SIDES[side])
 
 
 def backfill_ledger(spark: SparkSession, landing_dir: str, watchlist: DataFrame,
@@ -181,14 +201,14 @@ def backfill_ledger(spark: SparkSession, landing_dir: str, watchlist: DataFrame,
     names = landing.file_catalog(listing).select("file_name")
     raw = scan_raw_trades(spark, _paths(listing, landing_dir, names))
     ledger = ledger_rows(ops.minute_trades(raw), watchlist, side)
-    (ops.with_trade_day(ledger).repartitionByRange("time").write.mode("append")
-     .partitionBy("day").parquet(store.ledger(side)))
+    (_with_days(ledger).repartitionByRange("time").write.mode("append")
+     .partitionBy("day", "file_day").parquet(store.ledger(side)))
     return ledger
 
 
 def read_ledger(spark: SparkSession, store: TradeStore, side: str) -> DataFrame:
-    return spark.read.parquet(store.ledger(side)).select(*SIDES[side])
+    return spark.read.schema(ledger_schema(side)).parquet(store.ledger(side)).select(*SIDES[side])
 
 
 def read_trades(spark: SparkSession, store: TradeStore) -> DataFrame:
-    return spark.read.parquet(store.trades).select(*TRADE_COLUMNS)
+    return spark.read.schema(TRADE_SCHEMA).parquet(store.trades).select(*TRADE_COLUMNS)

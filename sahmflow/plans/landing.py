@@ -68,7 +68,7 @@ def read_mark(spark: SparkSession, trades_path: str, default: int = EMPTY_MARK_D
     """The high-water mark of a stored trades table, as a one-row table.  A
     missing table gives the default; any other read failure is raised."""
     try:
-        trades = spark.read.parquet(trades_path)
+        trades = spark.read.schema("time long").parquet(trades_path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.range(1).select(F.lit(default).cast("long").alias("mark_day"))

@@ -94,7 +94,7 @@ def delta_report_from_files(spark: SparkSession, snapshot_dir: str, report_path:
 
     Finds the first and last version by path, reads each as CSV with a
     header (raw text, or with inferred types when ``infer``), removes all
-    ASCII whitespace, and overwrites one CSV report with the distinct rows of
+    ASCII whitespace, and overwrites a CSV report with the distinct rows of
     the last version that the first lacks.  Returns the report as read back
     and its row count."""
     listing = files.list_files(spark, snapshot_dir).filter(F.col("file_name").endswith(".csv"))
@@ -105,8 +105,9 @@ def delta_report_from_files(spark: SparkSession, snapshot_dir: str, report_path:
     old = ops.clean_text(old.toDF(*cols), cols)
     new = ops.clean_text(new, cols)
     delta = ops.added_or_changed(new, old)
-    files.write_csv_report(delta, report_path, order=cols)
-    report = spark.read.options(header="true", **files.KEEP_BLANKS).csv(report_path)
+    files.write_csv_report(delta, report_path, order=cols, single_file=False)
+    schema = ", ".join(f"`{name}` string" for name in cols)
+    report = spark.read.options(header="true", **files.QUOTED_TEXT).schema(schema).csv(report_path)
     return report, report.count()
 
 

@@ -39,7 +39,7 @@ def rejected_executions(spark: SparkSession, data_dir: str) -> DataFrame:
         *RAW_EXECUTION_COLUMNS, "source_file", "reason")
     target = new_work_folder(spark, "quarantine")
     rejected.write.mode("overwrite").partitionBy("reason").parquet(target)
-    return spark.read.parquet(target).select(*RAW_EXECUTION_COLUMNS, "source_file", "reason")
+    return spark.read.schema(rejected.schema).parquet(target)
 
 
 def minute_trades(spark: SparkSession, data_dir: str) -> DataFrame:

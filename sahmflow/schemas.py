@@ -35,6 +35,13 @@ TRADE_SCHEMA = T.StructType([
 BUYER_LEDGER_COLUMNS = ["timeuuid", "time", "symbol", "buyer", "freq", "price"]
 SELLER_LEDGER_COLUMNS = ["timeuuid", "time", "symbol", "seller", "freq", "price"]
 
+
+def ledger_schema(side: str) -> T.StructType:
+    """Schema of the buyer or seller ledger, for reading one that may be empty."""
+    columns = BUYER_LEDGER_COLUMNS if side == "buyer" else SELLER_LEDGER_COLUMNS
+    return T.StructType([TRADE_SCHEMA[name] for name in columns])
+
+
 SCORE_SCHEMA = T.StructType([
     T.StructField("shcode", T.StringType()), T.StructField("t", T.DoubleType()),
     T.StructField("nplus", T.DoubleType()), T.StructField("ratio", T.DoubleType()),

@@ -1,6 +1,6 @@
 """Streaming ingest: daily execution files processed once each as they land.
 
-A file stream source with a fixed schema feeds ``foreachBatch``.  Each
+A stream of file paths feeds ``foreachBatch``.  Each
 micro-batch rolls up its rows per file and writes the trades table and both
 ledgers partitioned by source file with dynamic partition overwrite, so a
 batch replayed after a failure rewrites exactly the partitions it wrote
@@ -18,21 +18,25 @@ from pyspark.sql.streaming import StreamingQuery
 from sahmflow.operators import landing
 from sahmflow.operators import trades as ops
 from sahmflow.plans.ingest import SIDES, TradeStore
-from sahmflow.schemas import RAW_EXECUTION_COLUMNS, RAW_EXECUTION_SCHEMA, TRADE_COLUMNS
-from sahmflow.sources.files import KEEP_BLANKS, source_file_name
+from sahmflow.schemas import TRADE_COLUMNS, TRADE_SCHEMA
+from sahmflow.sources.files import scan_raw_trades
 
 
 def execution_stream(spark: SparkSession, landing_dir: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landing folder as a stream of pipe-delimited execution files,
-    read with a fixed schema by column name, oldest file first."""
-    reader = (spark.readStream.schema(RAW_EXECUTION_SCHEMA)
-              .options(sep="|", header="true", enforceSchema="false", **KEEP_BLANKS)
+    """The landing folder as a stream of file paths, oldest file first.  A
+    batch reads its files as the batch load does, by column name."""
+    reader = (spark.readStream.format("binaryFile")
+              .schema("path string, modificationTime timestamp, length long, content binary")
               .option("pathGlobFilter", "*.csv"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.csv(landing_dir)
-    return df.select(*RAW_EXECUTION_COLUMNS, source_file_name().alias("source_file"))
+    return reader.load(landing_dir).select("path")
+
+
+def batch_rows(batch: DataFrame) -> DataFrame:
+    """Executions in the files of one batch; one path per daily file reaches the driver."""
+    return scan_raw_trades(batch.sparkSession, sorted(row["path"] for row in batch.collect()))
 
 
 def _write_by_file(df: DataFrame, path: str) -> None:
@@ -42,7 +46,7 @@ def _write_by_file(df: DataFrame, path: str) -> None:
 
 def _batch_writer(watchlist: DataFrame, store: TradeStore):
     def write(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.withColumnRenamed("source_file", "file_name").withColumn(
+        dated = batch_rows(batch).withColumnRenamed("source_file", "file_name").withColumn(
             "_day", landing.file_day()).withColumnRenamed("file_name", "source_file")
         rows = dated.filter(F.col("_day").isNotNull()).drop("_day")
         trades = ops.minute_rollup(ops.valid_executions(rows), per=["source_file"])
@@ -72,4 +76,4 @@ def start_ingest_stream(spark: SparkSession, landing_dir: str, watchlist: DataFr
 
 def read_stream_trades(spark: SparkSession, store: TradeStore) -> DataFrame:
     """Trades written by the stream: one row per file and trade key."""
-    return spark.read.parquet(store.trades).select(*TRADE_COLUMNS)
+    return spark.read.schema(TRADE_SCHEMA).parquet(store.trades).select(*TRADE_COLUMNS)

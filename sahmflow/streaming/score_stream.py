@@ -27,7 +27,7 @@ from sahmflow.operators import matching, scoring
 from sahmflow.operators import trades as ops
 from sahmflow.operators.trades import merge_partials
 from sahmflow.schemas import TRADE_KEY
-from sahmflow.streaming.ingest_stream import execution_stream
+from sahmflow.streaming.ingest_stream import batch_rows, execution_stream
 
 def partial_trades(rows: DataFrame) -> DataFrame:
     """Valid executions summed per minute-trade key, mergeable across files."""
@@ -73,7 +73,7 @@ def _batch_scorer(spark: SparkSession, root: str, n_buckets: int = PARTY_BUCKETS
     partials_dir, scores_dir = f"{root}/partials", f"{root}/scores"
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        part = partial_trades(batch).withColumn("batch", F.lit(batch_id))
+        part = partial_trades(batch_rows(batch)).withColumn("batch", F.lit(batch_id))
         (by_party(part, n_buckets).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch", "bucket").parquet(partials_dir))
