@@ -106,13 +106,12 @@ def pack_documents(
         table = table.sort_by([("id", "ascending"), ("piece", "ascending"), ("source", "ascending"), ("cluster", "ascending")])
         part = table.column("part")[0].as_py()
         rows = list(zip(*(table.column(name).to_pylist() for name in ("size", "source", "cluster")), strict=True))
-        placed = best_fit(rows, capacity, per_source)
+        filled = [row for row, (size, _, _) in enumerate(rows) if size]
+        places: list[tuple] = [(None, None)] * len(rows)
+        for row, (number, offset) in zip(filled, best_fit([rows[row] for row in filled], capacity, per_source), strict=True):
+            places[row] = (f"{part}-{number}", offset)
         return table.select(["id", "piece", "start", "size"]).append_column(
-            "sequence_id", pa.array([f"{part}-{number}" for number, _ in placed], pa.string())
-        ).append_column("offset", pa.array([offset for _, offset in placed], pa.int64()))
+            "sequence_id", pa.array([sequence for sequence, _ in places], pa.string())
+        ).append_column("offset", pa.array([offset for _, offset in places], pa.int64()))
 
-    packed = pieces.where("size > 0").groupBy("part").applyInArrow(pack, schema)
-    empty = pieces.where("size = 0").select(
-        "id", "piece", "start", "size", F.lit(None).cast("string").alias("sequence_id"), F.lit(None).cast("long").alias("offset")
-    )
-    return packed.union(empty).withColumnRenamed("id", id_col)
+    return pieces.groupBy("part").applyInArrow(pack, schema).withColumnRenamed("id", id_col)
