@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sahmflow.llm.components import checkpointed
+
 #: Slices of the ranking for each source; one holds about 1/4096 of its documents.
 SLICES = 4096
 
@@ -75,11 +77,14 @@ def mix_sources(
     no rows.
     """
     draw = (F.pmod(F.xxhash64(id_col, F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    sized = documents.select(
-        F.col(id_col).alias("id"),
-        F.col(source_col).alias("source"),
-        word_count(F.col(text_col)).alias("size"),
-        draw.alias("draw"),
+    # Every step below needs the sizes, so the texts are read once for all of them.
+    sized = checkpointed(
+        documents.select(
+            F.col(id_col).alias("id"),
+            F.col(source_col).alias("source"),
+            word_count(F.col(text_col)).alias("size"),
+            draw.alias("draw"),
+        )
     )
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, share, most)
