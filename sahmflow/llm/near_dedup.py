@@ -38,6 +38,8 @@ MINIMA = 128
 BAND = 4
 BUCKET = 64
 STRAY_BLOCK = 256
+#: Pairs whose sets a task holds at a time.
+CONFIRMED_ROWS = 200
 #: Agreement of minima below which a pair is not confirmed: four standard errors under 75 %.
 MARGIN = 4.0
 
@@ -138,7 +140,8 @@ def _likely_pairs(batches: Iterator[pa.RecordBatch], share: float) -> Iterator[p
 
 def _confirmed(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs whose full shingle sets share at least ``percent`` of their union."""
-    for batch in batches:
+    slices = (batch.slice(first, CONFIRMED_ROWS) for batch in batches for first in range(0, batch.num_rows, CONFIRMED_ROWS))
+    for batch in slices:
         sides = []
         for name in ("low_text", "high_text"):
             sides.append([])

@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 
 _BASE = 0x9E3779B97F4A7C15
 _SHINGLE_BASE = np.uint64(0xD6E8FEB86659FD93)
