@@ -19,24 +19,7 @@ from sahmflow.operators import landing
 from sahmflow.operators import trades as ops
 from sahmflow.plans.ingest import SIDES, TradeStore
 from sahmflow.schemas import TRADE_COLUMNS, TRADE_SCHEMA
-from sahmflow.sources.files import scan_raw_trades
-
-
-def execution_stream(spark: SparkSession, landing_dir: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landing folder as a stream of file paths, oldest file first.  A
-    batch reads its files as the batch load does, by column name."""
-    reader = (spark.readStream.format("binaryFile")
-              .schema("path string, modificationTime timestamp, length long, content binary")
-              .option("pathGlobFilter", "*.csv"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(landing_dir).select("path")
-
-
-def batch_rows(batch: DataFrame) -> DataFrame:
-    """Executions in the files of one batch; one path per daily file reaches the driver."""
-    return scan_raw_trades(batch.sparkSession, sorted(row["path"] for row in batch.collect()))
+from sahmflow.sources.files import file_stream, scan_raw_trades, whole_files
 
 
 def _write_by_file(df: DataFrame, path: str) -> None:
@@ -46,7 +29,7 @@ def _write_by_file(df: DataFrame, path: str) -> None:
 
 def _batch_writer(watchlist: DataFrame, store: TradeStore):
     def write(batch: DataFrame, batch_id: int) -> None:
-        dated = batch_rows(batch).withColumnRenamed("source_file", "file_name").withColumn(
+        dated = scan_raw_trades(batch.sparkSession, whole_files(batch)).withColumnRenamed("source_file", "file_name").withColumn(
             "_day", landing.file_day()).withColumnRenamed("file_name", "source_file")
         rows = dated.filter(F.col("_day").isNotNull()).drop("_day")
         trades = ops.minute_rollup(ops.valid_executions(rows), per=["source_file"])
@@ -67,7 +50,7 @@ def start_ingest_stream(spark: SparkSession, landing_dir: str, watchlist: DataFr
                         available_now: bool = True) -> StreamingQuery:
     """Starts the stream.  With ``available_now`` it processes every file
     present and stops; otherwise it keeps watching the folder every minute."""
-    writer = (execution_stream(spark, landing_dir, max_files_per_trigger).writeStream
+    writer = (file_stream(spark, landing_dir, max_files_per_trigger).writeStream
               .foreachBatch(_batch_writer(watchlist, store))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

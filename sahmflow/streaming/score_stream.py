@@ -1,19 +1,19 @@
 """Holder scores kept current while execution files stream in.
 
 A later file can change earlier matches (the latest sell chooses first), so
-scores cannot be folded batch by batch.  Each micro-batch instead:
+scores cannot be folded batch by batch.  But a trade only changes the matches
+of its buyer and its seller in its own symbol.  Each micro-batch therefore:
 
 1. stores its valid executions as per-key partial sums (shares, price sum,
-   price count) under ``partials/batch=<id>/bucket=<b>``, once per party
-   of the trade, in the hash bucket of that party;
-2. finds the holders it touches, and re-scores only those holders from the
-   stored partials of their trades (read from their buckets only, each
-   trade once, then re-aggregated per minute-trade key, so a key split over
-   several files gets one mean price);
-3. writes their fresh scores under ``scores/batch=<id>``.
+   price count) under ``partials/batch=<id>/bucket=<b>``, once per party of
+   the trade, in the hash bucket of that holder and symbol;
+2. matches again only the (holder, symbol) groups it touches, from the stored
+   partials of these groups;
+3. writes the returns of these groups under ``returns/batch=<id>``.
 
 Every write replaces the batch's own partition, so a replayed batch is
-harmless.  The current scores are, per holder, the row of the latest batch.
+harmless.  A holder's current score sums, over its symbols, the returns that
+the latest batch stored.
 """
 
 from __future__ import annotations
@@ -25,79 +25,91 @@ from pyspark.sql.streaming import StreamingQuery
 from sahmflow.functions.ids import bucket_of
 from sahmflow.operators import matching, scoring
 from sahmflow.operators import trades as ops
-from sahmflow.operators.trades import merge_partials
 from sahmflow.schemas import TRADE_KEY
-from sahmflow.streaming.ingest_stream import batch_rows, execution_stream
+from sahmflow.sources.files import file_stream, scan_raw_trades
+from sahmflow.sources.tables import read_if_stored
 
-def partial_trades(rows: DataFrame) -> DataFrame:
-    """Valid executions summed per minute-trade key, mergeable across files."""
-    return ops.partial_rollup(ops.valid_executions(rows))
+GROUP = ["party", "symbol"]
 
 
-# Hash buckets of holder codes that the stored partials are partitioned by.
-PARTY_BUCKETS = 64
+def partials_by_party(rows: DataFrame, n_buckets: int) -> DataFrame:
+    """Valid executions summed per minute-trade key, once per distinct party
+    (buyer, seller), with the hash bucket of that party and symbol."""
+    partials = ops.partial_rollup(ops.valid_executions(rows))
+    parties = F.explode(F.array_distinct(F.array("buyer", "seller"))).alias("party")
+    return partials.select("*", parties).withColumn("bucket", bucket_of(F.struct(*GROUP), n_buckets))
 
 
-def by_party(partials: DataFrame, n_buckets: int = PARTY_BUCKETS) -> DataFrame:
-    """Each partial row once per distinct party (buyer, seller), with the
-    hash bucket of that party, so a holder's trades can be found by reading
-    only its bucket."""
-    parties = F.explode(F.array_distinct(F.array("buyer", "seller"))).alias("party")
-    return (partials.select("*", parties)
-            .withColumn("bucket", bucket_of("party", n_buckets)))
+def party_legs(stored: DataFrame) -> DataFrame:
+    """Lots of each stored party, from partials of any number of files.
+
+    A minute trade split over files is merged first, so it has one mean
+    price. A self-trade gives its party both lots."""
+    merged = stored.groupBy("party", *TRADE_KEY).agg(
+        F.sum("freq_sum").cast("long").alias("freq"),
+        F.try_divide(F.sum("price_sum"), F.sum("price_n")).cast("double").alias("price"))
+    buys, sells = (
+        F.when(F.col(own) == F.col("party"), F.struct(
+            F.col("party").alias("shcode"), "symbol", F.lit(side).alias("side"), "time",
+            F.col(other).alias("counterparty"), "freq", "price"))
+        for own, other, side in (("buyer", "seller", "B"), ("seller", "buyer", "S")))
+    return merged.select(F.inline(F.array_compact(F.array(buys, sells))))
+
 
+def current_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per holder, the returns of its symbols as the latest batch left them."""
+    latest = (spark.read.parquet(f"{root.rstrip('/')}/returns").groupBy("shcode", "symbol")
+              .agg(F.max_by(F.struct("t", "nplus"), "batch").alias("s")))
+    return scoring.holder_totals(latest.select("shcode", "s.t", "s.nplus"))
 
-def partials_of(stored: DataFrame, holders: DataFrame, buckets: list[int]) -> DataFrame:
-    """Partial rows of trades with a party among ``holders``, each once.
 
-    ``stored`` holds every row once per party (``by_party``); only the
-    listed buckets are read (partition pruning), rows are kept by a semi join
-    on the party, and the second copy of a trade between two such holders is
-    dropped by its key and batch."""
-    parties = holders.select(F.col("shcode").alias("party")).distinct()
-    return (stored.filter(F.col("bucket").isin(buckets))
-            .join(parties, "party", "left_semi")
-            .dropDuplicates([*TRADE_KEY, "batch"])
-            .drop("party", "bucket"))
+def stored_buckets(spark: SparkSession, root: str, wanted: int) -> int:
+    """The bucket count that ``root`` was started with; ``wanted`` is stored for a new one."""
+    settings = read_if_stored(spark, f"{root}/settings")
+    if settings is None:
+        spark.range(1).select(F.lit(wanted).alias("n_buckets")).write.parquet(f"{root}/settings")
+        return wanted
+    return settings.first()["n_buckets"]
 
 
-def current_scores(spark: SparkSession, scores_dir: str) -> DataFrame:
-    """Per holder, the scores of the latest batch that touched it."""
-    s = spark.read.parquet(scores_dir)
-    latest = s.groupBy("shcode").agg(
-        F.max_by(F.struct("t", "nplus", "ratio"), F.col("batch")).alias("s"))
-    return latest.select("shcode", "s.t", "s.nplus", "s.ratio")
+def _write_batch(rows: DataFrame, batch_id: int, path: str, *keys: str) -> None:
+    """Replaces a batch's partition. Rows are gathered by key first, large keys
+    split and small tasks merged, so the number of files follows the number of
+    buckets and the size of the batch, not the number of tasks."""
+    (rows.hint("rebalance", *[F.col(key) for key in keys]).withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch", *keys).parquet(path))
 
 
-def _batch_scorer(spark: SparkSession, root: str, n_buckets: int = PARTY_BUCKETS):
-    partials_dir, scores_dir = f"{root}/partials", f"{root}/scores"
+def _batch_scorer(spark: SparkSession, root: str, n_buckets: int):
+    partials_dir = f"{root}/partials"
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        part = partial_trades(batch_rows(batch)).withColumn("batch", F.lit(batch_id))
-        (by_party(part, n_buckets).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch", "bucket").parquet(partials_dir))
+        # Partials add up, so the parts of a file may come in different batches.
+        rows = scan_raw_trades(spark, sorted(row["path"] for row in batch.collect()))
+        partials = partials_by_party(rows, n_buckets)
+        _write_batch(partials, batch_id, partials_dir, "bucket")
         stored = spark.read.parquet(partials_dir)
-        # The batch's holders and their buckets, read back from its own
-        # partitions rather than by rolling up its files again; at most
-        # ``n_buckets`` bucket numbers reach the driver.
-        mine = stored.filter(F.col("batch") == F.lit(batch_id))
-        touched = mine.select(F.col("party").alias("shcode")).distinct()
-        buckets = [r["bucket"] for r in mine.select("bucket").distinct().collect()]
-        trades = merge_partials(partials_of(stored, touched, buckets))
-        legs = ops.trade_legs(trades).join(touched, "shcode", "left_semi")
-        fresh = scoring.holder_totals(matching.holder_symbol_returns(legs))
-        (fresh.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(scores_dir))
+        # The touched groups are read back from the batch's own partition
+        # rather than by rolling up its files again.
+        mine = stored.where(F.col("batch") == batch_id)
+        buckets = [row["bucket"] for row in mine.select("bucket").distinct().collect()]
+        history = (stored.where(F.col("bucket").isin(buckets))
+                   .join(mine.select(*GROUP).distinct(), GROUP, "left_semi"))
+        returns = matching.holder_symbol_returns(party_legs(history))
+        _write_batch(returns, batch_id, f"{root}/returns")
     return score
 
 
 def start_score_stream(spark: SparkSession, landing_dir: str, root: str, checkpoint: str,
                        max_files_per_trigger: int | None = None,
-                       available_now: bool = True) -> StreamingQuery:
-    """Starts the scoring stream over a folder of daily execution files."""
-    writer = (execution_stream(spark, landing_dir, max_files_per_trigger).writeStream
-              .foreachBatch(_batch_scorer(spark, root.rstrip("/")))
+                       available_now: bool = True, n_buckets: int = 64) -> StreamingQuery:
+    """Starts the scoring stream over a folder of daily execution files.
+
+    ``n_buckets`` is how finely the stored trades are split by holder and
+    symbol. It is fixed when ``root`` is first used; choose more for more data."""
+    root = root.rstrip("/")
+    writer = (file_stream(spark, landing_dir, max_files_per_trigger).writeStream
+              .foreachBatch(_batch_scorer(spark, root, stored_buckets(spark, root, n_buckets)))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

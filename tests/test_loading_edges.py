@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from sahmflow.plans import ingest, landing, roundtrips, snapshots
 from sahmflow.schemas import RAW_EXECUTION_COLUMNS, SNAPSHOT_COLUMNS
 from sahmflow.sources.files import scan_raw_trades
-from sahmflow.streaming import ingest_stream, snapshot_stream
+from sahmflow.sources.tables import read_if_stored
+from sahmflow.streaming import ingest_stream
 
 
 def _line(day: int, buyer: str, minute: int = 0, hour: int = 9) -> dict[str, str]:
@@ -111,6 +112,6 @@ def test_a_damaged_version_index_is_an_error(spark, scratch_dir):
     os.makedirs(f"{scratch_dir}/index")
     with open(f"{scratch_dir}/index/part-0.parquet", "w", encoding="utf-8") as file:
         file.write("made up for this test, not Parquet")
-    assert snapshot_stream._stored(spark, f"{scratch_dir}/none") is None
+    assert read_if_stored(spark, f"{scratch_dir}/none") is None
     with pytest.raises(Exception, match="(?i)parquet|footer"):
-        snapshot_stream._stored(spark, f"{scratch_dir}/index")
+        read_if_stored(spark, f"{scratch_dir}/index")

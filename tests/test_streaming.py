@@ -5,37 +5,26 @@ from __future__ import annotations
 
 import pytest
 
-from pyspark.sql import functions as F
-
-from sahmflow.streaming.score_stream import by_party, merge_partials, partials_of
-
-PARTIAL_SCHEMA = ("time long, symbol string, seller string, buyer string, freq_sum long, "
-                  "freq_n long, price_sum double, price_n long")
-
-
-def test_partials_of_holders_come_once_from_their_buckets(spark):
-    rows = [
-        (139907010900, "S", "A", "B", 10, 1, 100.0, 1),   # both parties wanted
-        (139907010901, "S", "C", "A", 3, 1, 50.0, 1),     # wanted as buyer
-        (139907010902, "S", "B", "C", 4, 1, 60.0, 1),     # wanted as seller
-        (139907010903, "S", "C", "D", 7, 1, 70.0, 1),     # not wanted
-        (139907010904, "S", "B", "B", 2, 1, None, 0),     # a self-trade with no price
-    ]
-    partials = spark.createDataFrame(rows, PARTIAL_SCHEMA).withColumn("batch", F.lit(0))
-    # The same key from a second batch stays a separate partial row.
-    later = spark.createDataFrame([rows[0][:4] + (5, 1, 110.0, 1)], PARTIAL_SCHEMA).withColumn("batch", F.lit(1))
-    stored = by_party(partials.unionByName(later), 8)
-    assert stored.count() == 2 * 6 - 1   # one copy per distinct party
-    holders = spark.createDataFrame([("A",), ("B",)], "shcode string")
-    buckets = [r.bucket for r in stored.join(holders.withColumnRenamed("shcode", "party"), "party")
-               .select("bucket").distinct().collect()]
-    picked = partials_of(stored, holders, buckets)
-    assert sorted((r.time, r.batch) for r in picked.collect()) == [
-        (139907010900, 0), (139907010900, 1), (139907010901, 0), (139907010902, 0), (139907010904, 0)]
-    merged = {(r.time, r.seller, r.buyer): r for r in merge_partials(picked).collect()}
-    ab = merged[(139907010900, "A", "B")]
-    assert (ab.freq, ab.price) == (15, 105.0)
-    assert merged[(139907010904, "B", "B")].price is None
+from sahmflow.schemas import RAW_EXECUTION_SCHEMA
+from sahmflow.streaming.score_stream import party_legs, partials_by_party
+
+
+def _execution(minute: int, buyer: str, seller: str, shares: int, price: float | None) -> dict:
+    return {"TECENT": 13, "TEYY": 99, "TEMM": 7, "TEDD": 1, "TEHH": 9, "TEMN": minute, "TESYMB": "S",
+            "TEBAC": buyer, "TESAC": seller, "TESHRS": shares, "TEPRCE": price, "TECNCL": None}
+
+
+def test_stored_partials_give_each_party_its_lots(spark):
+    # Made-up executions of two files; the first key occurs in both.
+    files = [[_execution(0, "B", "A", 10, 100.0), _execution(1, "B", "B", 2, None)],
+             [_execution(0, "B", "A", 5, 110.0)]]
+    stored = [partials_by_party(spark.createDataFrame(rows, RAW_EXECUTION_SCHEMA), 8) for rows in files]
+    legs = party_legs(stored[0].unionByName(stored[1])).drop("symbol").collect()
+    first, second = 139907010900, 139907010901
+    assert {tuple(leg) for leg in legs} == {
+        ("A", "S", first, "B", 15, 105.0), ("B", "B", first, "A", 15, 105.0),
+        ("B", "B", second, "B", 2, None), ("B", "S", second, "B", 2, None)}
+    assert len(legs) == 4
 
 
 def test_ingest_stream_processes_each_file_once_across_a_restart(spark, scratch_dir):
@@ -74,6 +63,24 @@ def test_ingest_stream_processes_each_file_once_across_a_restart(spark, scratch_
                                                        (139907021100, 3)]
 
 
+def test_streams_read_a_file_of_parts_as_a_whole(spark, scratch_dir):
+    import os
+
+    from sahmflow.plans import ingest
+    from sahmflow.streaming import ingest_stream
+
+    # Made-up executions of one minute, in one daily file of three parts.
+    rows = [_execution(0, "B", "A", shares, 100.0) for shares in (1, 2, 4)]
+    landing = os.path.join(scratch_dir, "landing")
+    (spark.createDataFrame(rows, RAW_EXECUTION_SCHEMA).repartition(3)
+     .write.options(header="true", sep="|").csv(f"{landing}/13990701.csv"))
+    store = ingest.TradeStore.under(os.path.join(scratch_dir, "store"))
+    watch = spark.createDataFrame([("B",)], "shcode string")
+    ingest_stream.start_ingest_stream(spark, landing, watch, store, os.path.join(scratch_dir, "checkpoint"),
+                                      max_files_per_trigger=1).awaitTermination()
+    assert [trade.freq for trade in ingest_stream.read_stream_trades(spark, store).collect()] == [7]
+
+
 def test_score_stream_ends_equal_to_batch_scores(spark, scratch_dir):
     import os
     import shutil
@@ -94,12 +101,16 @@ def test_score_stream_ends_equal_to_batch_scores(spark, scratch_dir):
     checkpoint = os.path.join(scratch_dir, "checkpoint")
     # The later-dated file first: a later file can change earlier matches.
     order = ["13990703.csv", "13990701.csv", "13990702.csv", "13990701_resend.csv"]
-    for batch in (order[:2], order[2:]):
+    for batch, buckets in ((order[:2], 4), (order[2:], 7)):   # the first bucket count stays
         for name in batch:
             shutil.copy(os.path.join(source, name), landing)
-        score_stream.start_score_stream(spark, landing, root, checkpoint).awaitTermination(300)
+        score_stream.start_score_stream(spark, landing, root, checkpoint,
+                                        n_buckets=buckets).awaitTermination(300)
+    stored = spark.read.parquet(f"{root}/partials")
+    assert stored.agg({"bucket": "max"}).first()[0] < 4
+    assert len(stored.inputFiles()) <= 2 * 4
 
-    got = {r.shcode: (r.t, r.nplus) for r in score_stream.current_scores(spark, f"{root}/scores").collect()}
+    got = {r.shcode: (r.t, r.nplus) for r in score_stream.current_scores(spark, root).collect()}
     raw = scan_raw_trades(spark, [os.path.join(source, n) for n in FILES])
     batch = scoring.holder_totals(matching.holder_symbol_returns(ops.trade_legs(ops.minute_trades(raw))))
     expected = {r.shcode: (r.t, r.nplus) for r in batch.collect()}
