@@ -122,7 +122,7 @@ def fit_quality(
 
 def _rate(texts: pa.Array, model: QualityModel) -> np.ndarray:
     """Score of every text; null counts as empty."""
-    inputs = _inputs((text.as_buffer() for text in texts.fill_null("").cast(pa.binary())), model.good, model.bad)
+    inputs = _inputs((text.as_buffer() or b"" for text in texts), model.good, model.bad)
     return 1 / (1 + np.exp(-np.clip(((inputs - model.centre) / model.scale) @ model.weights, -30, 30)))
 
 
@@ -145,10 +145,12 @@ def score_quality(
 
 
 def keep_good(documents: DataFrame, model: QualityModel, least: float = LEAST_SCORE, text_col: str = "text") -> DataFrame:
-    """The documents that score ``least`` or more, with all their columns."""
+    """The documents that score ``least`` or more, with all their columns.
 
-    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(_rate(batch.column(text_col), model) >= least))
+    Python tasks get the texts and return only scores, so no text travels back."""
 
-    return documents.mapInArrow(good, documents.schema)
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(_rate(texts, model))
+
+    return documents.where(score(F.col(text_col).cast("string")) >= least)

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Rows whose texts a task holds a second time, as Python strings, while it cleans them.
+CLEANED_ROWS = 500
 KINDS = ("assign", "access", "hex", "guess")
 
 _ASSIGN = re.compile(
@@ -160,7 +162,8 @@ def redact_secrets(documents: DataFrame, least_cost: float = 10.0, text_col: str
     """The documents with every secret in their texts replaced, and all other columns as they are."""
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        slices = (batch.slice(first, CLEANED_ROWS) for batch in batches for first in range(0, batch.num_rows, CLEANED_ROWS))
+        for batch in slices:
             texts = (value.as_py() for value in batch.column(text_col))
             cleaned = [text and redact(text, find_secrets(text, least_cost)) for text in texts]
             place = batch.schema.get_field_index(text_col)
