@@ -71,9 +71,10 @@ def _minute_state(minute: DataFrame) -> DataFrame:
     step3 = step2.withColumn(
         "m_after", F.col("c_thru") + F.least(F.lit(0), F.col("gap_min")))
     return step3.select(
-        *GROUP, "time", "buy_qty", "sell_qty", "d_prev", "m_after",
+        *minute.columns, "d_prev", "m_after",
         F.lag("m_after", 1, 0).over(order).alias("m_prev"),
-        F.max("m_after").over(whole).alias("m_final"))
+        F.max("m_after").over(whole).alias("m_final"),
+        F.min("low").over(whole).alias("base"))
 
 
 def _minute_totals(lots: DataFrame) -> DataFrame:
@@ -81,7 +82,8 @@ def _minute_totals(lots: DataFrame) -> DataFrame:
             .agg(F.sum(F.when(F.col("side") == "B", F.col("freq")).otherwise(F.lit(0)))
                  .cast("long").alias("buy_qty"),
                  F.sum(F.when(F.col("side") == "S", F.col("freq")).otherwise(F.lit(0)))
-                 .cast("long").alias("sell_qty")))
+                 .cast("long").alias("sell_qty"),
+                 F.min("price").alias("low")))
 
 
 def minute_ledger(legs: DataFrame) -> DataFrame:
@@ -89,7 +91,8 @@ def minute_ledger(legs: DataFrame) -> DataFrame:
 
     Columns: ``buy_qty``/``sell_qty`` of the minute; ``m_prev``/``m_after``,
     the matched quantity before and after the minute's buys; ``d_prev``, the
-    sell quantity of newer minutes; ``m_final``, the group's total match."""
+    sell quantity of newer minutes; ``m_final``, the group's total match;
+    ``base``, the group's lowest price, from which profits are counted."""
     return _minute_state(_minute_totals(usable_legs(legs)))
 
 
@@ -110,7 +113,8 @@ def _allocation(legs: DataFrame) -> tuple[DataFrame, DataFrame]:
     usable = usable_legs(legs)
     lots = usable.repartition(*GROUP, "time").withColumn("qty_before", before)
     state = _minute_state(_minute_totals(usable))
-    joined = lots.join(state.drop("buy_qty"), [*GROUP, "time"], "inner")
+    joined = lots.join(state.select(*GROUP, "time", "sell_qty", "d_prev", "m_after", "m_prev", "m_final", "base"),
+                       [*GROUP, "time"], "inner")
     is_buy = F.col("side") == "B"
     lo = F.when(is_buy, F.col("m_prev") + F.col("qty_before")).otherwise(
         F.col("d_prev") + F.col("qty_before"))
@@ -143,16 +147,18 @@ def holder_symbol_returns(legs: DataFrame) -> DataFrame:
     """Realized profit ``t`` and matched buy cost ``nplus`` per holder and
     symbol, each matched profit counted in full.
 
-    With a weight of one no pairs are needed:
-    ``nplus = sum(matched*price)`` over buys, ``t`` the same over sells minus
-    ``nplus``.  One row per holder and symbol having a usable lot."""
+    With a weight of one no pairs are needed: ``nplus`` is the value of the
+    matched buys and ``t`` that of the matched sells minus ``nplus``.  Both
+    sides match the same quantity, so ``t`` sums prices above the group's
+    lowest one, which keeps small profits exact beside large turnovers.  One
+    row per holder and symbol having a usable lot."""
     a = allocate(legs)
-    value = F.col("matched") * F.col("price")
+    above = F.col("matched") * (F.col("price") - F.col("base"))
     is_buy = F.col("side") == "B"
     return (a.groupBy(*GROUP)
-            .agg(F.sum(F.when(is_buy, -value).otherwise(value)).alias("t"),
-                 F.sum(F.when(is_buy, value).otherwise(F.lit(0.0))).alias("nplus"))
-            .select(*GROUP, F.col("t").cast("double"), F.col("nplus").cast("double")))
+            .agg(F.sum(F.when(is_buy, -above).otherwise(above)).cast("double").alias("t"),
+                 F.sum(F.when(is_buy, F.col("matched") * F.col("price")).otherwise(F.lit(0.0)))
+                 .cast("double").alias("nplus")))
 
 
 def matched_quantities(legs: DataFrame) -> DataFrame:
@@ -205,7 +211,7 @@ def _segments_of(state: DataFrame) -> DataFrame:
 
 
 # Null placeholders of the lot and segment structs carried through the merge.
-_LOT = "struct<lo:bigint,counterparty:string,price:double>"
+_LOT = "struct<lo:bigint,counterparty:string,price:double,base:double>"
 _SEG = "struct<seg_lo:bigint,other:bigint>"
 
 
@@ -223,7 +229,8 @@ def _pieces(lots: DataFrame, seg: DataFrame, side: str, own: str, other: str) ->
     lot_rows = lots.filter(F.col("side") == side).select(
         *GROUP, F.col("time").alias(own), F.col("hi").alias("end"),
         F.struct(F.col("lo").cast("long").alias("lo"), F.col("counterparty"),
-                 F.col("price").cast("double").alias("price")).alias("lot"),
+                 F.col("price").cast("double").alias("price"),
+                 F.col("base").cast("double").alias("base")).alias("lot"),
         F.lit(None).cast(_SEG).alias("seg"))
     seg_rows = seg.select(
         *GROUP, own, F.col("seg_hi").alias("end"), F.lit(None).cast(_LOT).alias("lot"),
@@ -240,7 +247,7 @@ def _pieces(lots: DataFrame, seg: DataFrame, side: str, own: str, other: str) ->
     return (merged.filter(F.col("l").isNotNull() & F.col("g").isNotNull())
             .select(*GROUP, own, F.col("g.other").alias(other), F.col("g.seg_lo").alias("seg_lo"),
                     F.lit(side).alias("side"), F.col("l.counterparty").alias("counterparty"),
-                    F.col("l.price").alias("price"), "end", (F.col("end") - start).alias("part"))
+                    F.col("l.price").alias("price"), F.col("l.base").alias("base"), "end", (F.col("end") - start).alias("part"))
             .filter(F.col("part") > 0))
 
 
@@ -256,7 +263,7 @@ def _segment_overlaps(legs: DataFrame) -> tuple[DataFrame, DataFrame]:
     lots = alloc.filter(F.col("matched") > 0).withColumn("hi", F.col("lo") + F.col("matched"))
     sells = _pieces(lots, seg, "S", "sell_time", "buy_time")
     buys = _pieces(lots, seg, "B", "buy_time", "sell_time")
-    columns = [*GROUP, "sell_time", "buy_time", "seg_lo", "side", "counterparty", "price", "end", "part"]
+    columns = [*GROUP, "sell_time", "buy_time", "seg_lo", "side", "counterparty", "price", "base", "end", "part"]
     return sells.select(*columns).unionByName(buys.select(*columns)), state.select(*GROUP)
 
 
@@ -296,8 +303,9 @@ def _weighted_returns(legs: DataFrame, weight) -> DataFrame:
     parts, groups = _segment_overlaps(legs)
     w = weight(nominal_minutes("sell_time", "buy_time"))
     value = F.col("part") * F.col("price")
+    above = F.col("part") * (F.col("price") - F.col("base"))
     is_buy = F.col("side") == "B"
-    contrib = parts.select(*GROUP, (F.when(is_buy, -value).otherwise(value) * w).alias("tv"),
+    contrib = parts.select(*GROUP, (F.when(is_buy, -above).otherwise(above) * w).alias("tv"),
                            F.when(is_buy, value).otherwise(F.lit(0.0)).alias("nv"))
     # Groups with lots but no match still get a row with zeros: a zero row
     # per group joins the same partial aggregate instead of a second join.
@@ -314,10 +322,11 @@ def monthly_returns(legs: DataFrame) -> DataFrame:
     row per holder and month with a match."""
     parts, _ = _segment_overlaps(legs)
     value = F.col("part") * F.col("price")
+    above = F.col("part") * (F.col("price") - F.col("base"))
     is_buy = F.col("side") == "B"
     month = (F.col("sell_time") / 1000000).cast("long")
     return (parts.groupBy("shcode", month.cast("int").alias("sell_month"))
-            .agg(F.sum(F.when(is_buy, -value).otherwise(value)).cast("double").alias("t"),
+            .agg(F.sum(F.when(is_buy, -above).otherwise(above)).cast("double").alias("t"),
                  F.sum(F.when(is_buy, value).otherwise(F.lit(0.0))).cast("double").alias("nplus")))
 
 

@@ -191,6 +191,15 @@ def test_monthly_returns_add_up_to_holder_scores(spark, data_root):
         assert off.count() == 0
 
 
+def test_a_small_profit_is_exact_beside_a_large_turnover(spark):
+    spec = [lot for i in range(100) for lot in (("B", 2 * i, 10**9 + 1, 1e6 + 0.25), ("S", 2 * i + 1, 10**9 + 1, 1e6 + 0.5))]
+    legs = _legs(spark, [(side, 900 + at // 60 * 100 + at % 60, q, p) for side, at, q, p in spec])
+    wanted = 100 * (10**9 + 1) * 0.25
+    assert matching.holder_symbol_returns(legs).first().t == wanted
+    assert matching.discounted_symbol_returns(legs, 0.0).first().t == wanted
+    assert matching.monthly_returns(legs).first().t == wanted
+
+
 def test_checkpointed_allocation_equals_the_plain_one(spark):
     legs = spark.createDataFrame(_random_groups(11, 60), LEG_SCHEMA)
     cols = ["shcode", "symbol", "side", "time", "counterparty", "lo", "matched"]
