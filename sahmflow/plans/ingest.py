@@ -96,14 +96,18 @@ def _replayed_rows(spark: SparkSession, landing_dir: str, listing: DataFrame,
     """Raw rows of the files a loader run after every landing would load.
 
     Only files dated after the starting mark can load, so only those are
-    read; ``counts_for_mark(raw)`` gives ``(file_name, has_trades)`` -- whether
-    a loaded file raises the mark."""
-    catalog = landing.file_catalog(listing)
+    read.  ``counts_for_mark(raw)`` gives ``(file_name, has_trades)``: whether a
+    loaded file raises the mark.  That is asked only of files that decide about
+    one landing after them, so in-order landings are read once."""
+    catalog = landing.file_catalog(listing).filter(F.col("file_day") > start_mark)
     paths = _paths(listing, landing_dir, landing.new_files(catalog, start_mark).select("file_name"))
     raw = scan_raw_trades(spark, paths)
-    replay = landing.replay_landings(catalog, counts_for_mark(raw), start_mark)
-    loaded = replay.filter(F.col("loaded")).select(F.col("file_name").alias("source_file"))
-    return raw.join(loaded, "source_file", "left_semi")
+    # Naming files in a filter keeps all others from being opened.
+    deciding = [row["file_name"] for row in landing.deciding_files(catalog).collect()]
+    has_trades = counts_for_mark(raw.filter(F.col("source_file").isin(deciding)))
+    replay = landing.replay_landings(catalog, has_trades, start_mark)
+    loaded = [row["file_name"] for row in replay.filter("loaded").select("file_name").collect()]
+    return raw.filter(F.col("source_file").isin(loaded))
 
 
 def ingest_incremental(spark: SparkSession, landing_dir: str, watchlist: DataFrame,
@@ -151,10 +155,9 @@ def reload_days(spark: SparkSession, landing_dir: str, watchlist: DataFrame,
 def skipped_days(spark: SparkSession, landing_dir: str, listing: DataFrame) -> DataFrame:
     """Days (column ``day``) with a dated file that a loader run after every
     landing skipped: a late file or a resend.  The replay needs, per file,
-    whether it makes a trade, so every dated file's validity columns are
-    scanned once."""
+    whether it makes a trade, but only for files that decide about a later one."""
     catalog = landing.file_catalog(listing)
-    raw = scan_raw_trades(spark, _paths(listing, landing_dir, catalog.select("file_name")))
+    raw = scan_raw_trades(spark, _paths(listing, landing_dir, landing.deciding_files(catalog)))
     replay = landing.replay_landings(catalog, files_with_trades(raw))
     return replay.filter(~F.col("loaded")).select(F.col("file_day").alias("day")).distinct()
 

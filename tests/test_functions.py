@@ -178,6 +178,13 @@ def test_replay_skips_late_and_resent_files(spark):
     assert out["13990703_resend.csv"] == (False, 13990703)
     assert out["13990704.csv"] == (True, 13990703)
     assert out["13990705.csv"] == (True, 13990703)
+    catalog = landing.file_catalog(listing)
+    deciding = landing.deciding_files(catalog)
+    assert [r.file_name for r in deciding.collect()] == ["13990703.csv"]
+    fewer = landing.replay_landings(catalog, has.join(deciding, "file_name", "left_semi")).collect()
+    assert {r.file_name: r.loaded for r in fewer} == {name: loaded for name, (loaded, _) in out.items()}
+    in_order = catalog.filter("file_name NOT IN ('13990702.csv', '13990703_resend.csv')")
+    assert landing.deciding_files(in_order).count() == 0
 
 
 def test_schema_of_raw_files_is_fixed():
