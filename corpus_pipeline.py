@@ -39,10 +39,16 @@ def documents_without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document as often as the mix takes it, up to twice."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies").dropDuplicates(["doc_id"])
-    taken = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-    return taken.select(docs.columns)
+    """Every document as often as the mix takes it, up to twice.
+
+    Documents without an id or a source are mixed like all others; those
+    without words are never taken."""
+    # Rows of one id and source are drawn alike, so one of them tells the copies of all.
+    mix = mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "copies")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
+    worded = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    taken = worded.join(mix.dropDuplicates(["_id", "_source"]), same)
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
