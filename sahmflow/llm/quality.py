@@ -95,8 +95,15 @@ def fit_quality(
     every score is 0.5.
     """
     known = labels.select(F.col(id_col), F.col(label_col).cast("int").alias("_label")).where("_label IN (0, 1)")
+    known = known.dropDuplicates([id_col])
     order = Window.partitionBy("_label").orderBy(F.xxhash64(id_col), id_col)
-    sample = known.dropDuplicates([id_col]).withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= most_rows)
+    # Hashes are spread evenly, so this share of them surely holds the first rows, and only these are put in order.
+    found = known.groupBy("_label").count().collect()
+    early = F.lit(False)
+    for label, count in found:
+        share = 2 * (most_rows + 100) / count
+        early = early | ((F.col("_label") == label) & (F.xxhash64(id_col) / 2.0**64 + 0.5 <= share))
+    sample = known.where(early).withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= most_rows)
     texts = rows_with_keys(documents.select(id_col, F.col(text_col).alias("_text")), id_col, sample)
     running = order.rowsBetween(Window.unboundedPreceding, 0)
     rows = (

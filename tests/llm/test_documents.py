@@ -192,6 +192,11 @@ def test_quality_tells_good_from_bad_and_survives_missing_labels(spark):
     assert all(0 <= row.score <= 1 for row in scores.values()) and len(scores) == 122
     kept = keep_good(documents, model)
     assert kept.columns == documents.columns and {row.doc_id for row in kept.where("doc_id < 120").collect()} == set(range(0, 120, 2))
+    many = spark.range(50_000).select((F.col("id") + 1000).alias("doc_id"), F.lit(0).alias("quality"))
+    first = many.orderBy(F.xxhash64("doc_id")).limit(20).select("doc_id", F.concat(F.lit("BUY!! $$$ "), "doc_id").alias("text"))
+    others = documents.select("doc_id", "text").where("doc_id < 80 AND doc_id % 2 = 0")
+    wanted = fit_quality(others.union(first), labels.union(first.select("doc_id", F.lit(0))).where("quality = 1 OR doc_id >= 1000"), most_rows=20)
+    assert fit_quality(others.union(first), labels.where("quality = 1").union(many), most_rows=20).bad == wanted.bad != b""
     untrained = fit_quality(documents, labels.where("quality = 1"))
     assert {row.score for row in score_quality(documents, untrained).collect()} == {0.5}
 
