@@ -3,6 +3,7 @@ secrets and model scores on small rows, against plain statements of the rule."""
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -11,7 +12,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from sahmflow.llm import near_dedup
+from sahmflow.llm import lm_scores, near_dedup
 from sahmflow.llm.components import connected_components
 from sahmflow.llm.lm_scores import fit_pair_models, score_documents
 from sahmflow.llm.mixing import mix_sources, source_targets
@@ -235,6 +236,38 @@ def test_model_scores_follow_the_target(spark):
     assert {row.score for row in score_documents(documents, without_target).collect()} == {0.0}
 
 
+@pytest.mark.parametrize("share", [None, 2.0])
+def test_models_hold_every_word_and_pair_seen_often_enough(spark, monkeypatch, share):
+    if share:  # no entry is frequent, so all come through the join
+        monkeypatch.setattr(lm_scores, "WORD_SHARE", share)
+        monkeypatch.setattr(lm_scores, "PAIR_SHARE", share)
+    filler = [" ".join(f"f{i % 7}x{j % 1000}" for j in range(200_000)) for i in range(6)]
+    texts = ["rare find here", "rare find", "a rare find Rare once", "here here a", *filler, None]
+    documents = _documents(spark, [*texts, texts[0]])
+    models = fit_pair_models(documents, documents.where("doc_id < 3"))
+    got = {row.doc_id: row for row in score_documents(documents, models).collect()}
+
+    split = [(text or "").lower().split() for text in [*texts, texts[0]]]
+    for side, chosen in (("target_loss", split[:3]), ("background_loss", split)):
+        scale = sum(map(len, split[:3])) / sum(map(len, chosen))
+        words, pairs = (Counter(x for text in part for x in made(text)) for part, made in
+                        ((split, list), (split, lambda text: zip(text, text[1:], strict=False))))
+        own, own_pairs = Counter(x for text in chosen for x in text), Counter(x for text in chosen for x in zip(text, text[1:], strict=False))
+        known = {word: own[word] * scale for word, n in words.items() if n >= 3}
+        every = sum(map(len, split[:3]))
+        unknown = every - sum(known.values())
+        after = defaultdict(float)
+        for pair, n in pairs.items():
+            after[pair[0]] += own_pairs[pair] * scale * (n >= 3)
+        for i in (0, 1, 2, 3, 11):
+            loss = 0.0
+            for before, word in zip([None, *split[i]], split[i], strict=False):
+                chance = (known.get(word, unknown) + 1) / (every + len(known) + 1)
+                seen = own_pairs[before, word] * scale * (pairs[before, word] >= 3)
+                loss -= math.log2((seen + 20 * chance) / (after[before] + 20))
+            assert getattr(got[i], side) == pytest.approx(loss / len(split[i]))
+
+
 def test_empty_tables_give_no_rows(spark):
     none = _documents(spark, ["x"]).limit(0)
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
