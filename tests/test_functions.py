@@ -223,3 +223,23 @@ def test_single_file_report_is_sorted_and_keeps_blanks(spark, scratch_dir):
         got = [(r["code"], float(r["rate"]) if r["rate"] else None) for r in csv.DictReader(fh)]
     expected = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0.0), r[0]))
     assert got == expected
+
+
+def test_round_trip_report_is_written_in_parallel_in_rank_order(spark, data_root, scratch_dir):
+    import glob
+    import os
+    from sahmflow.plans import roundtrips
+    path = os.path.join(scratch_dir, "report")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        ranked = roundtrips.round_trip_report_job(
+            spark, "parquet", roundtrips._store(f"{data_root}/sf0.01"), path).collect()
+    finally:
+        spark.conf.unset(setting)
+    files = sorted(glob.glob(os.path.join(path, "part-*")))
+    assert len(files) > 1
+    got = [row["CODE_Original"] for file in files
+           for row in spark.read.options(header="true").csv(file).collect()]
+    assert len(got) == len(ranked) and set(got) == {row["CODE_Original"] for row in ranked}
+    assert got[0] == ranked[0]["CODE_Original"]
