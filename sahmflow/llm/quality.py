@@ -90,6 +90,8 @@ def fit_quality(
 
     The sample is bounded: per label, up to ``most_rows`` documents in the
     order of a hash of their id, and of these as many as fit ``most_bytes``.
+    Texts of more than a tenth of that come last, so one of them never takes
+    the place of many others.
     One half builds the dictionaries, the other fits the curve. Null labels and
     labelled rows without a text are left out. Without examples of both labels
     every score is 0.5.
@@ -105,11 +107,12 @@ def fit_quality(
         early = early | ((F.col("_label") == label) & (F.xxhash64(id_col) / 2.0**64 + 0.5 <= share))
     sample = known.where(early).withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= most_rows)
     texts = rows_with_keys(documents.select(id_col, F.col(text_col).alias("_text")), id_col, sample)
-    running = order.rowsBetween(Window.unboundedPreceding, 0)
+    size = F.octet_length("_text")
+    running = Window.partitionBy("_label").orderBy(size > most_bytes // 10, "_place").rowsBetween(Window.unboundedPreceding, 0)
     rows = (
-        texts.where("_text IS NOT NULL")
+        texts.where(size <= most_bytes)
         .join(sample, id_col)
-        .withColumn("_bytes", F.sum(F.octet_length("_text")).over(running))
+        .withColumn("_bytes", F.sum(size).over(running))
         .where(F.col("_bytes") <= most_bytes)
         .orderBy("_label", "_place")
         .select("_label", "_text")

@@ -202,6 +202,18 @@ def test_quality_tells_good_from_bad_and_survives_missing_labels(spark):
     assert {row.score for row in score_quality(documents, untrained).collect()} == {0.5}
 
 
+def test_a_very_long_text_leaves_room_for_other_examples(spark):
+    texts = [" ".join(random.Random(i).choices(["river", "house"] if i % 2 else ["BUY!!", "$$$"], k=80)) for i in range(40)]
+    documents = _documents(spark, texts)
+    labels = documents.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    first = documents.orderBy(F.xxhash64("doc_id")).first()["doc_id"]
+    for size in (19_900, 30_000):  # fills the sample almost alone, and doesn't fit it
+        long = documents.withColumn("text", F.when(F.col("doc_id") == first, F.repeat(F.lit("x"), F.lit(size))).otherwise(F.col("text")))
+        model = fit_quality(long, labels, most_bytes=20_000)
+        wanted = fit_quality(documents.where(F.col("doc_id") != first), labels, most_bytes=20_000)
+        assert model.good == wanted.good != b"" and model.bad == wanted.bad != b""
+
+
 def test_secrets_by_format_and_by_guess_cost(spark):
     # All credentials here are made up for the test.
     text = (
