@@ -40,10 +40,13 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents packed into sequences of 4096 words, copies of a text apart."""
+    """Documents packed into sequences of 4096 words, copies and near copies of a text apart."""
     documents = read_table(spark, data_dir, "documents")
-    sized = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.md5("text").alias("cluster"))
-    return pack_documents(sized)
+    # Texts are grouped by their own hash, so documents without an id are kept apart as well.
+    copy = F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("copy")
+    groups = near_duplicates(documents.select(copy, "text"), "copy").where("NOT kept").select("copy", "component_id").distinct()
+    sized = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), copy).join(groups, "copy", "left")
+    return pack_documents(sized.withColumn("cluster", F.coalesce("component_id", "copy")))
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

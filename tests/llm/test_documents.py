@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sahmflow.llm import lm_scores, near_dedup
 from sahmflow.llm.components import connected_components
+from sahmflow.llm.jobs import packed_documents
 from sahmflow.llm.lm_scores import fit_pair_models, score_documents
 from sahmflow.llm.mixing import mix_sources, source_targets
 from sahmflow.llm.near_dedup import drop_near_duplicates, near_duplicates
@@ -182,6 +183,14 @@ def test_token_counts_equal_the_library(spark):
         assert rows[i].over_limit == (wanted > 4096)
 
 
+def test_near_copies_are_packed_into_different_sequences(spark, scratch_dir):
+    base = _words(5, 100)
+    texts = [" ".join([*base[:i], "changed", *base[i + 1 :]]) for i in (0, 99)] + [" ".join(_words(6, 100)), None, None]
+    _documents(spark, texts, lambda i: f"s{i}").write.parquet(f"{scratch_dir}/documents.parquet")
+    rows = {row.doc_id: row.sequence_id for row in packed_documents(spark, scratch_dir).where("doc_id < 3").collect()}
+    assert len(rows) == 3 and rows[0] != rows[1]
+
+
 def test_quality_tells_good_from_bad_and_survives_missing_labels(spark):
     good = [" ".join(random.Random(i).choices(["river", "house", "walks", "slowly", "green", "morning"], k=80)) for i in range(60)]
     bad = [" ".join(random.Random(i).choices(["BUY!!", "$$$", "click>>", "win###"], k=80)) for i in range(60)]
