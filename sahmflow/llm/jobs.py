@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 from sahmflow.llm.ann_search import nearest_by_cosine
 from sahmflow.llm.bloom import rows_with_keys
 from sahmflow.llm.exact_search import largest_products
+from sahmflow.llm.importance import resample
 from sahmflow.llm.lm_scores import fit_pair_models, score_documents
 from sahmflow.llm.mixing import mix_sources, word_count
 from sahmflow.llm.near_dedup import near_duplicates
 from sahmflow.llm.packing import pack_documents
 from sahmflow.llm.quality import fit_quality, score_quality
 from sahmflow.llm.secret_scan import scan_secrets
+from sahmflow.llm.token_alignment import measure_alignment
 from sahmflow.llm.token_counts import count_tokens
-from sahmflow.sources.tables import read_table
+from sahmflow.llm.warc import read_archives, write_archives
+from sahmflow.sources.tables import new_work_folder, read_table
 
 #: One vector in so many is a query.
 QUERY_STEP = 50
@@ -106,3 +109,23 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
     models = fit_pair_models(documents, rows_with_keys(documents.select("doc_id", "text"), "doc_id", good))
     return score_documents(documents, models)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a piece vocabulary in ``TOKENIZER_DIR`` cut every document, side by side."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return measure_alignment(read_table(spark, data_dir, "documents"), *files)
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words are like those of the benchmark."""
+    return resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to WARC archives, and what the archives then hold."""
+    folder = new_work_folder(spark, "warc")
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    return read_archives(spark, folder, payloads=False).select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
