@@ -18,11 +18,13 @@ it meets again only once.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,8 @@ from sahmflow.sources.tables import new_work_folder
 
 #: New parts are encoded in batches of about this many characters.
 BATCH_CHARS = 1_000_000
+#: Texts whose links are handed on at once.
+BATCH_TEXTS = 500
 #: Parts whose alignment a task remembers.
 REMEMBERED = 300_000
 #: Links that a task counts before it hands on their sums.
@@ -42,31 +46,47 @@ COUNTED_LINKS = 1 << 21
 _SPACE = "▁"
 _SAFE = re.compile(rf"(?<=[^\s{_SPACE}]) (?=[^\s{_SPACE}])")
 
+#: How a byte-level vocabulary splits words if it says so in this way.
+_SPLITS_WORDS = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 #: Texts, which get a space in front, to their token ids; and the bytes of every token.
 Tokenizer = tuple[Callable[[list[str]], list[list[int]]], list[bytes]]
 
 
 def _byte_level(model: bytes) -> Tokenizer:
-    """A byte-level vocabulary of the tokenizers library."""
+    """A byte-level vocabulary of the tokenizers library.
+
+    If the vocabulary is numbered in the order of its merges, tiktoken gives the same
+    ids in a quarter of the time."""
+    import tiktoken
     from tokenizers import Tokenizer as Library
 
-    library = Library.from_str(model.decode())
-    library.encode_special_tokens = True
-    library.no_truncation()
-    library.no_padding()
     # Printable bytes stand for themselves, all others for the characters from 256 on, in order.
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = (byte for byte in range(256) if byte not in printable)
     value = {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
-    vocabulary = library.get_vocab()
+    settings = json.loads(model)
+    added = {token["content"]: token["id"] for token in settings["added_tokens"]}
+    vocabulary = settings["model"]["vocab"] | added
     spelled = [b""] * (max(vocabulary.values()) + 1)
     for token, number in vocabulary.items():
-        spelled[number] = bytes(value[char] for char in token) if value.keys() >= set(token) else token.encode()
+        spelled[number] = token.encode() if token in added else bytes(map(value.__getitem__, token))
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in library.encode_batch([" " + text for text in texts], add_special_tokens=False)]
+    merged = ["".join(merge) if isinstance(merge, list) else merge.replace(" ", "") for merge in settings["model"]["merges"]]
+    in_order = [vocabulary[token] for token in merged] == list(range(256, 256 + len(merged)))
+    if in_order and settings["normalizer"] is None and settings["pre_tokenizer"] == _SPLITS_WORDS:
+        ranks = {spelled[number]: number for token, number in vocabulary.items() if token not in added}
+        ranked = tiktoken.Encoding("byte_level", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
+        return lambda texts: [ranked.encode_ordinary(" " + text) for text in texts], spelled
 
-    return encode, spelled
+    library = Library.from_str(model.decode())
+    library.encode_special_tokens = True
+    library.no_truncation()
+    library.no_padding()
+    return lambda texts: [
+        found.ids for found in library.encode_batch_fast([" " + text for text in texts], add_special_tokens=False)
+    ], spelled
 
 
 def _pieces(model: bytes) -> Tokenizer:
@@ -85,86 +105,109 @@ def _tokenizer(model: bytes, name: str) -> Tokenizer:
     return _pieces(model) if name.endswith(".model") else _byte_level(model)
 
 
-def align(first: list[int], second: list[int], first_bytes: list[bytes], second_bytes: list[bytes]) -> tuple[list[str], list[tuple[int, int]]]:
-    """Groups as ``a1,a2|b1``, and linked token pairs, of two token lists that spell the same bytes."""
-    groups, links = [], []
-    at = start = other_start = size = other_size = 0
-    for end, token in enumerate(first, 1):
-        size += len(first_bytes[token])
-        while other_size < size:
-            other_size += len(second_bytes[second[at]])
-            at += 1
-        if other_size == size:
-            groups.append(f"{','.join(map(str, first[start:end]))}|{','.join(map(str, second[other_start:at]))}")
-            links.append((token, second[at - 1]))
-            start, other_start = end, at
-    return groups, links
-
-
-class _Aligner:
+class Aligner:
     """Aligns texts by their parts, and remembers the parts."""
 
     def __init__(self, models: tuple[tuple[bytes, str], tuple[bytes, str]]):
-        (self.encode, self.spelled), (self.other_encode, self.other_spelled) = (_tokenizer(*model) for model in models)
+        tokenizers = [_tokenizer(*model) for model in models]
+        self.encoders, self.spelled = zip(*tokenizers, strict=True)
+        self.lengths = [np.array([len(token) for token in spelled]) for spelled in self.spelled]
+        #: Every token's id in decimal, as it stands within a group and at the end of its half.
+        self.written = [
+            f"{number}{sign}" for spelled, end in zip(self.spelled, "|;", strict=True) for number in range(len(spelled)) for sign in ("," + end)
+        ]
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
+        self.unlike: set[int] = set()
         self.groups: list[str] = []
-        self.links: list[np.ndarray] = []
-        #: Tokens of both kinds, and 1 where they don't spell the part.
-        self.sizes: list[tuple[int, int, int]] = []
+        self.links: list[bytes] = []
+        self.sizes: tuple[list[int], list[int]] = ([], [])
 
     def _learn(self, parts: list[str]) -> None:
-        for part, first, second in zip(parts, self.encode(parts), self.other_encode(parts), strict=True):
-            spelled = b" " + part.encode()
-            same = b"".join([self.spelled[i] for i in first]) == spelled == b"".join([self.other_spelled[i] for i in second])
-            groups, links = align(first, second, self.spelled, self.other_spelled) if same else ([], [])
-            self.known[part] = len(self.groups)
-            self.groups.append(";".join(groups))
-            self.links.append(np.array([a << 32 | b for a, b in links], np.int64))
-            self.sizes.append((len(first), len(second), int(not same)))
-
-    def text(self, text: str) -> tuple[int, int, np.ndarray, str]:
-        """Numbers of tokens of both kinds, links and digest of the groups."""
+        """Encode and align new parts, all of them in one row of bytes."""
+        plain = [b" " + part.encode() for part in parts]
+        first, second = (np.fromiter(chain.from_iterable(encode(parts)), np.int64) for encode in self.encoders)
+        if any(
+            b"".join(map(spelled.__getitem__, ids.tolist())) != b"".join(plain)
+            for spelled, ids in zip(self.spelled, (first, second), strict=True)
+        ):
+            if len(parts) > 1:
+                self._learn(parts[: len(parts) // 2])
+                self._learn(parts[len(parts) // 2 :])
+                return
+            self.unlike.add(len(self.known))
+            first, second, plain = first[:0], second[:0], [b""]
+        ends, other_ends = (np.cumsum(lengths[ids]) for lengths, ids in zip(self.lengths, (first, second), strict=True))
+        place = np.searchsorted(other_ends, ends)
+        closes = other_ends[place] == ends if len(ends) else np.zeros(0, bool)
+        other_closes = np.zeros(len(second), bool)
+        other_closes[place[closes]] = True
+
+        # Tokens in the order in which the groups are written, each with the sign after it.
+        group, other_group = (np.cumsum(closed) - closed for closed in (closes, other_closes))
+        order = np.argsort(np.concatenate([2 * group, 2 * other_group + 1]), kind="stable")
+        codes = np.concatenate([2 * first + closes, 2 * (len(self.spelled[0]) + second) + other_closes])[order]
+        written = list(map(self.written.__getitem__, codes.tolist()))
+        links = (first[closes] << 32 | second[place[closes]]).tobytes()
+        bounds = np.cumsum([0, *map(len, plain)])
+        before, other_before = (np.searchsorted(side, bounds, side="right") for side in (ends, other_ends))
+        linked = (8 * np.concatenate([[0], np.cumsum(closes)])[before]).tolist()
+        tokens = (before + other_before).tolist()
+
+        self.known.update(zip(parts, range(len(self.known), len(self.known) + len(parts)), strict=True))
+        self.groups += ["".join(written[start:end]) for start, end in pairwise(tokens)]
+        self.links += [links[start:end] for start, end in pairwise(linked)]
+        for sizes, side in zip(self.sizes, (before, other_before), strict=True):
+            sizes += np.diff(side).tolist()
+
+    def align(self, text: str) -> tuple[int, int, np.ndarray, str]:
+        """Numbers of tokens of both kinds, links, and groups as ``a1,a2|b1;a3|b2``.
+
+        A link holds the first token's id in its upper half and the second's in the lower.
+        """
         parts = _SAFE.split(text)
         if len(self.known) > REMEMBERED:
             self._forget()
         fresh, chars = [], 0
-        for part in dict.fromkeys(parts):
-            if part not in self.known:
-                fresh.append(part)
-                chars += len(part)
-                if chars >= BATCH_CHARS:
-                    self._learn(fresh)
-                    fresh, chars = [], 0
+        for part in set(parts).difference(self.known):
+            fresh.append(part)
+            chars += len(part)
+            if chars >= BATCH_CHARS:
+                self._learn(fresh)
+                fresh, chars = [], 0
         if fresh:
             self._learn(fresh)
-        numbers = [self.known[part] for part in parts]
-        first, second, unlike = np.array([self.sizes[i] for i in numbers]).sum(axis=0).tolist()
-        if unlike:
+        numbers = list(map(self.known.__getitem__, parts))
+        if self.unlike and not self.unlike.isdisjoint(numbers):
             return 0, 0, np.empty(0, np.int64), ""
-        digest = hashlib.sha256(";".join([self.groups[i] for i in numbers]).encode()).hexdigest()
-        return first, second, np.concatenate([self.links[i] for i in numbers]), digest
+        first, second = (sum(map(sizes.__getitem__, numbers)) for sizes in self.sizes)
+        links = np.frombuffer(b"".join(map(self.links.__getitem__, numbers)), np.int64)
+        return first, second, links, "".join(map(self.groups.__getitem__, numbers))[:-1]
 
 
 def _align_texts(batches: Iterator[pa.RecordBatch], models: Broadcast) -> Iterator[pa.RecordBatch]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already fills all cores.
-    aligner = _Aligner(models.value)
+    aligner = Aligner(models.value)
+    names = ["key", "times", "n_a", "n_b", "groups_sha256", "links"]
     for batch in batches:
-        rows = [aligner.text(text.as_py()) for text in batch.column(2)]
-        columns = [*batch.columns[:2], *(pa.array(column) for column in zip(*((a, b, digest) for a, b, _, digest in rows), strict=True))]
-        lengths = np.cumsum([0, *(len(links) for _, _, links, _ in rows)])
-        links = pa.LargeListArray.from_arrays(lengths, np.concatenate([links for _, _, links, _ in rows]))
-        yield pa.RecordBatch.from_arrays([*columns, links.cast(pa.list_(pa.int64()))], names=["key", "times", "n_a", "n_b", "groups_sha256", "links"])
+        # Links of a few texts at a time, however many the batch holds.
+        for start in range(0, batch.num_rows, BATCH_TEXTS):
+            some, rows = batch.slice(start, BATCH_TEXTS), []
+            for text in some.column(2):
+                first, second, links, groups = aligner.align(text.as_py())
+                rows.append((first, second, hashlib.sha256(groups.encode()).hexdigest() if groups else "", links))
+            *measures, links = zip(*rows, strict=True)
+            lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, links)], dtype=np.int32), np.concatenate(links))
+            yield pa.RecordBatch.from_arrays([*some.columns[:2], *map(pa.array, measures), lists], names=names)
 
 
 def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def sums() -> pa.RecordBatch:
-        links, place = np.unique(np.concatenate(held), return_inverse=True)
-        counts = np.zeros(len(links), np.int64)
-        np.add.at(counts, place, np.concatenate(weights))
-        return pa.RecordBatch.from_arrays([pa.array(links), pa.array(counts)], names=["link", "n"])
+        table = pa.table([np.concatenate(held), np.concatenate(weights)], names=["link", "times"])
+        counted = table.group_by("link", use_threads=False).aggregate([("times", "sum")]).combine_chunks()
+        return pa.RecordBatch.from_arrays([counted["link"].chunk(0), counted["times_sum"].chunk(0)], names=["link", "n"])
 
     held, weights, size = [], [], 0
     for batch in batches:
@@ -176,7 +219,7 @@ def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if size >= COUNTED_LINKS:
             yield sums()
             held, weights, size = [], [], 0
-    if held:
+    if size:
         yield sums()
 
 

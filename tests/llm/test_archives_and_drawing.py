@@ -82,13 +82,27 @@ def test_alignment_equals_whole_texts_compared_by_the_libraries(spark):
         assert row.count_sum == sum(counts[link] for link in links[i])
 
 
+def _aligned(aligner, text):
+    first, second, links, groups = aligner.align(text)
+    return first, second, links.tolist(), groups
+
+
 def test_forgetting_parts_changes_nothing(monkeypatch):
     models = tuple((open(name, "rb").read(), name) for name in _files())
-    wanted = [token_alignment._Aligner(models).text(text)[:2] for text in TEXTS if text]
+    wanted = [_aligned(token_alignment.Aligner(models), text) for text in TEXTS if text]
     monkeypatch.setattr(token_alignment, "REMEMBERED", 3)
     monkeypatch.setattr(token_alignment, "BATCH_CHARS", 10)
-    forgetful = token_alignment._Aligner(models)
-    assert [forgetful.text(text)[:2] for text in TEXTS if text] == wanted
+    forgetful = token_alignment.Aligner(models)
+    assert [_aligned(forgetful, text) for text in TEXTS if text] == wanted
+
+
+def test_both_libraries_encode_a_byte_level_vocabulary_alike():
+    model = open(_files()[0], "rb").read()
+    parts = [part for text in TEXTS if text for part in text.split(" ")]
+    fast, spelled = token_alignment._byte_level(model)
+    changed = model.replace(b'"trim_offsets":true', b'"trim_offsets":false').replace(b'"trim_offsets": true', b'"trim_offsets": false')
+    slow, same = token_alignment._byte_level(changed)
+    assert changed != model and spelled == same and fast(parts) == slow(parts)
 
 
 def test_a_text_is_aligned_once_and_counts_as_often_as_it_occurs(spark):
