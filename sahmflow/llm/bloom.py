@@ -46,16 +46,26 @@ def build_filter(keys: DataFrame, key: str) -> BloomFilter:
     return BloomFilter(keys.groupBy(_block(F.col("_key"), blocks).alias("_block")).agg(*words), blocks)
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """The name, with more underscores in front if a column of ``rows`` has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def with_possible(rows: DataFrame, key: Column, keys: BloomFilter, name: str) -> DataFrame:
     """Add boolean column ``name``: false only where the key is surely not in the filter."""
+    probe = unused_name(rows, "_probe")
+    block, *words = (unused_name(rows, column) for column in keys.table.columns)
     hit = F.lit(True)
-    for word in range(_WORDS):
-        bit = _bit(F.col("_probe"), word)
-        hit = hit & (F.col(f"_word{word}").bitwiseAND(bit) == bit)
+    for number, word in enumerate(words):
+        bit = _bit(F.col(probe), number)
+        hit = hit & (F.col(word).bitwiseAND(bit) == bit)
     columns = [F.col(f"`{column}`") for column in rows.columns]
-    probed = rows.withColumn("_probe", key).withColumn("_block", _block(F.col("_probe"), keys.blocks))
-    return probed.join(F.broadcast(keys.table), "_block", "left").select(
-        *columns, (F.col("_probe").isNotNull() & F.coalesce(hit, F.lit(False))).alias(name)
+    probed = rows.withColumn(probe, key).withColumn(block, _block(F.col(probe), keys.blocks))
+    return probed.join(F.broadcast(keys.table.toDF(block, *words)), block, "left").select(
+        *columns, (F.col(probe).isNotNull() & F.coalesce(hit, F.lit(False))).alias(name)
     )
 
 
@@ -68,5 +78,6 @@ def rows_with_keys(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     known = keys.select(key).distinct()
     if known.count() <= SENT_KEYS:
         return rows.join(F.broadcast(known), key, "left_semi").select(*(F.col(f"`{column}`") for column in rows.columns))
-    possible = with_possible(rows, F.col(key), build_filter(known, key), "_possible").where("_possible")
+    name = unused_name(rows, "_possible")
+    possible = with_possible(rows, F.col(key), build_filter(known, key), name).where(name)
     return possible.join(known, key, "left_semi").select(*(F.col(f"`{column}`") for column in rows.columns))

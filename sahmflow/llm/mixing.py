@@ -147,10 +147,10 @@ def mix_sources(
     copies = F.when(F.col("size") > 0, F.col("whole") + (F.col("inside") | extra).cast("long")).otherwise(0).cast("long")
     return drawn.select(
         F.col("id").alias(id_col),
-        "source",
         "size",
         "source_size",
         "target",
         (copies * F.col("size")).alias("taken"),
+        "source",
         copies.alias("copies"),
     )

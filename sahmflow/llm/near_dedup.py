@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sahmflow.llm.bloom import build_filter, with_possible
+from sahmflow.llm.bloom import build_filter, unused_name, with_possible
 from sahmflow.llm.components import checkpointed, connected_components
 from sahmflow.llm.shingles import distinct_shingles, mix, text_chunks
 
@@ -181,9 +181,9 @@ def _stray_links(table: pa.Table, words: int, percent: int) -> pa.Table:
 
 
 def _confirmed_links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Confirm pairs on whole texts. Only texts that occur in a pair are shuffled."""
+    """Confirm pairs on whole texts. Only texts that occur in a pair are shuffled, each once."""
     wanted = pairs.select(F.explode(F.array("low", "high")).alias("id"))
-    texts = with_possible(texts, F.col("id"), build_filter(wanted, "id"), "wanted").where("wanted").select("id", "text")
+    texts = with_possible(texts, F.col("id"), build_filter(wanted, "id"), "wanted").where("wanted").select("id", "text").dropDuplicates(["id"])
     both = pairs.join(texts.toDF("low", "low_text"), "low").join(texts.toDF("high", "high_text"), "high")
     return both.select("low", "high", "low_text", "high_text").mapInArrow(
         partial(_confirmed, words=words, percent=percent), "low long, high long"
@@ -311,7 +311,8 @@ def drop_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col:
     judged = near_duplicates(documents.select(id_col, text_col), id_col, text_col).where(F.col(id_col).isNotNull())
     settled = judged.groupBy(id_col).agg(F.count("*").alias("rows"), F.every("kept").alias("kept"))
     touched = checkpointed(settled.where("rows > 1 OR NOT kept"))
-    marked = with_possible(documents, F.col(id_col), build_filter(touched, id_col), "_touched")
-    rest = marked.where("_touched").join(touched.where("NOT kept").select(id_col), id_col, "left_anti")
+    touches = unused_name(documents, "_touched")
+    marked = with_possible(documents, F.col(id_col), build_filter(touched, id_col), touches)
+    rest = marked.where(touches).join(touched.where("NOT kept").select(id_col), id_col, "left_anti")
     columns = [F.col(f"`{column}`") for column in documents.columns]
-    return marked.where("NOT _touched").select(*columns).union(rest.dropDuplicates([id_col]).select(*columns))
+    return marked.where(f"NOT {touches}").select(*columns).union(rest.dropDuplicates([id_col]).select(*columns))

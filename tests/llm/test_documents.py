@@ -84,6 +84,22 @@ def test_dropping_near_duplicates_keeps_one_of_each_group_and_all_columns(spark)
     assert kept.where("doc_id IS NULL").count() == 1
 
 
+def test_copies_of_linked_texts_give_one_link(spark):
+    base = _words(3, 60)
+    texts = [" ".join(base), " ".join([*base[:-1], "changed"])]
+    copies = spark.createDataFrame([(i % 2, texts[i % 2]) for i in range(80)], "id long, text string")
+    pairs = spark.createDataFrame([(0, 1)], "low long, high long")
+    assert [tuple(row) for row in near_dedup._confirmed_links(pairs, copies, 5, 75).collect()] == [(0, 1)]
+
+
+def test_columns_may_have_the_names_used_inside(spark):
+    documents = _documents(spark, ["a b c d e f", "A b c d e f", "x y"]).withColumns(
+        {name: F.lit(name) for name in ("_block", "_word0", "_probe", "_touched", "_possible")}
+    )
+    assert {row._block + row._word0 + row._touched for row in drop_near_duplicates(documents).collect()} == {"_block_word0_touched"}
+    assert drop_near_duplicates(documents).columns == documents.columns
+
+
 def test_components_of_a_path_a_hub_and_odd_links(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3), (5, 4)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()

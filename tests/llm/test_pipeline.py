@@ -8,6 +8,7 @@ import corpus_pipeline
 def test_stages_keep_the_columns_and_take_effect(spark, data_root, scratch_dir):
     data_dir = f"{data_root}/odd"
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    docs = docs.withColumns({name: docs.doc_id for name in ("_id", "_source", "_block", "_word1", "copies")})
     counts = [docs.count()]
     for name, stage in corpus_pipeline.STAGES:
         before = docs.columns
