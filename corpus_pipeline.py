@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sahmflow.llm.bloom import unused_name
 from sahmflow.llm.jobs import held_out
 from sahmflow.llm.mixing import mix_sources, word_count
 from sahmflow.llm.near_dedup import drop_near_duplicates
@@ -44,11 +45,13 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     Documents without an id or a source are mixed like all others; those
     without words are never taken."""
     # Rows of one id and source are drawn alike, so one of them tells the copies of all.
-    mix = mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "copies")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
+    number, origin, copies = (unused_name(docs, name) for name in ("_id", "_source", "_copies"))
+    mix = mix_sources(docs).where("copies > 0").select("doc_id", "source", "copies").toDF(number, origin, copies)
+    same = F.col("doc_id").eqNullSafe(F.col(number)) & F.col("source").eqNullSafe(F.col(origin))
     worded = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    taken = worded.join(mix.dropDuplicates(["_id", "_source"]), same)
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(docs.columns)
+    taken = worded.join(mix.dropDuplicates([number, origin]), same)
+    repeated = taken.withColumn(copies, F.explode(F.sequence(F.lit(1).cast("long"), copies)))
+    return repeated.select(*(F.col(f"`{column}`") for column in docs.columns))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
