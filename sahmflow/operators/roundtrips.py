@@ -101,3 +101,17 @@ def rate_order() -> list:
 def rate_report(metrics: DataFrame) -> DataFrame:
     """The rate totals, best first, NULLs last."""
     return rate_totals(metrics).orderBy(*rate_order())
+
+
+# What copies of one trade agree in; ids, plain keys and birth days may differ.
+SAME_TRADE = ["TECENT", "TEYY", "TEMM", "TEDD", "TEHH", "TEMN", "TESS", "TESYMB_Original", "TEBAC_Original",
+              "TESAC_Original", "TESHRS", "TEPRCE", "TECNCL"]
+
+
+def first_copies(docs: DataFrame) -> DataFrame:
+    """Of the documents of each trade, the one with the smallest ``_id``, whole.
+
+    An aggregate with partial results, so a trade stored very often is never
+    gathered in one task."""
+    first = F.min_by(F.struct(*docs.columns), "_id").alias("first")
+    return docs.groupBy(*[F.col(name).alias(f"_{name}") for name in SAME_TRADE]).agg(first).select("first.*")

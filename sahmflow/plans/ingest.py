@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sahmflow.functions.ids import trade_id
 from sahmflow.operators import landing
 from sahmflow.operators import trades as ops
-from sahmflow.plans.landing import files_with_trades, mark_value
+from sahmflow.plans.landing import last_trade_days, mark_value
 from sahmflow.schemas import (BUYER_LEDGER_COLUMNS, SELLER_LEDGER_COLUMNS,
                               TRADE_COLUMNS, TRADE_KEY, TRADE_SCHEMA,
                               ledger_schema)
@@ -92,20 +92,20 @@ def _paths(listing: DataFrame, landing_dir: str, names: DataFrame) -> list[str]:
 
 
 def _replayed_rows(spark: SparkSession, landing_dir: str, listing: DataFrame,
-                   start_mark: int, counts_for_mark) -> DataFrame:
+                   start_mark: int, days_for_mark) -> DataFrame:
     """Raw rows of the files a loader run after every landing would load.
 
     Only files dated after the starting mark can load, so only those are
-    read.  ``counts_for_mark(raw)`` gives ``(file_name, has_trades)``: whether a
-    loaded file raises the mark.  That is asked only of files that decide about
-    one landing after them, so in-order landings are read once."""
+    read.  ``days_for_mark(raw)`` gives ``(file_name, last_day)``: the day to
+    which a loaded file raises the mark.  The last file to land decides about no
+    other, so a load of one new file reads it once."""
     catalog = landing.file_catalog(listing).filter(F.col("file_day") > start_mark)
     paths = _paths(listing, landing_dir, landing.new_files(catalog, start_mark).select("file_name"))
     raw = scan_raw_trades(spark, paths)
     # Naming files in a filter keeps all others from being opened.
     deciding = [row["file_name"] for row in landing.deciding_files(catalog).collect()]
-    has_trades = counts_for_mark(raw.filter(F.col("source_file").isin(deciding)))
-    replay = landing.replay_landings(catalog, has_trades, start_mark)
+    last_days = days_for_mark(raw.filter(F.col("source_file").isin(deciding)))
+    replay = landing.replay_landings(catalog, last_days, start_mark)
     loaded = [row["file_name"] for row in replay.filter("loaded").select("file_name").collect()]
     return raw.filter(F.col("source_file").isin(loaded))
 
@@ -120,7 +120,7 @@ def ingest_incremental(spark: SparkSession, landing_dir: str, watchlist: DataFra
     trades written by this run."""
     listing = list_files(spark, landing_dir) if listing is None else listing
     rows = _replayed_rows(spark, landing_dir, listing, mark_value(spark, store.trades),
-                          files_with_trades)
+                          last_trade_days)
     trades = file_trades(rows).persist(StorageLevel.MEMORY_AND_DISK)
     for side in ("buyer", "seller"):
         write_by_day(ledger_rows(trades, watchlist, side), store.ledger(side))
@@ -154,11 +154,10 @@ def reload_days(spark: SparkSession, landing_dir: str, watchlist: DataFrame,
 
 def skipped_days(spark: SparkSession, landing_dir: str, listing: DataFrame) -> DataFrame:
     """Days (column ``day``) with a dated file that a loader run after every
-    landing skipped: a late file or a resend.  The replay needs, per file,
-    whether it makes a trade, but only for files that decide about a later one."""
+    landing skipped: a late file or a resend."""
     catalog = landing.file_catalog(listing)
     raw = scan_raw_trades(spark, _paths(listing, landing_dir, landing.deciding_files(catalog)))
-    replay = landing.replay_landings(catalog, files_with_trades(raw))
+    replay = landing.replay_landings(catalog, last_trade_days(raw))
     return replay.filter(~F.col("loaded")).select(F.col("file_day").alias("day")).distinct()
 
 
@@ -172,15 +171,11 @@ def reload_skipped_days(spark: SparkSession, landing_dir: str, watchlist: DataFr
                        skipped_days(spark, landing_dir, listing), listing)
 
 
-def _ledger_mark_counts(watchlist: DataFrame, side: str):
+def _ledger_days(watchlist: DataFrame, side: str):
+    """As ``last_trade_days``, but of the trades that enter one ledger."""
     holder = "TEBAC" if side == "buyer" else "TESAC"
-
-    def counts(raw: DataFrame) -> DataFrame:
-        watched = watchlist.select(F.col("shcode").alias(holder)).distinct()
-        valid = ops.valid_executions(raw).join(watched, holder, "left_semi")
-        present = valid.select(F.col("source_file").alias("file_name")).distinct()
-        return present.withColumn("has_trades", F.lit(True))
-    return counts
+    watched = watchlist.select(F.col("shcode").alias(holder)).distinct()
+    return lambda raw: last_trade_days(raw.join(watched, holder, "left_semi"))
 
 
 def catch_up_ledger(spark: SparkSession, landing_dir: str, watchlist: DataFrame,
@@ -190,7 +185,7 @@ def catch_up_ledger(spark: SparkSession, landing_dir: str, watchlist: DataFrame,
     ledger.  Only the chosen ledger is written."""
     listing = list_files(spark, landing_dir) if listing is None else listing
     rows = _replayed_rows(spark, landing_dir, listing, mark_value(spark, store.ledger(side)),
-                          _ledger_mark_counts(watchlist, side))
+                          _ledger_days(watchlist, side))
     ledger = ledger_rows(file_trades(rows), watchlist, side)
     write_by_day(ledger, store.ledger(side))
     return ledger.select(*SIDES[side])

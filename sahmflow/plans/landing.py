@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from sahmflow.functions.calendar import from_epoch_day, idiv
+from sahmflow.functions.timekeys import day_of_key
 from sahmflow.operators import landing as ops
 from sahmflow.operators import trades as trade_ops
 from sahmflow.schemas import EMPTY_MARK_DAY
@@ -36,18 +37,18 @@ def file_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_of(requests, "request_day", file_catalog(spark, data_dir), "file_day", "file_day")
 
 
-def files_with_trades(raw: DataFrame) -> DataFrame:
-    """``(file_name, has_trades)`` per source file: whether its rows make at
-    least one minute trade (at least one valid execution)."""
-    return (raw.groupBy(F.col("source_file").alias("file_name"))
-            .agg(F.max(F.coalesce(trade_ops.is_valid_execution(), F.lit(False))).alias("has_trades")))
+def last_trade_days(raw: DataFrame) -> DataFrame:
+    """``(file_name, last_day)`` per source file: the latest day of its valid
+    executions.  Files without any are left out."""
+    keyed = trade_ops.with_time_key(trade_ops.valid_executions(raw))
+    return keyed.groupBy(F.col("source_file").alias("file_name")).agg(day_of_key(F.max("time")).alias("last_day"))
 
 
 def skipped_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily files an incremental loader skips because a later-dated file
     landed first, with the mark in force when each landed."""
     raw = read_table(spark, data_dir, "trade_executions")
-    replay = ops.replay_landings(file_catalog(spark, data_dir), files_with_trades(raw))
+    replay = ops.replay_landings(file_catalog(spark, data_dir), last_trade_days(raw))
     return replay.filter(~F.col("loaded")).select("file_name", "file_day", "landed_at", "mark_day")
 
 
@@ -106,6 +107,7 @@ r AS (SELECT DISTINCT FILE_DATE AS request_day FROM trade_documents)
 SELECT request_day, (SELECT max(file_day) FROM f WHERE file_day <= request_day) AS file_day FROM r
 """
 
+# A running maximum states the rule where every file holds trades of its own day only.
 SKIPPED_LATE_FILES_SQL = f"""
 WITH f AS ({FILE_CATALOG_SQL}),
 t AS (SELECT source_file AS file_name, bool_or(TECNCL IS NULL AND TEHH <= 13) AS has_trades

@@ -169,22 +169,29 @@ def test_replay_skips_late_and_resent_files(spark):
             ("13990702.csv", t0 + dt.timedelta(days=2)), ("13990703_resend.csv", t0 + dt.timedelta(days=3)),
             ("13990704.csv", t0 + dt.timedelta(days=4)), ("13990705.csv", t0 + dt.timedelta(days=5))]
     listing = spark.createDataFrame(rows, "file_name string, landed_at timestamp")
-    has = spark.createDataFrame([("13990701.csv", True), ("13990703.csv", True), ("13990702.csv", True),
-                                 ("13990703_resend.csv", True), ("13990704.csv", False),
-                                 ("13990705.csv", True)], "file_name string, has_trades boolean")
-    out = {r.file_name: (r.loaded, r.mark_day)
-           for r in landing.replay_landings(landing.file_catalog(listing), has).collect()}
+    days = [(name, int(name[:8])) for name, _ in rows if name != "13990704.csv"]  # this one holds no trades
+    last_days = spark.createDataFrame(days, "file_name string, last_day int")
+    catalog = landing.file_catalog(listing)
+    out = {r.file_name: (r.loaded, r.mark_day) for r in landing.replay_landings(catalog, last_days).collect()}
     assert out["13990702.csv"] == (False, 13990703)
     assert out["13990703_resend.csv"] == (False, 13990703)
     assert out["13990704.csv"] == (True, 13990703)
     assert out["13990705.csv"] == (True, 13990703)
-    catalog = landing.file_catalog(listing)
     deciding = landing.deciding_files(catalog)
-    assert [r.file_name for r in deciding.collect()] == ["13990703.csv"]
-    fewer = landing.replay_landings(catalog, has.join(deciding, "file_name", "left_semi")).collect()
+    assert {r.file_name for r in deciding.collect()} == {name for name, _ in rows} - {"13990705.csv"}
+    fewer = landing.replay_landings(catalog, last_days.join(deciding, "file_name", "left_semi")).collect()
     assert {r.file_name: r.loaded for r in fewer} == {name: loaded for name, (loaded, _) in out.items()}
-    in_order = catalog.filter("file_name NOT IN ('13990702.csv', '13990703_resend.csv')")
-    assert landing.deciding_files(in_order).count() == 0
+
+
+def test_only_loaded_files_raise_the_mark(spark):
+    t0 = dt.datetime(2021, 1, 1)
+    # The first file holds a trade of the 3rd; the second, skipped for it, one of the 9th.
+    names, days = ["13990701.csv", "13990702.csv", "13990704.csv"], [13990703, 13990709, 13990704]
+    listing = spark.createDataFrame([(name, t0 + dt.timedelta(days=i)) for i, name in enumerate(names)],
+                                    "file_name string, landed_at timestamp")
+    last_days = spark.createDataFrame(list(zip(names, days)), "file_name string, last_day int")
+    replay = landing.replay_landings(landing.file_catalog(listing), last_days).collect()
+    assert [(r.loaded, r.mark_day) for r in replay] == [(True, 13800101), (False, 13990703), (True, 13990703)]
 
 
 def test_schema_of_raw_files_is_fixed():
@@ -225,7 +232,7 @@ def test_single_file_report_is_sorted_and_keeps_blanks(spark, scratch_dir):
     assert got == expected
 
 
-def test_round_trip_report_is_written_in_parallel_in_rank_order(spark, data_root, scratch_dir):
+def test_round_trip_report_is_one_file_in_rank_order(spark, data_root, scratch_dir):
     import glob
     import os
     from sahmflow.plans import roundtrips
@@ -233,13 +240,15 @@ def test_round_trip_report_is_written_in_parallel_in_rank_order(spark, data_root
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
     spark.conf.set(setting, "false")
     try:
-        ranked = roundtrips.round_trip_report_job(
-            spark, "parquet", roundtrips._store(f"{data_root}/sf0.01"), path).collect()
+        for _ in range(2):  # the second report replaces the first
+            ranked = roundtrips.round_trip_report_job(
+                spark, "parquet", roundtrips._store(f"{data_root}/sf0.01"), path).collect()
+        returned = roundtrips.round_trip_report(spark, f"{data_root}/sf0.01").collect()
     finally:
         spark.conf.unset(setting)
-    files = sorted(glob.glob(os.path.join(path, "part-*")))
-    assert len(files) > 1
-    got = [row["CODE_Original"] for file in files
-           for row in spark.read.options(header="true").csv(file).collect()]
-    assert len(got) == len(ranked) and set(got) == {row["CODE_Original"] for row in ranked}
-    assert got[0] == ranked[0]["CODE_Original"]
+    file, = glob.glob(os.path.join(path, "*"))
+    with open(file, encoding="utf-8") as lines:
+        codes = [line.split(",")[0] for line in lines]
+    assert codes == ["CODE_Original", *(row.CODE_Original.rstrip("\n") for row in ranked)]
+    rates = [row.returnPercentPersecond for row in returned]
+    assert len(rates) == len(ranked) > 8 and rates == sorted(rates, key=lambda rate: (rate is None, -(rate or 0.0)))

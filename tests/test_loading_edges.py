@@ -43,6 +43,25 @@ def test_a_later_file_with_a_trade_of_an_earlier_day_keeps_the_stored_trades(spa
         assert ingest.read_ledger(spark, store, "buyer").count() == 2
 
 
+def test_one_run_over_many_landings_equals_a_run_after_each(spark, scratch_dir):
+    watch = spark.createDataFrame([("A",), ("B",), ("C",)], "shcode string")
+    # The first file holds a trade of the 3rd, so the file of the 2nd is skipped, whatever it holds.
+    landings = {"13990701.csv": [_line(13990701, "A"), _line(13990703, "B")], "13990702.csv": [_line(13990702, "C"), _line(13990709, "C")],
+                "13990704.csv": [_line(13990704, "A")]}
+    stores = [ingest.TradeStore.under(f"{scratch_dir}/{name}") for name in ("each", "once")]
+    for day, (name, lines) in enumerate(landings.items()):
+        _write(f"{scratch_dir}/landing", name, lines)
+        os.utime(f"{scratch_dir}/landing/{name}", (1_600_000_000 + day, 1_600_000_000 + day))
+        ingest.ingest_incremental(spark, f"{scratch_dir}/landing", watch, stores[0])
+        ingest.catch_up_ledger(spark, f"{scratch_dir}/landing", watch, ingest.TradeStore.under(f"{scratch_dir}/own"), "buyer")
+    ingest.ingest_incremental(spark, f"{scratch_dir}/landing", watch, stores[1])
+    ingest.catch_up_ledger(spark, f"{scratch_dir}/landing", watch, ingest.TradeStore.under(f"{scratch_dir}/own_once"), "buyer")
+    stores += [ingest.TradeStore.under(f"{scratch_dir}/{name}") for name in ("own", "own_once")]
+    for store in stores:
+        assert sorted(row.buyer for row in ingest.read_ledger(spark, store, "buyer").collect()) == ["A", "A", "B"]
+    assert _buyers(spark, stores[0]) == _buyers(spark, stores[1]) == ["A", "A", "B"]
+
+
 def test_names_with_blanks_and_signs_load(spark, scratch_dir):
     folder, store = f"{scratch_dir}/landing", ingest.TradeStore.under(f"{scratch_dir}/store")
     _write(folder, "13990701 v+2é.csv", [_line(13990701, "A")])
@@ -86,6 +105,55 @@ def test_documents_can_be_enriched_in_place(spark, data_root, scratch_dir):
     assert after.filter("j0_AGE IS NOT NULL").count() > 0
 
 
+def test_enriching_one_range_keeps_the_ages_of_another(spark, data_root, scratch_dir):
+    path = {"path": f"{scratch_dir}/documents"}
+    spark.read.parquet(f"{data_root}/sf0.001/trade_documents.parquet").write.parquet(path["path"])
+    ranges, aged = [(13991101, 13991230), (14000101, 14000131)], 0
+    for lo, hi in ranges:
+        aged += roundtrips.enrich_ages_job(spark, "parquet", path, path, lo, hi).filter("j1_AGE IS NOT NULL").count()
+        assert spark.read.parquet(path["path"]).filter("j1_AGE IS NOT NULL").count() == aged > 0
+    assert aged > spark.read.parquet(path["path"]).filter("j1_AGE IS NOT NULL AND FILE_DATE >= 14000101").count()
+
+
+def _trade(number: int, **values) -> dict:
+    """A made-up document; those with equal values are copies of one trade."""
+    same = {name: 1 for name in roundtrips.ops.SAME_TRADE} | {"TEPRCE": None, "TECNCL": None}
+    same |= {name: "A" for name in same if name.endswith("_Original")}
+    return same | {"_id": f"{number:03d}", "TESYMB": f"sy{number}"} | values
+
+
+@pytest.mark.parametrize("stop_at", [None, "removed", "copied", "emptied"])
+def test_deduplicating_in_place_loses_nothing_when_stopped(spark, scratch_dir, monkeypatch, stop_at):
+    schema = ", ".join(f"{name} {'double' if name == 'TEPRCE' else 'string' if 'Orig' in name or name == 'TECNCL' else 'int'}"
+                       for name in roundtrips.ops.SAME_TRADE) + ", _id string, TESYMB string"
+    trades = [_trade(3), _trade(1), _trade(2), _trade(5, TECNCL=" "), _trade(4, TECNCL=""), _trade(6, TEPRCE=0.5), _trade(7, TEPRCE=0.5)]
+    path, aside = f"{scratch_dir}/trades", f"{scratch_dir}/removed"
+    docs = spark.createDataFrame(trades, schema)
+    docs.write.parquet(path)
+
+    documents, write = roundtrips.documents, roundtrips.documents.write_documents
+
+    def stopping(df, fmt, options, mode="append"):
+        if stop_at == "copied" and options["path"] == path:
+            raise InterruptedError
+        if stop_at == "emptied" and options["path"] == path:
+            write(df.limit(0), fmt, options, mode)  # the old files are gone, the new ones not yet there
+            raise InterruptedError
+        write(df, fmt, options, mode)
+        if stop_at == "removed":
+            raise InterruptedError
+
+    if stop_at:
+        with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+            patched.setattr(documents, "write_documents", stopping)
+            roundtrips.deduplicate_documents_job(spark, "parquet", path, aside)
+    for _ in range(2):  # the second run removes nothing
+        kept = roundtrips.deduplicate_documents_job(spark, "parquet", path, aside)
+        assert kept.columns == docs.columns
+        assert sorted((row._id, row.TESYMB) for row in kept.collect()) == [("001", "sy1"), ("004", "sy4"), ("005", "sy5"), ("006", "sy6")]
+        assert sorted(row._id for row in spark.read.parquet(aside).collect()) == ["002", "003", "007"]
+
+
 def test_a_database_gets_only_the_enriched_documents_by_id(spark, data_root, monkeypatch):
     calls = []
     read = spark.read.parquet(f"{data_root}/sf0.001/trade_documents.parquet")
