@@ -16,6 +16,8 @@ from sahmflow.functions.text import strip_ascii_whitespace
 from sahmflow.schemas import SNAPSHOT_COLUMNS
 
 PATH = "snapshot_path"
+# Tasks over which the trades of one account are dealt, at least.
+PARTY_SLOTS = 8
 
 
 def clean_text(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -98,6 +100,67 @@ def consecutive_diffs(snapshots: DataFrame, columns: list[str] = SNAPSHOT_COLUMN
             .select(PATH, "previous_path", *columns))
 
 
+def row_history(snapshots: DataFrame, columns: list[str] = SNAPSHOT_COLUMNS) -> DataFrame:
+    """From when until when each distinct row was valid: one row for every
+    unbroken run of versions that hold it.
+
+    ``valid_from`` is the run's first version and ``valid_to`` the first one
+    after it, NULL while the last version still holds the row.  Version ``p``
+    is rebuilt by ``valid_from <= p AND (valid_to IS NULL OR valid_to > p)``.
+    Windows hold one row value's versions, as in ``consecutive_diffs``."""
+    versions = version_paths(snapshots)
+    following = versions.select(F.col("previous_path").alias(PATH), F.col(PATH).alias("next_path"))
+    numbered = versions.join(following, PATH, "left").select(PATH, "version", "next_path")
+    present = snapshots.select(PATH, *columns).distinct().join(numbered, PATH)
+    w = Window.partitionBy(*columns).orderBy("version")
+    before, after = F.lag("version").over(w), F.lead("version").over(w)
+    ends = (present.withColumn("_starts", before.isNull() | (before != F.col("version") - 1))
+            .withColumn("_ends", after.isNull() | (after != F.col("version") + 1))
+            .filter("_starts OR _ends"))
+    # The end of a run is its start, or the next row of the same value.
+    last = F.when(F.col("_ends"), F.col("next_path")).otherwise(F.lead("next_path").over(w))
+    return (ends.withColumn("valid_to", last).filter("_starts")
+            .select(*columns, F.col(PATH).alias("valid_from"), "valid_to"))
+
+
+def first_row_per_code(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """For each key the first row by ``order``, text in code-point order and
+    NULLs last: keys and the columns of ``order``.  Partial aggregates only."""
+    ranked = F.struct(*[column for name in order for column in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))])
+    first = rows.groupBy(*keys).agg(F.min(ranked).alias("_first"))
+    return first.select(*keys, *[F.col("_first")[name].alias(name) for name in order])
+
+
+def details_on_day(trades: DataFrame, snapshots: DataFrame, parties: dict[str, str],
+                   details: dict[str, str], days: DataFrame | None = None) -> DataFrame:
+    """Adds to every trade what the registry said about its parties on its day.
+
+    ``snapshot_day`` is the day of the latest version on or before the trade's
+    ``day``, NULL if there is none.  ``parties`` maps code columns of the trades
+    to prefixes, ``details`` registry columns to names: ``buyer`` and ``CICITY``
+    may give ``buyer_city``.  Details are NULL where that version lacks the code;
+    others are not consulted.  No trade is lost or repeated.
+
+    ``days`` may list the trades' days (column ``day``), if that is cheaper than
+    finding them in the trades.  Trades meet the registry on version and code.  An account with a large share
+    of them is split over tasks by Spark's handling of skewed joins, as the
+    registry has one row for it in each version."""
+    dated = snapshots.withColumn("snapshot_day", path_day(PATH))
+    # Should two versions have one day, the later path counts.
+    newest = dated.groupBy("snapshot_day").agg(F.max(PATH).alias(PATH))
+    registry = first_row_per_code(dated.join(newest, ["snapshot_day", PATH], "left_semi"),
+                                  ["snapshot_day", "CICODE"], list(details))
+    current = as_of(trades if days is None else days, "day", newest, "snapshot_day", "snapshot_day")
+    out = trades.join(F.broadcast(current), "day", "left")  # one row per day of the calendar
+    out = out.withColumn("_slot", F.pmod(F.xxhash64(*trades.columns), F.lit(PARTY_SLOTS)))
+    registry = registry.withColumn("_slot", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTY_SLOTS - 1).cast("long"))))
+    for party, prefix in parties.items():
+        named = registry.select("snapshot_day", "_slot", F.col("CICODE").alias(party),
+                                *[F.col(name).alias(f"{prefix}_{short}") for name, short in details.items()])
+        out = out.join(named, ["snapshot_day", party, "_slot"], "left")
+    return out.drop("_slot")
+
+
 def keyed_anti_diff(new: DataFrame, old: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``new`` whose key equals no key of ``old`` (NULL-safe);
     repeated rows stay repeated."""

@@ -7,7 +7,7 @@ whole-stage codegen.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sahmflow.functions.calendar import week_start_key
@@ -233,3 +233,22 @@ def weekly_symbol_activity(trades: DataFrame) -> DataFrame:
             .agg(F.sum("freq").cast("long").alias("shares"),
                  F.sum("_trade").cast("long").alias("trades"),
                  F.sum("_holder").cast("long").alias("holders")))
+
+
+def merge_files(raw: DataFrame) -> DataFrame:
+    """Executions of all files, without ``source_file``, in which rows that were
+    sent again count once: each as often as in the one file that repeats it most.
+
+    Counting is partial on the map side, so a row repeated very often is never
+    gathered, and it is repeated again in steps of bounded size."""
+    columns = [name for name in raw.columns if name != "source_file"]
+    per_file = raw.groupBy(*columns, "source_file").agg(F.count("*").alias("_times"))
+    most = per_file.groupBy(*columns).agg(F.max("_times").alias("_times"))
+
+    def numbers(count) -> Column:
+        return F.explode(F.sequence(F.lit(1).cast("long"), count))
+
+    step = 10_000
+    stepped = most.withColumn("_step", numbers(F.ceil(F.col("_times") / step)))
+    left = F.least(F.lit(step).cast("long"), F.col("_times") - (F.col("_step") - 1) * step)
+    return stepped.withColumn("_copy", numbers(left)).select(*columns)

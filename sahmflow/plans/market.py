@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sahmflow.functions.calendar import day_number_of_text
+from sahmflow.operators import scoring, snapshots
 from sahmflow.operators import trades as ops
+from sahmflow.plans.scores import HOLDER_SCORES_SQL, holder_scores
+from sahmflow.plans.snapshots import jalali_age_sql
 from sahmflow.plans.trades import MINUTE_TRADES_CTE, all_legs, executions
-from sahmflow.schemas import WINNER_MIN_RATIO
 from sahmflow.sources import documents
 from sahmflow.sources.tables import new_work_folder, read_table
 
@@ -60,8 +63,11 @@ def holder_code_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def winner_net_buying_job(spark: SparkSession, legs: DataFrame, scores: DataFrame, fmt: str,
                           target: dict[str, str]) -> DataFrame:
     """Per day and symbol, what holders with a winning stored score bought and
-    sold, appended to the collection that ``target`` names."""
-    winners = scores.filter(F.col("ratio") > WINNER_MIN_RATIO).select("shcode").distinct()
+    sold, saved to the collection that ``target`` names.
+
+    A new run replaces the report: in files as a whole, in a database by ids made
+    of day and symbol."""
+    winners = scoring.select_winners(scores).select("shcode").distinct()
     bought, sold = F.col("side") == "B", F.col("side") == "S"
     daily = ops.with_trade_day(legs.join(winners, "shcode", "left_semi")).groupBy("day", "symbol").agg(
         F.coalesce(F.sum(F.when(bought, F.col("freq"))), F.lit(0)).alias("bought"),
@@ -70,8 +76,12 @@ def winner_net_buying_job(spark: SparkSession, legs: DataFrame, scores: DataFram
         F.count_distinct(F.when(sold, F.col("shcode"))).alias("sellers"))
     report = daily.select("day", "symbol", "bought", "sold", (F.col("bought") - F.col("sold")).alias("net"),
                           "buyers", "sellers")
-    documents.write_documents(report, fmt, target, mode="append")
-    return documents.read_documents(spark, fmt, target, report.schema if "path" in target else None)
+    if "path" in target:
+        documents.write_documents(report, fmt, target, mode="overwrite")
+        return documents.read_documents(spark, fmt, target, report.schema)
+    named = documents.with_document_id(report, "day", "symbol")
+    documents.write_documents(named, fmt, {**target, **documents.REPLACE_BY_ID})
+    return documents.read_documents(spark, fmt, target).select(report.columns)
 
 
 def winner_net_buying(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +91,27 @@ def winner_net_buying(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "parquet", target)
 
 
+def returns_by_holder_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Realized returns summed by birth decade, city and broker of the holders, as
+    in the last registry version.
+
+    Each dimension covers all holders: those the registry doesn't know, or without
+    a real birth day, count under NULL.  The scores are computed once and counted
+    in all dimensions by one aggregate."""
+    registry = read_table(spark, data_dir, "registry_snapshots")
+    _, last = snapshots.endpoint_paths(registry)
+    known = snapshots.first_row_per_code(
+        registry.filter(F.col(snapshots.PATH) == F.lit(last)), ["CICODE"], ["CIBORN", "CICITY", "CIBRKR"])
+    decade = F.when(day_number_of_text("CIBORN").isNotNull(), F.concat(F.substring("CIBORN", 1, 3), F.lit("0")))
+    groups = {"birth_decade": decade, "city": F.col("CICITY"), "broker": F.col("CIBRKR")}
+    rows = [F.struct(F.lit(name).alias("dimension"), value.alias("value")) for name, value in groups.items()]
+    scores = holder_scores(spark, data_dir).select(F.col("shcode").alias("CICODE"), "t", "nplus")
+    return (scores.join(known, "CICODE", "left").select("t", "nplus", F.inline(F.array(*rows)))
+            .groupBy("dimension", "value")
+            .agg(F.count("*").alias("holders"), F.sum("t").alias("t"), F.sum("nplus").alias("nplus"))
+            .withColumn("ratio", F.col("t") / F.nullif("nplus", F.lit(0.0))))
+
+
 # Reference SQL (DuckDB dialect).
 DAILY_SYMBOL_PRICES_SQL = """
 WITH sold AS (
@@ -130,3 +161,19 @@ SELECT day::INTEGER AS day, symbol, coalesce(sum(b), 0)::BIGINT AS bought, coale
        count(DISTINCT ws) AS sellers
 FROM sides GROUP BY ALL
 """
+
+RETURNS_BY_HOLDER_GROUP_SQL = f"""
+WITH s AS ({HOLDER_SCORES_SQL}),
+r AS (SELECT CICODE, CIBORN, CICITY, CIBRKR FROM registry_snapshots
+      WHERE snapshot_path = (SELECT max(snapshot_path) FROM registry_snapshots)
+      QUALIFY row_number() OVER (PARTITION BY CICODE ORDER BY CIBORN NULLS LAST, CICITY NULLS LAST,
+                                 CIBRKR NULLS LAST) = 1),
+h AS (SELECT t, nplus, CICITY, CIBRKR,
+             CASE WHEN {jalali_age_sql('CIBORN', 'CIBORN')} = 0 THEN CIBORN[:3] || '0' END AS decade
+      FROM s LEFT JOIN r ON CICODE = shcode),
+g AS (SELECT 'birth_decade' AS dimension, decade AS value, t, nplus FROM h
+      UNION ALL SELECT 'city', CICITY, t, nplus FROM h UNION ALL SELECT 'broker', CIBRKR, t, nplus FROM h)
+SELECT dimension, value, count(*) AS holders, sum(t) AS t, sum(nplus) AS nplus,
+       sum(t) / nullif(sum(nplus), 0) AS ratio
+FROM g GROUP BY 1, 2
+"""

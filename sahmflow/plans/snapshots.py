@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from sahmflow.functions.calendar import age_days
 from sahmflow.operators import snapshots as ops
+from sahmflow.operators import trades as trade_ops
+from sahmflow.plans.trades import MINUTE_TRADES_CTE
 from sahmflow.schemas import SNAPSHOT_COLUMNS
 from sahmflow.sources import files
 from sahmflow.sources.tables import read_table
@@ -65,6 +67,23 @@ def consecutive_snapshot_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.consecutive_diffs(registry(spark, data_dir))
 
 
+def registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct registry row with the versions from and until which it was valid."""
+    return ops.row_history(registry(spark, data_dir))
+
+
+def trades_with_party_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every minute trade with name, birth day, city and broker of seller and
+    buyer, as the registry had them on the trade's day."""
+    raw = read_table(spark, data_dir, "trade_executions")
+    trades = trade_ops.with_trade_day(trade_ops.minute_trades(raw))
+    days = trade_ops.with_trade_day(trade_ops.with_time_key(trade_ops.valid_executions(raw))).select("day")
+    details = {"CINAME": "name", "CIBORN": "born", "CICITY": "city", "CIBRKR": "broker"}
+    found = ops.details_on_day(trades, registry(spark, data_dir), {"seller": "seller", "buyer": "buyer"}, details, days)
+    return found.select("time", "symbol", "seller", "buyer", "freq", "price", "snapshot_day",
+                        *[f"{party}_{name}" for party in ("seller", "buyer") for name in details.values()])
+
+
 def keyed_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the last version whose holder code is not in the first."""
     old, new, _, _ = _endpoints(registry(spark, data_dir))
@@ -209,3 +228,28 @@ SELECT CICODE, {jalali_age_sql("regexp_extract(snapshot_path, '([0-9]{8})\\.csv$
 FROM registry_snapshots
 WHERE snapshot_path = (SELECT max(snapshot_path) FROM registry_snapshots)
 """
+
+REGISTRY_HISTORY_SQL = f"""
+WITH v AS (SELECT snapshot_path, row_number() OVER (ORDER BY snapshot_path) AS n
+           FROM (SELECT DISTINCT snapshot_path FROM registry_snapshots)),
+p AS (SELECT DISTINCT {_DATA}, n FROM registry_snapshots JOIN v USING (snapshot_path)),
+r AS (SELECT *, n - row_number() OVER (PARTITION BY {_DATA} ORDER BY n) AS run FROM p),
+e AS (SELECT {_DATA}, min(n) AS a, max(n) AS b FROM r GROUP BY {_DATA}, run)
+SELECT {_DATA}, f.snapshot_path AS valid_from, t.snapshot_path AS valid_to
+FROM e JOIN v f ON f.n = e.a LEFT JOIN v t ON t.n = e.b + 1
+"""
+
+_PARTY_ROWS = """r AS (SELECT CICODE, CINAME, CIBORN, CICITY, CIBRKR,
+                      CAST(regexp_extract(snapshot_path, '([0-9]{8})[.]csv$', 1) AS INTEGER) AS snapshot_day
+               FROM registry_snapshots
+               QUALIFY row_number() OVER (PARTITION BY snapshot_path, CICODE ORDER BY CINAME NULLS LAST,
+                       CIBORN NULLS LAST, CICITY NULLS LAST, CIBRKR NULLS LAST) = 1)"""
+
+TRADES_WITH_PARTY_DETAILS_SQL = f"""WITH {MINUTE_TRADES_CTE}, {_PARTY_ROWS},
+d AS (SELECT *, (SELECT max(snapshot_day) FROM r WHERE snapshot_day <= time // 10000) AS snapshot_day FROM minute_trades)
+SELECT d.time, symbol, seller, buyer, freq, price, d.snapshot_day,
+       s.CINAME AS seller_name, s.CIBORN AS seller_born, s.CICITY AS seller_city, s.CIBRKR AS seller_broker,
+       b.CINAME AS buyer_name, b.CIBORN AS buyer_born, b.CICITY AS buyer_city, b.CIBRKR AS buyer_broker
+FROM d LEFT JOIN r s ON s.CICODE = seller AND s.snapshot_day = d.snapshot_day
+       LEFT JOIN r b ON b.CICODE = buyer AND b.snapshot_day = d.snapshot_day
+"""

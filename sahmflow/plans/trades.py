@@ -53,6 +53,11 @@ def file_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.file_ingest_audit(executions(spark, data_dir))
 
 
+def merge_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All executions, those of days that were sent again counted once."""
+    return ops.merge_files(read_table(spark, data_dir, "trade_executions"))
+
+
 def trade_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each minute trade as a buy lot and a sell lot."""
     return all_legs(spark, data_dir)
@@ -197,3 +202,9 @@ SELECT symbol, week_start, CAST(sum(freq) AS BIGINT) AS shares, count(*) AS trad
 FROM w LEFT JOIN h USING (symbol, week_start)
 GROUP BY symbol, week_start
 """
+
+MERGE_RESENT_FILES_SQL = """
+WITH f AS (SELECT * EXCLUDE source_file, source_file, count(*) AS n FROM trade_executions GROUP BY ALL),
+m AS (SELECT * EXCLUDE (source_file, n), max(n) AS n FROM f GROUP BY ALL)
+SELECT * EXCLUDE (n, i) FROM (SELECT *, unnest(range(n)) AS i FROM m)
+"""

@@ -9,7 +9,7 @@ import io
 
 import pytest
 
-from sahmflow.plans import landing, roundtrips, scores, snapshots, trades
+from sahmflow.plans import landing, market, roundtrips, scores, snapshots, trades
 
 JOBS = {
     "valid_executions": trades.valid_executions,
@@ -41,6 +41,10 @@ JOBS = {
     "symmetric_snapshot_diff": snapshots.symmetric_snapshot_diff,
     "consecutive_snapshot_diffs": snapshots.consecutive_snapshot_diffs,
     "keyed_snapshot_diff": snapshots.keyed_snapshot_diff,
+    "registry_history": snapshots.registry_history,
+    "trades_with_party_details": snapshots.trades_with_party_details,
+    "merge_resent_files": trades.merge_resent_files,
+    "returns_by_holder_group": market.returns_by_holder_group,
     "snapshot_as_of": snapshots.snapshot_as_of,
     "round_trips": roundtrips.round_trips,
     "round_trip_metrics": roundtrips.round_trip_metrics,
@@ -54,6 +58,8 @@ JOBS = {
 METADATA_WINDOWS = {
     "holder_leaderboard": "offsets of at most 512 ratio ranges",
     "consecutive_snapshot_diffs": "one row per snapshot version",
+    "registry_history": "one row per snapshot version",
+    "trades_with_party_details": "distinct day keys",
     "snapshot_as_of": "distinct day keys",
     "file_as_of": "distinct day keys and dated files",
     "skipped_late_files": "one row per landed file",
