@@ -24,7 +24,7 @@ from sahmflow.plans.landing import last_trade_days, mark_value
 from sahmflow.schemas import (BUYER_LEDGER_COLUMNS, SELLER_LEDGER_COLUMNS,
                               TRADE_COLUMNS, TRADE_KEY, TRADE_SCHEMA,
                               ledger_schema)
-from sahmflow.sources.files import list_files, scan_raw_trades
+from sahmflow.sources.files import EMPTY_APART, QUOTED_TEXT, list_files, scan_raw_trades
 
 SIDES = {"buyer": BUYER_LEDGER_COLUMNS, "seller": SELLER_LEDGER_COLUMNS}
 
@@ -204,6 +204,21 @@ def backfill_ledger(spark: SparkSession, landing_dir: str, watchlist: DataFrame,
     return ledger
 
 
+def archive_files(spark: SparkSession, landing_dir: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Converts all daily files of a landing folder into one typed archive.
+
+    Returns the archive, a row per execution with its ``source_file``, and the
+    quarantine: rows whose values don't fit their columns, as the text ``row`` with
+    ``source_file``.  Values may hold delimiters, quotes and line feeds, and empty
+    text differs from NULL.  All files are read once, and both tables are written
+    by that run under the new ``folder``."""
+    paths = [row["path"] for row in list_files(spark, landing_dir).filter(F.col("file_name").endswith(".csv")).collect()]
+    rows = scan_raw_trades(spark, paths, "row", **QUOTED_TEXT, **EMPTY_APART)
+    rows.withColumn("readable", F.col("row").isNull()).write.partitionBy("readable").parquet(folder)
+    stored = spark.read.schema(rows.schema.add("readable", "boolean")).parquet(folder)
+    return stored.filter("readable").drop("row", "readable"), stored.filter("NOT readable").select("source_file", "row")
+
+
 def read_ledger(spark: SparkSession, store: TradeStore, side: str) -> DataFrame:
     return spark.read.schema(ledger_schema(side)).parquet(store.ledger(side)).select(*SIDES[side])
 

@@ -82,6 +82,25 @@ def test_columns_are_read_by_name_in_batch_and_stream(spark, scratch_dir):
     assert sorted(row.buyer for row in ingest_stream.read_stream_trades(spark, store).collect()) == ["A", "B", "C"]
 
 
+def test_archive_keeps_odd_values_and_sets_unreadable_rows_aside(spark, scratch_dir):
+    # All values are made up: delimiters, quotes, line feeds and blanks inside them are on purpose.
+    names = ['"a|b ""c"" \n d"', " blank ", '""', "é"]
+    lines = [_line(13990701, name, minute=i) for i, name in enumerate(names)]
+    lines[2]["TECNCL"], lines[3]["TESHRS"] = '""', ""
+    bad = [_line(13990702, "bad") | {"TESHRS": "many"}, _line(13990702, "bad") | {"TEPRCE": "1,5"}, _line(13990702, "good")]
+    _write(f"{scratch_dir}/landing", "13990701 é+.csv", lines)
+    _write(f"{scratch_dir}/landing", "13990702.csv", bad, ["NOTE", *RAW_EXECUTION_COLUMNS[::-1]])
+    open(f"{scratch_dir}/landing/13990703.csv", "w").close()
+    archive, quarantine = ingest.archive_files(spark, f"{scratch_dir}/landing", f"{scratch_dir}/archive")
+    assert archive.columns == [*RAW_EXECUTION_COLUMNS, "source_file"]
+    found = {row.TEBAC: row for row in archive.collect()}
+    assert set(found) == {'a|b "c" \n d', " blank ", "", "é", "good"}
+    assert [found[name].TECNCL for name in (" blank ", "")] == [None, ""] and found["é"].TESHRS is None
+    assert found["é"].source_file == "13990701 é+.csv" and found["good"].source_file == "13990702.csv"
+    aside = quarantine.collect()
+    assert [row.source_file for row in aside] == ["13990702.csv"] * 2 and {"many" in row.row for row in aside} == {True, False}
+
+
 def test_a_load_works_after_one_without_trades(spark, scratch_dir):
     folder, store = f"{scratch_dir}/landing", ingest.TradeStore.under(f"{scratch_dir}/store")
     watch = spark.createDataFrame([("A",)], "shcode string")
