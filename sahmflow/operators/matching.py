@@ -96,7 +96,7 @@ def minute_ledger(legs: DataFrame) -> DataFrame:
     return _minute_state(_minute_totals(usable_legs(legs)))
 
 
-def _allocation(legs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _allocation(legs: DataFrame, placed: bool = False) -> tuple[DataFrame, DataFrame]:
     """The allocated lots and the minute state they were allocated from.
 
     Lots are shuffled once, by (holder, symbol, minute), and that
@@ -111,7 +111,7 @@ def _allocation(legs: DataFrame) -> tuple[DataFrame, DataFrame]:
     before = F.coalesce(
         F.sum("freq").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     usable = usable_legs(legs)
-    lots = usable.repartition(*GROUP, "time").withColumn("qty_before", before)
+    lots = (usable if placed else usable.repartition(*GROUP, "time")).withColumn("qty_before", before)
     state = _minute_state(_minute_totals(usable))
     joined = lots.join(state.select(*GROUP, "time", "sell_qty", "d_prev", "m_after", "m_prev", "m_final", "base"),
                        [*GROUP, "time"], "inner")
@@ -125,7 +125,7 @@ def _allocation(legs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return alloc, state
 
 
-def allocate(legs: DataFrame, checkpoint: bool = False) -> DataFrame:
+def allocate(legs: DataFrame, checkpoint: bool = False, placed: bool = False) -> DataFrame:
     """Each usable lot with its matched quantity and its interval on the
     group's matched-quantity axis, ``(lo, lo + matched]``, plus the minute
     state columns.
@@ -135,15 +135,18 @@ def allocate(legs: DataFrame, checkpoint: bool = False) -> DataFrame:
     that reuse them across several jobs; the lineage is cut there, so a lost
     executor does not replay the trade rollup.  Within one job the shared
     shuffle already avoids recomputation, and a checkpoint would drop the
-    known partitioning (AQE plans report none), so it is off by default."""
-    alloc, _ = _allocation(legs)
+    known partitioning (AQE plans report none), so it is off by default.
+
+    ``placed`` says that the legs come from a table bucketed by holder, symbol
+    and minute, so that its lots need no shuffle."""
+    alloc, _ = _allocation(legs, placed)
     if checkpoint:
         shared_folder(legs.sparkSession)
         alloc = alloc.checkpoint()
     return alloc
 
 
-def holder_symbol_returns(legs: DataFrame) -> DataFrame:
+def holder_symbol_returns(legs: DataFrame, placed: bool = False) -> DataFrame:
     """Realized profit ``t`` and matched buy cost ``nplus`` per holder and
     symbol, each matched profit counted in full.
 
@@ -151,8 +154,9 @@ def holder_symbol_returns(legs: DataFrame) -> DataFrame:
     matched buys and ``t`` that of the matched sells minus ``nplus``.  Both
     sides match the same quantity, so ``t`` sums prices above the group's
     lowest one, which keeps small profits exact beside large turnovers.  One
-    row per holder and symbol having a usable lot."""
-    a = allocate(legs)
+    row per holder and symbol having a usable lot.  ``placed`` is that of
+    ``allocate``."""
+    a = allocate(legs, placed=placed)
     above = F.col("matched") * (F.col("price") - F.col("base"))
     is_buy = F.col("side") == "B"
     return (a.groupBy(*GROUP)

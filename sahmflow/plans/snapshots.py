@@ -12,7 +12,8 @@ from sahmflow.operators import trades as trade_ops
 from sahmflow.plans.trades import MINUTE_TRADES_CTE
 from sahmflow.schemas import SNAPSHOT_COLUMNS
 from sahmflow.sources import files
-from sahmflow.sources.tables import read_table
+from sahmflow.sources.parts import sync_copy
+from sahmflow.sources.tables import new_work_folder, read_table
 
 PATH = ops.PATH
 
@@ -107,6 +108,20 @@ def holder_ages_at_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("CICODE", age_days(on, "CIBORN").alias("age_days"))
 
 
+def sync_registry_copy(spark: SparkSession, data_dir: str, n_parts: int = 64) -> DataFrame:
+    """A stored copy of the registry brought to every version in turn, with the
+    rows that each version added and removed.
+
+    Only parts of the copy whose digest changed are read and written."""
+    snaps, copy = registry(spark, data_dir), new_work_folder(spark, "registry_copy")
+    done = []
+    for path in sorted(row[PATH] for row in snaps.select(PATH).distinct().collect()):  # one row per version
+        change = sync_copy(ops.version_rows(snaps, path), copy, "CICODE", n_parts)
+        done.append((path, change.rows_before, change.added, change.removed, change.rows_after))
+    return spark.createDataFrame(
+        done, "snapshot_path string, rows_before long, added long, removed long, rows_after long")
+
+
 def delta_report_from_files(spark: SparkSession, snapshot_dir: str, report_path: str,
                             infer: bool = False) -> tuple[DataFrame, int]:
     """The snapshot delta job over a folder of CSV versions.
@@ -253,3 +268,13 @@ SELECT d.time, symbol, seller, buyer, freq, price, d.snapshot_day,
 FROM d LEFT JOIN r s ON s.CICODE = seller AND s.snapshot_day = d.snapshot_day
        LEFT JOIN r b ON b.CICODE = buyer AND b.snapshot_day = d.snapshot_day
 """
+
+SYNC_REGISTRY_COPY_SQL = f"""
+WITH v AS (SELECT snapshot_path, row_number() OVER (ORDER BY snapshot_path) AS n, count(*) AS held
+           FROM registry_snapshots GROUP BY snapshot_path),
+c AS (SELECT n, {_DATA}, count(*) AS times FROM registry_snapshots JOIN v USING (snapshot_path) GROUP BY ALL),
+d AS (SELECT n, {_DATA}, sum(times) AS more
+      FROM (SELECT * FROM c UNION ALL SELECT n + 1, {_DATA}, -times FROM c) GROUP BY ALL)
+SELECT snapshot_path, coalesce(lag(held) OVER (ORDER BY n), 0) AS rows_before, added, removed, held AS rows_after
+FROM v JOIN (SELECT n, sum(greatest(more, 0)) AS added, sum(greatest(-more, 0)) AS removed FROM d GROUP BY n) USING (n)
+"""
