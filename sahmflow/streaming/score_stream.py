@@ -9,11 +9,12 @@ of its buyer and its seller in its own symbol.  Each micro-batch therefore:
    the trade, in the hash bucket of that holder and symbol;
 2. matches again only the (holder, symbol) groups it touches, from the stored
    partials of these groups;
-3. writes the returns of these groups under ``returns/batch=<id>``.
+3. writes the returns of these groups under ``returns/batch=<id>``;
+4. writes the scores of the holders it touches under ``scores/batch=<id>``: over
+   a holder's symbols, the sum of the returns that the latest batch stored.
 
 Every write replaces the batch's own partition, so a replayed batch is
-harmless.  A holder's current score sums, over its symbols, the returns that
-the latest batch stored.
+harmless.  A holder's current score is the one of the latest batch that has it.
 """
 
 from __future__ import annotations
@@ -56,13 +57,19 @@ def party_legs(stored: DataFrame) -> DataFrame:
     return merged.select(F.inline(F.array_compact(F.array(buys, sells))))
 
 
-def current_scores(spark: SparkSession, root: str) -> DataFrame:
+def _holder_scores(returns: DataFrame) -> DataFrame:
     """Per holder, the returns of its symbols as the latest batch left them."""
-    latest = (spark.read.parquet(f"{root.rstrip('/')}/returns").groupBy("shcode", "symbol")
-              .agg(F.max_by(F.struct("t", "nplus"), "batch").alias("s")))
+    latest = returns.groupBy("shcode", "symbol").agg(F.max_by(F.struct("t", "nplus"), "batch").alias("s"))
     return scoring.holder_totals(latest.select("shcode", "s.t", "s.nplus"))
 
 
+def current_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each holder's score as the latest batch with one of its trades left it."""
+    score = F.struct("t", "nplus", "ratio")
+    latest = spark.read.parquet(f"{root.rstrip('/')}/scores").groupBy("shcode").agg(F.max_by(score, "batch").alias("s"))
+    return latest.select("shcode", "s.*")
+
+
 def stored_buckets(spark: SparkSession, root: str, wanted: int) -> int:
     """The bucket count that ``root`` was started with; ``wanted`` is stored for a new one."""
     settings = read_if_stored(spark, f"{root}/settings")
@@ -97,6 +104,9 @@ def _batch_scorer(spark: SparkSession, root: str, n_buckets: int):
                    .join(mine.select(*GROUP).distinct(), GROUP, "left_semi"))
         returns = matching.holder_symbol_returns(party_legs(history))
         _write_batch(returns, batch_id, f"{root}/returns")
+        stored = spark.read.parquet(f"{root}/returns")
+        touched = stored.where(F.col("batch") == batch_id).select("shcode").distinct()
+        _write_batch(_holder_scores(stored.join(touched, "shcode", "left_semi")), batch_id, f"{root}/scores")
     return score
 
 
