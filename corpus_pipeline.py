@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sahmflow.llm.bloom import unused_name
-from sahmflow.llm.jobs import held_out
+from sahmflow.llm.jobs import guessed_words, held_out
 from sahmflow.llm.mixing import mix_sources, word_count
 from sahmflow.llm.near_dedup import drop_near_duplicates
 from sahmflow.llm.packing import pack_documents
@@ -34,7 +34,7 @@ def unique_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def documents_without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The same documents with their secrets replaced, and ``n_chars`` to match."""
-    cleaned = redact_secrets(docs)
+    cleaned = redact_secrets(docs, ranks=guessed_words())
     kind = docs.schema["n_chars"].dataType
     return cleaned.withColumn("n_chars", F.length("text").cast(kind)).select(docs.columns)
 

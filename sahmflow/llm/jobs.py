@@ -20,7 +20,7 @@ from sahmflow.llm.mixing import mix_sources, word_count
 from sahmflow.llm.near_dedup import near_duplicates
 from sahmflow.llm.packing import pack_documents
 from sahmflow.llm.quality import fit_quality, score_quality
-from sahmflow.llm.secret_scan import scan_secrets
+from sahmflow.llm.secret_scan import ranked_words, scan_secrets
 from sahmflow.llm.token_alignment import measure_alignment
 from sahmflow.llm.token_counts import count_tokens
 from sahmflow.llm.warc import read_archives, write_archives
@@ -82,6 +82,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(documents, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
+def guessed_words() -> dict[str, int]:
+    """Ranked words of the byte-level vocabulary in ``TOKENIZER_DIR``."""
+    return ranked_words(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts, a digest of the known formats, and all spans."""
 
@@ -92,7 +97,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     known = F.filter("spans", lambda x: x["kind"] != "guess")
-    return scan_secrets(read_table(spark, data_dir, "documents"), redacted=False).select(
+    return scan_secrets(read_table(spark, data_dir, "documents"), redacted=False, ranks=guessed_words()).select(
         "doc_id",
         count("assign"),
         count("access"),

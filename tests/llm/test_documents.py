@@ -3,6 +3,7 @@ secrets and model scores on small rows, against plain statements of the rule."""
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import random
@@ -14,13 +15,13 @@ from pyspark.sql import functions as F
 
 from sahmflow.llm import lm_scores, near_dedup
 from sahmflow.llm.components import connected_components
-from sahmflow.llm.jobs import packed_documents
+from sahmflow.llm.jobs import document_secrets, guessed_words, packed_documents
 from sahmflow.llm.lm_scores import fit_pair_models, score_documents
 from sahmflow.llm.mixing import mix_sources, source_targets
 from sahmflow.llm.near_dedup import drop_near_duplicates, near_duplicates
 from sahmflow.llm.packing import best_fit, pack_documents
 from sahmflow.llm.quality import fit_quality, keep_good, score_quality
-from sahmflow.llm.secret_scan import find_secrets, guess_cost, redact, redact_secrets, scan_secrets
+from sahmflow.llm.secret_scan import COMMON_RANKS, _patterns, find_secrets, guess_cost, redact, redact_secrets, scan_secrets
 from sahmflow.llm.token_counts import count_tokens
 from sahmflow.llm.url_filter import filter_urls
 
@@ -245,7 +246,8 @@ def test_secrets_by_format_and_by_guess_cost(spark):
         "é password: 'abcdefghijkl' API_KEY=short token=token: abcdefghijklmn AKIAABCDEFGHIJKLMN AKIASHORT "
         "0123456789abcdef0 pwd: kV9$xQ2!mZ7p passphrase is complicated password is Summer2024"
     )
-    spans = find_secrets(text)
+    ranks = guessed_words()
+    spans = find_secrets(text, ranks=ranks)
     assert [(kind, text[start:end]) for kind, start, end in spans] == [
         ("assign", "password: 'abcdefghijkl"), ("access", "AKIAABCDEFGHIJKLMN"), ("hex", "0123456789abcdef0"), ("guess", "kV9$xQ2!mZ7p"),
     ]
@@ -253,12 +255,43 @@ def test_secrets_by_format_and_by_guess_cost(spark):
     easy, hard = ("password1234", "Summer2024!", "aaaaaaaaaaaa", "qwertyuiop"), ("xK9#mQ2$vL7p", "t7Gq0ZpLw3Ra")
     assert max(map(guess_cost, easy)) < 10 <= min(map(guess_cost, hard))
     documents = _documents(spark, [text, None, ""])
-    rows = {row.doc_id: row for row in scan_secrets(documents).collect()}
+    rows = {row.doc_id: row for row in scan_secrets(documents, ranks=ranks).collect()}
     assert [len(rows[i].spans) for i in range(3)] == [4, 0, 0] and rows[1].redacted is None
     cleaned = redact_secrets(documents)
     assert cleaned.columns == documents.columns and cleaned.where("text LIKE '%[secret]%'").count() == 1
 
 
+def test_the_cost_alone_decides_on_values_in_context():
+    # All credentials here are made up for the test.
+    ranks = guessed_words()
+    hard = ("pwd: 739104628815", "passphrase: kqzvxw-pjtrmn", "password is tHq-wzrk-vbpd")
+    easy = ("passphrase is complicated", "the secret is understanding", "pwd: 123412341234", "pwd: 19990101", "password: ************")
+    assert [len(find_secrets(text, ranks=ranks)) for text in (*hard, *easy)] == [1] * len(hard) + [0] * len(easy)
+
+
+def test_guess_cost_is_that_of_the_cheapest_segmentation():
+    def cheapest(value, at=0):
+        """Every way to cut a value, one after the other."""
+        if at == len(value):
+            return 0.0
+        cuts = [(end, cost + 0.3) for start, end, cost in _patterns(value, COMMON_RANKS) if start == at]
+        return min(cost + cheapest(value, end) for end, cost in [(at + 1, 1.0), *cuts])
+
+    for value in ("love2004x", "qwe123abc", "aaaa-test", "P4ssword", "zkqv", "19990102", "", "xyzxyzxyz1"):
+        assert guess_cost(value) == pytest.approx(cheapest(value))
+
+
+def test_secret_report_columns(spark, tmp_path):
+    # All credentials here are made up for the test.
+    text = "é token=abcdefghijkl AKIAABCDEFGHIJKLMN pwd: kV9$xQ2!mZ7p"
+    _documents(spark, [text, None]).write.parquet(f"{tmp_path}/documents.parquet")
+    first, second = document_secrets(spark, str(tmp_path)).orderBy("doc_id").collect()
+    known = "assign:2:20,access:21:39"
+    assert (first.n_assign, first.n_access, first.n_hex, first.spans) == (1, 1, 0, f"{known},guess:45:57")
+    assert first.base_sha256 == hashlib.sha256(known.encode()).hexdigest()
+    assert (second.spans, second.base_sha256) == ("", hashlib.sha256(b"").hexdigest())
+
+
 def test_model_scores_follow_the_target(spark):
     def text(words, i):
         return " ".join(random.Random(i).choices(words, k=50))
