@@ -183,6 +183,14 @@ def matched_quantities(legs: DataFrame) -> DataFrame:
         (F.col("sold") - F.col("matched")).cast("long").alias("unmatched_sold"))
 
 
+def open_quantities(legs: DataFrame) -> DataFrame:
+    """Per holder and symbol, what the matching leaves of the buys: ``quantity``
+    and its ``cost`` at the prices paid. Groups with nothing left are absent."""
+    rest = F.col("freq") - F.col("matched")
+    return (allocate(legs).filter((F.col("side") == "B") & (rest > 0)).groupBy(*GROUP)
+            .agg(F.sum(rest).cast("long").alias("quantity"), F.sum(rest * F.col("price")).cast("double").alias("cost")))
+
+
 def minute_segments(legs: DataFrame) -> DataFrame:
     """Matched quantity split into (sell minute, buy minute) segments.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sahmflow.operators import matching, scoring
 from sahmflow.operators import trades as trade_ops
-from sahmflow.plans.trades import MINUTE_TRADES_CTE, TRADE_LEGS_CTE, all_legs, stored_trades
+from sahmflow.plans.trades import MINUTE_TRADES_CTE, TRADE_LEGS_CTE, all_legs, executions, stored_trades
 from sahmflow.sources.tables import new_work_folder, read_table
 
 SCORE_COLUMNS = ["shcode", "t", "nplus", "ratio"]
@@ -38,6 +38,39 @@ def matched_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.matched_quantities(all_legs(spark, data_dir))
 
 
+def open_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What holders still hold of their purchases, valued at each symbol's latest price.
+
+    That price is the average of the last minute with a priced trade."""
+    held = matching.open_quantities(all_legs(spark, data_dir))
+    priced = trade_ops.with_time_key(trade_ops.valid_executions(executions(spark, data_dir)).filter(
+        (F.col("TESHRS") > 0) & F.col("TEPRCE").isNotNull()))
+    minutes = priced.groupBy(F.col("TESYMB").alias("symbol"), "time").agg(
+        (F.sum(F.col("TESHRS") * F.col("TEPRCE")) / F.sum("TESHRS")).alias("price"))
+    last = minutes.groupBy("symbol").agg(F.max_by("price", "time").alias("last_price"))
+    value = F.col("quantity") * F.col("last_price")
+    return held.join(last, "symbol", "left").select(
+        "shcode", "symbol", "quantity", "cost", "last_price", value.alias("value"), (value - F.col("cost")).alias("profit"))
+
+
+def winner_backtest(spark: SparkSession, data_dir: str, cut: int = 14000101) -> DataFrame:
+    """Holders who won before the Jalali day ``cut``, with their scores from then on.
+
+    Each side sees only its own executions, so what happens later can't change who
+    is listed, and later sells match later buys alone."""
+    raw = executions(spark, data_dir)
+    day = (F.col("TECENT") * 100 + F.col("TEYY")) * 10000 + F.col("TEMM") * 100 + F.col("TEDD")
+
+    def scores(rows: DataFrame, period: str) -> DataFrame:
+        found = _scores_from_legs(trade_ops.trade_legs(trade_ops.minute_trades(rows)))
+        return found.select("shcode", *[F.col(name).alias(f"{period}_{name}") for name in SCORE_COLUMNS[1:]])
+
+    past = scores(raw.filter(day < cut), "past").filter(F.col("past_ratio") > scoring.WINNER_MIN_RATIO)
+    both = past.join(scores(raw.filter(day >= cut), "later"), "shcode", "left")
+    return both.fillna(0.0, ["later_t", "later_nplus"]).withColumn(
+        "still_winning", F.coalesce(F.col("later_ratio") > scoring.WINNER_MIN_RATIO, F.lit(False)))
+
+
 def holder_monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Realized profit, matched cost and ratio per holder and Jalali month of
     the sell, summed over symbols; the months of a holder add up to its
@@ -222,6 +255,30 @@ SELECT shcode, symbol,
 FROM matched GROUP BY shcode, symbol
 """)
 
+OPEN_POSITIONS_SQL = ("WITH " + TRADE_LEGS_CTE + "," + _matching_cte(_TRADE_LOTS) + """,
+sold AS (SELECT TESYMB AS symbol, TECENT * 100 + TEYY AS y, TEMM AS m, TEDD AS d, TEHH AS h, TEMN AS n, TESHRS AS q, TEPRCE AS p
+         FROM trade_executions WHERE TECNCL IS NULL AND TEHH <= 13 AND TESHRS > 0 AND TEPRCE IS NOT NULL),
+newest AS (SELECT * FROM sold QUALIFY rank() OVER (PARTITION BY symbol ORDER BY y DESC, m DESC, d DESC, h DESC, n DESC) = 1),
+prices AS (SELECT symbol, sum(q * p) / sum(q) AS last_price FROM newest GROUP BY symbol),
+held AS (SELECT shcode, symbol, CAST(sum(freq - q) AS BIGINT) AS quantity, sum((freq - q) * price) AS cost
+         FROM matched WHERE side = 'B' GROUP BY ALL HAVING sum(freq - q) > 0)
+SELECT shcode, symbol, quantity, cost, last_price, quantity * last_price AS value, quantity * last_price - cost AS profit
+FROM held LEFT JOIN prices USING (symbol)
+""")
+
+
+def _scores_where(condition: str) -> str:
+    return (f"""(WITH trade_executions AS (SELECT * FROM main.trade_executions
+ WHERE (TECENT * 100 + TEYY) * 10000 + TEMM * 100 + TEDD {condition}), """
+            + TRADE_LEGS_CTE + "," + _matching_cte(_TRADE_LOTS) + "SELECT * FROM holder_scores)")
+
+
+WINNER_BACKTEST_SQL = f"""
+SELECT p.shcode, p.t AS past_t, p.nplus AS past_nplus, p.ratio AS past_ratio, coalesce(l.t, 0) AS later_t,
+       coalesce(l.nplus, 0) AS later_nplus, l.ratio AS later_ratio, coalesce(l.ratio > 0.00001, false) AS still_winning
+FROM {_scores_where("< 14000101")} p LEFT JOIN {_scores_where(">= 14000101")} l USING (shcode) WHERE p.ratio > 0.00001
+"""
+
 SELECT_WINNERS_SQL = "SELECT * FROM prior_scores WHERE ratio > 0.00001 AND NOT isnan(ratio)"
 
 PENDING_HOLDERS_SQL = """

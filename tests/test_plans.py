@@ -29,6 +29,8 @@ JOBS = {
     "discounted_holder_scores": scores.discounted_holder_scores,
     "per_minute_holder_scores": scores.per_minute_holder_scores,
     "holder_leaderboard": scores.holder_leaderboard,
+    "open_positions": scores.open_positions,
+    "winner_backtest": scores.winner_backtest,
     "symbol_returns": scores.symbol_returns,
     "select_winners": scores.select_winners,
     "pending_holders": scores.pending_holders,
