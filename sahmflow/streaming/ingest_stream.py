@@ -23,13 +23,19 @@ from sahmflow.sources.files import file_stream, scan_raw_trades, whole_files
 
 
 def _write_by_file(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source_file").parquet(path))
+    """Replaces the partitions of the files in ``df``. Rows are gathered by file
+    first, large files split and small tasks merged, so the number of stored files
+    follows that of daily files and their size, not the number of tasks."""
+    (df.hint("rebalance", F.col("source_file")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(path))
 
 
 def _batch_writer(watchlist: DataFrame, store: TradeStore):
+    # A stream's own session plans without adaptive execution, which sizes the tasks.
+    spark = watchlist.sparkSession
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        dated = scan_raw_trades(batch.sparkSession, whole_files(batch)).withColumnRenamed("source_file", "file_name").withColumn(
+        dated = scan_raw_trades(spark, whole_files(batch)).withColumnRenamed("source_file", "file_name").withColumn(
             "_day", landing.file_day()).withColumnRenamed("file_name", "source_file")
         rows = dated.filter(F.col("_day").isNotNull()).drop("_day")
         trades = ops.minute_rollup(ops.valid_executions(rows), per=["source_file"])

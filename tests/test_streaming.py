@@ -81,6 +81,25 @@ def test_streams_read_a_file_of_parts_as_a_whole(spark, scratch_dir):
     assert [trade.freq for trade in ingest_stream.read_stream_trades(spark, store).collect()] == [7]
 
 
+def test_ingest_stream_stores_few_files_for_a_daily_file(spark, scratch_dir):
+    import os
+
+    from sahmflow.plans import ingest
+    from sahmflow.streaming import ingest_stream
+
+    # Made-up executions of 60 minutes a day, whose trades are rolled up by many tasks.
+    landing = os.path.join(scratch_dir, "landing")
+    rows = spark.createDataFrame([_execution(minute, "B", "A", 1, 100.0) for minute in range(60)], RAW_EXECUTION_SCHEMA)
+    for name in ("13990701.csv", "13990702.csv"):
+        rows.coalesce(1).write.options(header="true", sep="|").csv(f"{landing}/{name}")
+    store = ingest.TradeStore.under(os.path.join(scratch_dir, "store"))
+    watch = spark.createDataFrame([("B",)], "shcode string")
+    ingest_stream.start_ingest_stream(spark, landing, watch, store, os.path.join(scratch_dir, "checkpoint")).awaitTermination()
+    for table in (store.trades, store.buyer):
+        stored = spark.read.parquet(table)
+        assert stored.count() == 120 and len(stored.inputFiles()) == 2
+
+
 def test_score_stream_ends_equal_to_batch_scores(spark, scratch_dir):
     import os
     import shutil
