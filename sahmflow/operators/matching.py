@@ -25,19 +25,17 @@ which unrolls to
 Sells are served in reading order, so a sell with ``D_before`` quantity of
 sells ahead of it gets ``clamp(M_final - D_before, 0, freq)``.
 
+Matched buys and matched sells then both tile the stretch ``(0, M_final]``, so
+one ordered pass over the upper ends of both gives every matched pair, in time
+linear in the lots.
+
 Scale
 -----
-Within a minute all buys precede all sells, so the running minimum only
-changes at minute boundaries.  The ordered scan therefore runs over
-*minute aggregates* -- one row per (holder, symbol, minute) -- whose number
-is bounded by the calendar, not by trade volume: a hot account's lots are
-first combined map-side by the partial aggregate, and no window partition
-ever holds a hot holder's raw lots.  Allocation back to individual lots is a
-window per (holder, symbol, minute, side).  Lots are cut at segment
-boundaries by merging end points per (holder, symbol, minute), and explicit
-lot pairs are formed per (sell minute, buy minute) segment, so every
-partition is bounded by the lots of one or two minutes and no step pairs
-every lot of a minute with every segment.
+Lots are shuffled once, by holder and symbol, and every later step keeps that
+place: the ordered scan, the pairs and the sums per holder and symbol.  Lots
+carry their counterparty only where the result names it.  The lots of one holder
+in one symbol meet in one task, which sorts them and spills what exceeds its
+memory; the holder's other symbols are spread over other tasks.
 """
 
 from __future__ import annotations
@@ -52,11 +50,6 @@ from sahmflow.sources.tables import shared_folder
 GROUP = ["shcode", "symbol"]
 
 
-def _within_minute():
-    """Order of lots of one side within one minute."""
-    return [F.col("price").asc(), F.col("freq").asc(), F.col("counterparty").asc()]
-
-
 def _minute_state(minute: DataFrame) -> DataFrame:
     """The ordered scan over (holder, symbol, minute) aggregates."""
     order = Window.partitionBy(*GROUP).orderBy(F.col("time").desc())
@@ -86,60 +79,66 @@ def _minute_totals(lots: DataFrame) -> DataFrame:
                  F.min("price").alias("low")))
 
 
-def minute_ledger(legs: DataFrame) -> DataFrame:
-    """Matching state per (holder, symbol, minute).
-
-    Columns: ``buy_qty``/``sell_qty`` of the minute; ``m_prev``/``m_after``,
-    the matched quantity before and after the minute's buys; ``d_prev``, the
-    sell quantity of newer minutes; ``m_final``, the group's total match;
-    ``base``, the group's lowest price, from which profits are counted."""
-    return _minute_state(_minute_totals(usable_legs(legs)))
-
+def _allocate_placed(legs: DataFrame) -> DataFrame:
+    """``allocate`` for lots stored in buckets of holder, symbol and minute.
 
-def _allocation(legs: DataFrame, placed: bool = False) -> tuple[DataFrame, DataFrame]:
-    """The allocated lots and the minute state they were allocated from.
-
-    Lots are shuffled once, by (holder, symbol, minute), and that
-    partitioning is kept by everything after it in the same plan: the
-    within-minute order, the join with the minute state and the joins with
-    the minute segments.  The minute totals are a separate partial
-    aggregate of the same legs, so they are combined before their shuffle
-    and only minute-level rows (one per holder, symbol and minute) move for
-    the ordered scan.  Both branches read the one shuffle of the trade
-    rollup, so nothing upstream is recomputed."""
-    within = Window.partitionBy(*GROUP, "time", "side").orderBy(*_within_minute())
-    before = F.coalesce(
-        F.sum("freq").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    The ordered scan runs over minute totals, so only these are shuffled, and the
+    lots of a minute are served where they lie."""
+    within = Window.partitionBy(*GROUP, "time", "side").orderBy("price", "freq", "counterparty")
+    before = F.coalesce(F.sum("freq").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     usable = usable_legs(legs)
-    lots = (usable if placed else usable.repartition(*GROUP, "time")).withColumn("qty_before", before)
-    state = _minute_state(_minute_totals(usable))
-    joined = lots.join(state.select(*GROUP, "time", "sell_qty", "d_prev", "m_after", "m_prev", "m_final", "base"),
-                       [*GROUP, "time"], "inner")
+    state = _minute_state(_minute_totals(usable)).drop("buy_qty", "sell_qty", "low")
+    joined = usable.withColumn("qty_before", before).join(state, [*GROUP, "time"], "inner")
     is_buy = F.col("side") == "B"
-    lo = F.when(is_buy, F.col("m_prev") + F.col("qty_before")).otherwise(
-        F.col("d_prev") + F.col("qty_before"))
+    lo = F.when(is_buy, F.col("m_prev")).otherwise(F.col("d_prev")) + F.col("qty_before")
     cap = F.when(is_buy, F.col("m_after")).otherwise(F.col("m_final"))
-    alloc = (joined.withColumn("lo", lo)
-             .withColumn("matched", F.greatest(F.lit(0), F.least(F.col("freq"), cap - F.col("lo"))))
-             .drop("qty_before"))
-    return alloc, state
+    return joined.select(*legs.columns, "base", lo.alias("lo"),
+                         F.greatest(F.lit(0), F.least(F.col("freq"), cap - lo)).alias("matched"))
+
+
+def _allocate_moved(legs: DataFrame, named: bool) -> DataFrame:
+    """``allocate`` with one shuffle of the lots, by holder and symbol."""
+    party = ["counterparty"] if named else []
+    lots = usable_legs(legs).select(*GROUP, "side", "time", *party, "freq", "price").repartition(*GROUP)
+    order = Window.partitionBy(*GROUP).orderBy(F.col("time").desc(), "side", "price", "freq", *party)
+    through = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_buy = F.col("side") == "B"
+    bought = F.when(is_buy, F.col("freq")).otherwise(F.lit(0))
+    sold = F.when(is_buy, F.lit(0)).otherwise(F.col("freq"))
+    totals = lots.select("*", F.sum(bought).over(through).alias("supply"), F.sum(sold).over(through).alias("demand"),
+                         F.sum(bought).over(whole).alias("all_bought"), F.min("price").over(whole).alias("base"))
+
+    def matched_until(supply: Column, frame) -> Column:
+        gap = F.min(F.col("demand") - F.col("supply")).over(frame)
+        return supply + F.least(F.lit(0), gap)
 
+    state = totals.select(
+        "*", matched_until(F.col("supply"), through).alias("m_after"),
+        matched_until(F.col("supply") - bought, before).alias("m_prev"),
+        matched_until(F.col("all_bought"), whole).alias("m_final"))
+    lo = F.when(is_buy, F.col("m_prev")).otherwise(F.col("demand") - F.col("freq"))
+    end = F.when(is_buy, F.col("m_after")).otherwise(F.least("demand", "m_final"))
+    return state.select(*lots.columns, "base", lo.alias("lo"), F.greatest(F.lit(0), end - lo).alias("matched"))
 
-def allocate(legs: DataFrame, checkpoint: bool = False, placed: bool = False) -> DataFrame:
+
+def allocate(legs: DataFrame, checkpoint: bool = False, placed: bool = False, named: bool = True) -> DataFrame:
     """Each usable lot with its matched quantity and its interval on the
-    group's matched-quantity axis, ``(lo, lo + matched]``, plus the minute
-    state columns.
+    group's matched-quantity axis, ``(lo, lo + matched]``, and ``base``, the
+    group's lowest price, from which profits are counted.
 
     With ``checkpoint`` the allocated lots are written to the session's
     checkpoint folder (which must be shared by the cluster), for callers
     that reuse them across several jobs; the lineage is cut there, so a lost
-    executor does not replay the trade rollup.  Within one job the shared
-    shuffle already avoids recomputation, and a checkpoint would drop the
-    known partitioning (AQE plans report none), so it is off by default.
+    executor does not replay the trade rollup.  A checkpoint drops the known
+    partitioning (AQE plans report none), so it is off by default.
 
     ``placed`` says that the legs come from a table bucketed by holder, symbol
-    and minute, so that its lots need no shuffle."""
-    alloc, _ = _allocation(legs, placed)
+    and minute, so that its lots need no shuffle.  Without ``named`` the lots have no
+    counterparty: it only orders lots of equal price and quantity, which then can
+    stand for each other."""
+    alloc = _allocate_placed(legs) if placed else _allocate_moved(legs, named)
     if checkpoint:
         shared_folder(legs.sparkSession)
         alloc = alloc.checkpoint()
@@ -156,7 +155,7 @@ def holder_symbol_returns(legs: DataFrame, placed: bool = False) -> DataFrame:
     lowest one, which keeps small profits exact beside large turnovers.  One
     row per holder and symbol having a usable lot.  ``placed`` is that of
     ``allocate``."""
-    a = allocate(legs, placed=placed)
+    a = allocate(legs, placed=placed, named=False)
     above = F.col("matched") * (F.col("price") - F.col("base"))
     is_buy = F.col("side") == "B"
     return (a.groupBy(*GROUP)
@@ -170,7 +169,7 @@ def matched_quantities(legs: DataFrame) -> DataFrame:
     quantity the matching pairs up, and what it leaves unmatched on each side
     (buys discarded or left over, sells with no earlier buy to meet).  One
     partial aggregate over the allocated lots."""
-    a = allocate(legs)
+    a = allocate(legs, named=False)
     is_buy = F.col("side") == "B"
     zero = F.lit(0)
     totals = a.groupBy(*GROUP).agg(
@@ -187,159 +186,61 @@ def open_quantities(legs: DataFrame) -> DataFrame:
     """Per holder and symbol, what the matching leaves of the buys: ``quantity``
     and its ``cost`` at the prices paid. Groups with nothing left are absent."""
     rest = F.col("freq") - F.col("matched")
-    return (allocate(legs).filter((F.col("side") == "B") & (rest > 0)).groupBy(*GROUP)
+    return (allocate(legs, named=False).filter((F.col("side") == "B") & (rest > 0)).groupBy(*GROUP)
             .agg(F.sum(rest).cast("long").alias("quantity"), F.sum(rest * F.col("price")).cast("double").alias("cost")))
 
 
-def minute_segments(legs: DataFrame) -> DataFrame:
-    """Matched quantity split into (sell minute, buy minute) segments.
-
-    Buy minutes tile ``(0, m_final]`` with ``(m_prev, m_after]`` and sell
-    minutes with ``(d_prev, d_prev + sell_qty]``; merging the end points
-    gives one segment ``(seg_lo, seg_hi]`` per pair of minutes that trade."""
-    return _segments_of(minute_ledger(legs))
-
-
-def _segments_of(state: DataFrame) -> DataFrame:
-    """Segments from the minute state.  Each minute row gives at most a buy
-    end and a sell end (one generator, so the state's partitioning by
-    holder and symbol carries over to the ordered pass)."""
-    buy_end = F.when(F.col("m_after") > F.col("m_prev"), F.struct(
-        F.col("m_after").alias("end"), F.col("time").alias("buy_time"),
-        F.lit(None).cast("long").alias("sell_time")))
-    sell_end = F.when((F.col("sell_qty") > 0) & (F.col("d_prev") < F.col("m_final")), F.struct(
-        F.least(F.col("d_prev") + F.col("sell_qty"), F.col("m_final")).alias("end"),
-        F.lit(None).cast("long").alias("buy_time"), F.col("time").alias("sell_time")))
-    ends = (state.select(*GROUP, F.explode(F.array_compact(F.array(buy_end, sell_end))).alias("e"))
-            .select(*GROUP, "e.end", "e.buy_time", "e.sell_time"))
-    down = Window.partitionBy(*GROUP).orderBy(F.col("end").desc(), F.col("buy_time").asc_nulls_first())
-    seen = down.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    seg = ends.select(
-        *GROUP, F.col("end").alias("seg_hi"),
-        F.coalesce(F.lead("end").over(down), F.lit(0)).alias("seg_lo"),
-        F.last("buy_time", ignorenulls=True).over(seen).alias("buy_time"),
-        F.last("sell_time", ignorenulls=True).over(seen).alias("sell_time"))
-    return seg.filter(F.col("seg_hi") > F.col("seg_lo"))
-
-
-# Null placeholders of the lot and segment structs carried through the merge.
-_LOT = "struct<lo:bigint,counterparty:string,price:double,base:double>"
-_SEG = "struct<seg_lo:bigint,other:bigint>"
-
-
-def _pieces(lots: DataFrame, seg: DataFrame, side: str, own: str, other: str) -> DataFrame:
-    """Matched lots of one side clipped to the segments of their minute.
-
-    Within one (holder, symbol, minute) the side's matched lots and the
-    segments of that minute tile the same stretch of the matched-quantity
-    axis.  One ordered pass over both sets of upper ends, highest first,
-    carries the lot and the segment that cover each stretch between two
-    consecutive ends, so every overlap is found in time linear in lots plus
-    segments, without pairing every lot of a minute with every segment.
-    The segments are hash-partitioned like the lots, so the union keeps the
-    lots' partitioning and only the segments move."""
-    lot_rows = lots.filter(F.col("side") == side).select(
-        *GROUP, F.col("time").alias(own), F.col("hi").alias("end"),
-        F.struct(F.col("lo").cast("long").alias("lo"), F.col("counterparty"),
-                 F.col("price").cast("double").alias("price"),
-                 F.col("base").cast("double").alias("base")).alias("lot"),
-        F.lit(None).cast(_SEG).alias("seg"))
-    seg_rows = seg.select(
-        *GROUP, own, F.col("seg_hi").alias("end"), F.lit(None).cast(_LOT).alias("lot"),
-        F.struct(F.col("seg_lo").cast("long").alias("seg_lo"),
-                 F.col(other).cast("long").alias("other")).alias("seg")).repartition(*GROUP, own)
-    down = Window.partitionBy(*GROUP, own).orderBy(F.col("end").desc())
+def _matches(legs: DataFrame, named: bool = False) -> DataFrame:
+    """Matched quantities with the sell lot ``s`` and the buy lot ``b`` they join.
+
+    Going down the matched-quantity axis over the upper ends of all lots, the last
+    sell and the last buy seen cover the stretch to the next end.  There is one row
+    per usable lot, so groups without a match stay; rows that close no stretch have
+    the quantity 0."""
+    lots = allocate(legs, named=named)
+    end = F.when(F.col("matched") > 0, F.col("lo") + F.col("matched")).otherwise(F.lit(0))
+    down = Window.partitionBy(*GROUP).orderBy(F.col("end").desc(), "side")
     seen = down.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    merged = lot_rows.unionByName(seg_rows).select(
-        *GROUP, own, "end",
-        F.last("lot", ignorenulls=True).over(seen).alias("l"),
-        F.last("seg", ignorenulls=True).over(seen).alias("g"),
-        F.coalesce(F.lead("end").over(down), F.lit(0)).alias("below"))
-    start = F.greatest(F.col("below"), F.col("l.lo"), F.col("g.seg_lo"))
-    return (merged.filter(F.col("l").isNotNull() & F.col("g").isNotNull())
-            .select(*GROUP, own, F.col("g.other").alias(other), F.col("g.seg_lo").alias("seg_lo"),
-                    F.lit(side).alias("side"), F.col("l.counterparty").alias("counterparty"),
-                    F.col("l.price").alias("price"), F.col("l.base").alias("base"), "end", (F.col("end") - start).alias("part"))
-            .filter(F.col("part") > 0))
-
-
-def _segment_overlaps(legs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each matched lot clipped to each segment it overlaps, and the
-    (holder, symbol) groups that have usable lots.
-
-    One row per (lot, segment) with ``part`` = overlap quantity and
-    ``end`` = clipped upper end, keyed by the segment's minutes.  The groups
-    come as one row per (holder, symbol, minute) with a usable lot."""
-    alloc, state = _allocation(legs)
-    seg = _segments_of(state)
-    lots = alloc.filter(F.col("matched") > 0).withColumn("hi", F.col("lo") + F.col("matched"))
-    sells = _pieces(lots, seg, "S", "sell_time", "buy_time")
-    buys = _pieces(lots, seg, "B", "buy_time", "sell_time")
-    columns = [*GROUP, "sell_time", "buy_time", "seg_lo", "side", "counterparty", "price", "base", "end", "part"]
-    return sells.select(*columns).unionByName(buys.select(*columns)), state.select(*GROUP)
+    lot = F.struct("time", "price", *(["counterparty"] if named else []))
+    sell = F.col("side") == "S"
+    return lots.withColumn("end", end).select(
+        *GROUP, F.last(F.when(sell, lot), ignorenulls=True).over(seen).alias("s"),
+        F.last(F.when(~sell, lot), ignorenulls=True).over(seen).alias("b"),
+        (F.col("end") - F.lead("end", 1, 0).over(down)).cast("long").alias("quantity"))
 
 
 def matched_lot_pairs(legs: DataFrame) -> DataFrame:
     """Every matched (sell lot, buy lot) pair with its quantity and nominal
-    holding minutes.  Pairs are formed inside each minute segment, so a
-    window partition holds only the lots of one sell minute and one buy
-    minute."""
-    parts, _ = _segment_overlaps(legs)
-    sell = F.col("side") == "S"
-    down = Window.partitionBy(*GROUP, "sell_time", "buy_time").orderBy(
-        F.col("end").desc(), F.col("side").asc())
-    seen = down.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    lot = F.struct("counterparty", "price")
-    pairs = parts.select(
-        *GROUP, "sell_time", "buy_time",
-        F.last(F.when(sell, lot), ignorenulls=True).over(seen).alias("s"),
-        F.last(F.when(~sell, lot), ignorenulls=True).over(seen).alias("b"),
-        (F.col("end") - F.coalesce(F.lead("end").over(down), F.col("seg_lo"))).alias("quantity"))
-    return (pairs.filter(F.col("quantity") > 0)
-            .select(*GROUP, "sell_time", F.col("s.counterparty").alias("sell_counterparty"),
+    holding minutes."""
+    return (_matches(legs, named=True).filter(F.col("quantity") > 0)
+            .select(*GROUP, F.col("s.time").alias("sell_time"), F.col("s.counterparty").alias("sell_counterparty"),
                     F.col("s.price").alias("sell_price"),
-                    "buy_time", F.col("b.counterparty").alias("buy_counterparty"),
-                    F.col("b.price").alias("buy_price"),
-                    F.col("quantity").cast("long"),
-                    nominal_minutes("sell_time", "buy_time").alias("holding_minutes")))
+                    F.col("b.time").alias("buy_time"), F.col("b.counterparty").alias("buy_counterparty"),
+                    F.col("b.price").alias("buy_price"), "quantity",
+                    nominal_minutes("s.time", "b.time").alias("holding_minutes")))
 
 
 def _weighted_returns(legs: DataFrame, weight) -> DataFrame:
     """Per holder and symbol, ``t = sum(w * q * (sell - buy price))`` and
     ``nplus = sum(q * buy price)`` over matched pairs, where the weight
-    depends only on the pair's minutes.
-
-    Within a segment the pair quantities tile the segment on both sides, so
-    the weighted profit is computed from per-lot overlaps without forming
-    pairs."""
-    parts, groups = _segment_overlaps(legs)
-    w = weight(nominal_minutes("sell_time", "buy_time"))
-    value = F.col("part") * F.col("price")
-    above = F.col("part") * (F.col("price") - F.col("base"))
-    is_buy = F.col("side") == "B"
-    contrib = parts.select(*GROUP, (F.when(is_buy, -above).otherwise(above) * w).alias("tv"),
-                           F.when(is_buy, value).otherwise(F.lit(0.0)).alias("nv"))
-    # Groups with lots but no match still get a row with zeros: a zero row
-    # per group joins the same partial aggregate instead of a second join.
-    zeros = groups.select(*GROUP, F.lit(0.0).alias("tv"), F.lit(0.0).alias("nv"))
-    return (contrib.unionByName(zeros).groupBy(*GROUP)
-            .agg(F.sum("tv").cast("double").alias("t"), F.sum("nv").cast("double").alias("nplus")))
+    depends only on the pair's minutes.  Groups with lots but no match get zeros."""
+    met = F.col("quantity") > 0
+    profit = F.col("quantity") * (F.col("s.price") - F.col("b.price")) * weight(nominal_minutes("s.time", "b.time"))
+    cost = F.col("quantity") * F.col("b.price")
+    return (_matches(legs).groupBy(*GROUP)
+            .agg(F.sum(F.when(met, profit).otherwise(F.lit(0.0))).cast("double").alias("t"),
+                 F.sum(F.when(met, cost).otherwise(F.lit(0.0))).cast("double").alias("nplus")))
 
 
 def monthly_returns(legs: DataFrame) -> DataFrame:
     """Realized profit ``t`` and matched buy cost ``nplus`` per holder and
     Jalali month (``yyyyMM``) of the sell each match belongs to, summed over
-    symbols.  A buy's matched quantity can serve sells of several months, so
-    the per-lot pieces of the minute segments carry the sell minute; one
+    symbols.  A buy's matched quantity can serve sells of several months; one
     row per holder and month with a match."""
-    parts, _ = _segment_overlaps(legs)
-    value = F.col("part") * F.col("price")
-    above = F.col("part") * (F.col("price") - F.col("base"))
-    is_buy = F.col("side") == "B"
-    month = (F.col("sell_time") / 1000000).cast("long")
-    return (parts.groupBy("shcode", month.cast("int").alias("sell_month"))
-            .agg(F.sum(F.when(is_buy, -above).otherwise(above)).cast("double").alias("t"),
-                 F.sum(F.when(is_buy, value).otherwise(F.lit(0.0))).cast("double").alias("nplus")))
+    month = (F.col("s.time") / 1000000).cast("long")
+    return (_matches(legs).filter(F.col("quantity") > 0).groupBy("shcode", month.cast("int").alias("sell_month"))
+            .agg(F.sum(F.col("quantity") * (F.col("s.price") - F.col("b.price"))).cast("double").alias("t"),
+                 F.sum(F.col("quantity") * F.col("b.price")).cast("double").alias("nplus")))
 
 
 def discount_weight(annual_rate: float):

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -99,3 +100,20 @@ def test_matching_shuffles_the_lots_once(spark, data_root):
     by_minute = [line for line in plan.splitlines()
                  if "hashpartitioning(shcode" in line and "REPARTITION_BY_COL" in line]
     assert len(by_minute) == 1
+
+
+# How often a job matches or numbers lots: once for each set of lots.
+LOT_MOVES = {
+    "matched_lot_pairs": 1,
+}
+
+
+@pytest.mark.parametrize("name", sorted(LOT_MOVES))
+def test_lots_of_a_holder_and_symbol_move_once(spark, data_root, name):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(JOBS[name](spark, f"{data_root}/sf0.001"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    moves = [line for line in plan.splitlines() if re.search(r"hashpartitioning\(shcode#\d+L?, symbol#", line)]
+    assert len(moves) == LOT_MOVES[name]
