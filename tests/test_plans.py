@@ -105,6 +105,7 @@ def test_matching_shuffles_the_lots_once(spark, data_root):
 # How often a job matches or numbers lots: once for each set of lots.
 LOT_MOVES = {
     "matched_lot_pairs": 1,
+    "per_minute_holder_scores": 1,
 }
 
 
