@@ -106,6 +106,7 @@ def test_matching_shuffles_the_lots_once(spark, data_root):
 LOT_MOVES = {
     "matched_lot_pairs": 1,
     "per_minute_holder_scores": 1,
+    "discounted_holder_scores": 1,
 }
 
 
