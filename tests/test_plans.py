@@ -107,6 +107,7 @@ LOT_MOVES = {
     "matched_lot_pairs": 1,
     "per_minute_holder_scores": 1,
     "discounted_holder_scores": 1,
+    "holder_monthly_returns": 1,
 }
 
 
