@@ -108,6 +108,7 @@ LOT_MOVES = {
     "per_minute_holder_scores": 1,
     "discounted_holder_scores": 1,
     "holder_monthly_returns": 1,
+    "score_consistency_check": 2,
 }
 
 
