@@ -109,6 +109,7 @@ LOT_MOVES = {
     "discounted_holder_scores": 1,
     "holder_monthly_returns": 1,
     "score_consistency_check": 2,
+    "holder_symbol_returns": 1,
 }
 
 
