@@ -110,6 +110,7 @@ LOT_MOVES = {
     "holder_monthly_returns": 1,
     "score_consistency_check": 2,
     "holder_symbol_returns": 1,
+    "holder_scores": 1,
 }
 
 
