@@ -111,6 +111,7 @@ LOT_MOVES = {
     "score_consistency_check": 2,
     "holder_symbol_returns": 1,
     "holder_scores": 1,
+    "returns_by_holder_group": 1,
 }
 
 
