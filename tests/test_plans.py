@@ -112,6 +112,7 @@ LOT_MOVES = {
     "holder_symbol_returns": 1,
     "holder_scores": 1,
     "returns_by_holder_group": 1,
+    "symbol_returns": 1,
 }
 
 
