@@ -113,6 +113,7 @@ LOT_MOVES = {
     "holder_scores": 1,
     "returns_by_holder_group": 1,
     "symbol_returns": 1,
+    "winner_backtest": 2,
 }
 
 
