@@ -114,6 +114,7 @@ LOT_MOVES = {
     "returns_by_holder_group": 1,
     "symbol_returns": 1,
     "winner_backtest": 2,
+    "matched_quantities": 1,
 }
 
 
