@@ -115,6 +115,7 @@ LOT_MOVES = {
     "symbol_returns": 1,
     "winner_backtest": 2,
     "matched_quantities": 1,
+    "lot_sequence": 1,
 }
 
 
