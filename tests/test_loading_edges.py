@@ -69,6 +69,15 @@ def test_names_with_blanks_and_signs_load(spark, scratch_dir):
     assert _buyers(spark, store) == ["A"]
 
 
+def test_file_names_are_found_without_splitting_the_path_of_every_row(spark, scratch_dir):
+    names = ["13990701 50%+é.csv", "13990702.csv"]
+    for name in names:
+        _write(scratch_dir, name, [_line(int(name[:8]), "A")])
+    rows = scan_raw_trades(spark, [f"{scratch_dir}/{name}" for name in names])
+    assert sorted(row.source_file for row in rows.collect()) == names
+    assert "split(" not in rows._jdf.queryExecution().toString()
+
+
 def test_columns_are_read_by_name_in_batch_and_stream(spark, scratch_dir):
     folder = f"{scratch_dir}/landing"
     _write(folder, "13990701.csv", [_line(13990701, "A")])
