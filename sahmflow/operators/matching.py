@@ -96,10 +96,11 @@ def _allocate_placed(legs: DataFrame) -> DataFrame:
                          F.greatest(F.lit(0), F.least(F.col("freq"), cap - lo)).alias("matched"))
 
 
-def _allocate_moved(legs: DataFrame, named: bool) -> DataFrame:
-    """``allocate`` with one shuffle of the lots, by holder and symbol."""
+def _allocate_moved(legs: DataFrame, named: bool, gathered: bool) -> DataFrame:
+    """``allocate`` with one shuffle of the lots, by holder and symbol, or none if they are ``gathered``."""
     party = ["counterparty"] if named else []
-    lots = usable_legs(legs).select(*GROUP, "side", "time", *party, "freq", "price").repartition(*GROUP)
+    lots = usable_legs(legs).select(*GROUP, "side", "time", *party, "freq", "price")
+    lots = lots if gathered else lots.repartition(*GROUP)
     order = Window.partitionBy(*GROUP).orderBy(F.col("time").desc(), "side", "price", "freq", *party)
     through = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = order.rowsBetween(Window.unboundedPreceding, -1)
@@ -123,7 +124,8 @@ def _allocate_moved(legs: DataFrame, named: bool) -> DataFrame:
     return state.select(*lots.columns, "base", lo.alias("lo"), F.greatest(F.lit(0), end - lo).alias("matched"))
 
 
-def allocate(legs: DataFrame, checkpoint: bool = False, placed: bool = False, named: bool = True) -> DataFrame:
+def allocate(legs: DataFrame, checkpoint: bool = False, placed: bool = False, named: bool = True,
+             gathered: bool = False) -> DataFrame:
     """Each usable lot with its matched quantity and its interval on the
     group's matched-quantity axis, ``(lo, lo + matched]``, and ``base``, the
     group's lowest price, from which profits are counted.
@@ -135,17 +137,18 @@ def allocate(legs: DataFrame, checkpoint: bool = False, placed: bool = False, na
     partitioning (AQE plans report none), so it is off by default.
 
     ``placed`` says that the legs come from a table bucketed by holder, symbol
-    and minute, so that its lots need no shuffle.  Without ``named`` the lots have no
+    and minute, so that its lots need no shuffle; ``gathered`` says so of a table
+    bucketed by holder and symbol.  Without ``named`` the lots have no
     counterparty: it only orders lots of equal price and quantity, which then can
     stand for each other."""
-    alloc = _allocate_placed(legs) if placed else _allocate_moved(legs, named)
+    alloc = _allocate_placed(legs) if placed else _allocate_moved(legs, named, gathered)
     if checkpoint:
         shared_folder(legs.sparkSession)
         alloc = alloc.checkpoint()
     return alloc
 
 
-def holder_symbol_returns(legs: DataFrame, placed: bool = False) -> DataFrame:
+def holder_symbol_returns(legs: DataFrame, placed: bool = False, gathered: bool = False) -> DataFrame:
     """Realized profit ``t`` and matched buy cost ``nplus`` per holder and
     symbol, each matched profit counted in full.
 
@@ -153,9 +156,9 @@ def holder_symbol_returns(legs: DataFrame, placed: bool = False) -> DataFrame:
     matched buys and ``t`` that of the matched sells minus ``nplus``.  Both
     sides match the same quantity, so ``t`` sums prices above the group's
     lowest one, which keeps small profits exact beside large turnovers.  One
-    row per holder and symbol having a usable lot.  ``placed`` is that of
-    ``allocate``."""
-    a = allocate(legs, placed=placed, named=False)
+    row per holder and symbol having a usable lot.  ``placed`` and ``gathered`` are
+    those of ``allocate``."""
+    a = allocate(legs, placed=placed, named=False, gathered=gathered)
     above = F.col("matched") * (F.col("price") - F.col("base"))
     is_buy = F.col("side") == "B"
     return (a.groupBy(*GROUP)

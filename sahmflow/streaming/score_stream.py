@@ -4,63 +4,66 @@ A later file can change earlier matches (the latest sell chooses first), so
 scores cannot be folded batch by batch.  But a trade only changes the matches
 of its buyer and its seller in its own symbol.  Each micro-batch therefore:
 
-1. stores its valid executions as per-key partial sums (shares, price sum,
-   price count) under ``partials/batch=<id>/bucket=<b>``, once per party of
-   the trade, in the hash bucket of that holder and symbol;
+1. stores its valid executions under ``partials/batch=<id>`` as partial sums
+   (shares, price sum, price count) per lot, one lot for each side of a trade;
 2. matches again only the (holder, symbol) groups it touches, from the stored
    partials of these groups;
 3. writes the returns of these groups under ``returns/batch=<id>``;
 4. writes the scores of the holders it touches under ``scores/batch=<id>``: over
    a holder's symbols, the sum of the returns that the latest batch stored.
 
+Partials and returns are tables bucketed by holder and symbol.  A batch shuffles
+its own executions once; stored lots are matched where they lie.
+
 Every write replaces the batch's own partition, so a replayed batch is
 harmless.  A holder's current score is the one of the latest batch that has it.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sahmflow.functions.ids import bucket_of
 from sahmflow.operators import matching, scoring
 from sahmflow.operators import trades as ops
-from sahmflow.schemas import TRADE_KEY
 from sahmflow.sources.files import file_stream, scan_raw_trades
 from sahmflow.sources.tables import read_if_stored
 
-GROUP = ["party", "symbol"]
+GROUP = ["shcode", "symbol"]
+LOT = [*GROUP, "side", "time", "counterparty"]
+COLUMNS = {
+    "partials": "shcode string, symbol string, side string, time long, counterparty string, "
+                "freq_sum long, price_sum double, price_n long, bucket int",
+    "returns": "shcode string, symbol string, t double, nplus double",
+}
 
 
 def partials_by_party(rows: DataFrame, n_buckets: int) -> DataFrame:
-    """Valid executions summed per minute-trade key, once per distinct party
-    (buyer, seller), with the hash bucket of that party and symbol."""
-    partials = ops.partial_rollup(ops.valid_executions(rows))
-    parties = F.explode(F.array_distinct(F.array("buyer", "seller"))).alias("party")
-    return partials.select("*", parties).withColumn("bucket", bucket_of(F.struct(*GROUP), n_buckets))
+    """Valid executions summed per lot of their buyer and of their seller, with the
+    bucket of that holder and symbol.  Each bucket is one partition.
+
+    Executions without a holder, symbol or minute never match and are left out."""
+    executions = ops.with_time_key(ops.valid_executions(rows)).select(
+        "time", F.col("TESYMB").alias("symbol"), F.col("TEBAC").alias("buyer"), F.col("TESAC").alias("seller"),
+        F.col("TESHRS").alias("freq"), F.col("TEPRCE").alias("price"))
+    lots = ops.trade_legs(executions).dropna(subset=[*GROUP, "time"]).repartition(n_buckets, *GROUP)
+    sums = lots.groupBy(*LOT).agg(
+        F.sum("freq").alias("freq_sum"), F.sum("price").alias("price_sum"), F.count("price").alias("price_n"))
+    # The number that Spark gives the bucket, so a filter on it skips whole files.
+    return sums.withColumn("bucket", F.pmod(F.hash(*GROUP), F.lit(n_buckets)).cast("int"))
 
 
 def party_legs(stored: DataFrame) -> DataFrame:
-    """Lots of each stored party, from partials of any number of files.
+    """Lots from partials of any number of files.
 
-    A minute trade split over files is merged first, so it has one mean
-    price. A self-trade gives its party both lots."""
-    merged = stored.groupBy("party", *TRADE_KEY).agg(
+    A minute trade split over files is merged, so it has one mean price. A
+    self-trade gives its holder both lots."""
+    return stored.groupBy(*LOT).agg(
         F.sum("freq_sum").cast("long").alias("freq"),
         F.try_divide(F.sum("price_sum"), F.sum("price_n")).cast("double").alias("price"))
-    buys, sells = (
-        F.when(F.col(own) == F.col("party"), F.struct(
-            F.col("party").alias("shcode"), "symbol", F.lit(side).alias("side"), "time",
-            F.col(other).alias("counterparty"), "freq", "price"))
-        for own, other, side in (("buyer", "seller", "B"), ("seller", "buyer", "S")))
-    return merged.select(F.inline(F.array_compact(F.array(buys, sells))))
-
-
-def _holder_scores(returns: DataFrame) -> DataFrame:
-    """Per holder, the returns of its symbols as the latest batch left them."""
-    latest = returns.groupBy("shcode", "symbol").agg(F.max_by(F.struct("t", "nplus"), "batch").alias("s"))
-    return scoring.holder_totals(latest.select("shcode", "s.t", "s.nplus"))
 
 
 def current_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -79,34 +82,41 @@ def stored_buckets(spark: SparkSession, root: str, wanted: int) -> int:
     return settings.first()["n_buckets"]
 
 
-def _write_batch(rows: DataFrame, batch_id: int, path: str, *keys: str) -> None:
-    """Replaces a batch's partition. Rows are gathered by key first, large keys
-    split and small tasks merged, so the number of files follows the number of
-    buckets and the size of the batch, not the number of tasks."""
-    (rows.hint("rebalance", *[F.col(key) for key in keys]).withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch", *keys).parquet(path))
+def bucketed_table(spark: SparkSession, root: str, kind: str, n_buckets: int) -> str:
+    """Name of the table over ``<root>/<kind>``, which a new session's catalog may not have yet."""
+    name = f"score_stream_{kind}_{hashlib.sha256(root.encode()).hexdigest()[:16]}"
+    place = f"{root}/{kind}".replace("'", "\\'")
+    spark.sql(f"""CREATE TABLE IF NOT EXISTS {name} ({COLUMNS[kind]}, batch long)
+        USING parquet OPTIONS (partitionOverwriteMode 'dynamic', compression 'zstd') PARTITIONED BY (batch)
+        CLUSTERED BY ({", ".join(GROUP)}) SORTED BY ({", ".join(GROUP)}) INTO {n_buckets} BUCKETS LOCATION '{place}'""")
+    return name
 
 
 def _batch_scorer(spark: SparkSession, root: str, n_buckets: int):
-    partials_dir = f"{root}/partials"
+    partials, returns = (bucketed_table(spark, root, kind, n_buckets) for kind in COLUMNS)
+
+    def store(rows: DataFrame, table: str, batch_id: int) -> None:
+        rows.withColumn("batch", F.lit(batch_id).cast("long")).write.insertInto(table, overwrite=True)
 
     def score(batch: DataFrame, batch_id: int) -> None:
         # Partials add up, so the parts of a file may come in different batches.
         rows = scan_raw_trades(spark, sorted(row["path"] for row in batch.collect()))
-        partials = partials_by_party(rows, n_buckets)
-        _write_batch(partials, batch_id, partials_dir, "bucket")
-        stored = spark.read.parquet(partials_dir)
+        store(partials_by_party(rows, n_buckets), partials, batch_id)
         # The touched groups are read back from the batch's own partition
         # rather than by rolling up its files again.
-        mine = stored.where(F.col("batch") == batch_id)
+        mine = spark.table(partials).where(F.col("batch") == batch_id)
         buckets = [row["bucket"] for row in mine.select("bucket").distinct().collect()]
-        history = (stored.where(F.col("bucket").isin(buckets))
+        history = (spark.table(partials).where(F.col("bucket").isin(buckets))
                    .join(mine.select(*GROUP).distinct(), GROUP, "left_semi"))
-        returns = matching.holder_symbol_returns(party_legs(history))
-        _write_batch(returns, batch_id, f"{root}/returns")
-        stored = spark.read.parquet(f"{root}/returns")
-        touched = stored.where(F.col("batch") == batch_id).select("shcode").distinct()
-        _write_batch(_holder_scores(stored.join(touched, "shcode", "left_semi")), batch_id, f"{root}/scores")
+        store(matching.holder_symbol_returns(party_legs(history), gathered=True), returns, batch_id)
+        latest = spark.table(returns).groupBy(*GROUP).agg(
+            F.max_by(F.struct("t", "nplus"), "batch").alias("s"), F.max("batch").alias("batch"))
+        touched = latest.groupBy("shcode").agg(
+            F.sum("s.t").alias("t"), F.sum("s.nplus").alias("nplus"), F.max("batch").alias("batch"))
+        scores = touched.where(F.col("batch") == batch_id).select(
+            "shcode", "t", "nplus", scoring.ratio("t", "nplus").cast("double").alias("ratio"), "batch")
+        (scores.hint("rebalance").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch").parquet(f"{root}/scores"))
     return score
 
 

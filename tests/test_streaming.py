@@ -27,6 +27,22 @@ def test_stored_partials_give_each_party_its_lots(spark):
     assert len(legs) == 4
 
 
+def test_stored_lots_are_matched_where_they_lie(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from sahmflow.operators.matching import holder_symbol_returns
+    from sahmflow.streaming.score_stream import bucketed_table
+
+    # Made-up executions: B buys 10 at 100 and sells 4 of them at 130, in two batches.
+    table = bucketed_table(spark, scratch_dir, "partials", 4)
+    for batch, row in enumerate([_execution(0, "B", "A", 10, 100.0), _execution(1, "C", "B", 4, 130.0)]):
+        partials = partials_by_party(spark.createDataFrame([row], RAW_EXECUTION_SCHEMA), 4)
+        partials.withColumn("batch", F.lit(batch).cast("long")).write.insertInto(table, overwrite=True)
+    returns = holder_symbol_returns(party_legs(spark.table(table)), gathered=True)
+    assert "Exchange" not in returns._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(row) for row in returns.collect()} == {("A", "S", 0.0, 0.0), ("B", "S", 120.0, 400.0), ("C", "S", 0.0, 0.0)}
+
+
 def test_ingest_stream_processes_each_file_once_across_a_restart(spark, scratch_dir):
     import os
     import shutil
