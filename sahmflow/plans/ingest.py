ingest_incremental: roll up each daily file once

Symptom: a load parsed nearly every new daily file twice, first to learn up to which day its trades go and then again to roll them up.
Evidence: over 3.0 million executions the pass that only looks for the last day of each file took 80 CPU seconds of 255, more than twice the pass that loads the rows (35).
Fix: files are rolled up one by one and kept for the run; the decision which files load and all three tables use these trades. Only files of one day that all load are read again, as their mean prices can't be merged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2308 -> 1670 s, shuffle 6.46 -> 6.59 GB, spill 0.00 -> 0.00 GB, read 21.12 -> 21.69 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 11825 -> 7861 s, shuffle 39.32 -> 40.12 GB, spill 0.00 -> 0.00 GB, read 127.54 -> 131.61 GB, longest task 42 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2189 -> 1859 s, shuffle 6.43 -> 6.55 GB, spill 0.00 -> 0.00 GB, read 20.49 -> 20.98 GB, longest task 28 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -11,6 +11,7 @@ dies halfway is simply run again.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -65,11 +66,16 @@ def _with_days(df: DataFrame) -> DataFrame:
     return dated if "file_day" in df.columns else dated.withColumn("file_day", F.col("day"))
 
 
-def file_trades(rows: DataFrame) -> DataFrame:
+def file_trades(rows: DataFrame, by_file: bool = False) -> DataFrame:
     """Minute trades of daily files, rolled up per file day, with that day.
+    ``by_file`` rolls up every file on its own and keeps ``source_file``.
     A trade's id is that of its key alone, as in ``minute_trades``."""
     day = F.substring("source_file", 1, 8).cast("int")
-    rolled = ops.minute_rollup(ops.valid_executions(rows).withColumn("file_day", day), per=["file_day"])
+    valid = ops.valid_executions(rows)
+    if by_file:
+        rolled = ops.minute_rollup(valid, per=["source_file"]).withColumn("file_day", day)
+    else:
+        rolled = ops.minute_rollup(valid.withColumn("file_day", day), per=["file_day"])
     return rolled.withColumn("timeuuid", trade_id(*TRADE_KEY))
 
 
@@ -110,6 +116,31 @@ def _replayed_rows(spark: SparkSession, landing_dir: str, listing: DataFrame,
     return raw.filter(F.col("source_file").isin(loaded))
 
 
+def _replayed_trades(spark: SparkSession, landing_dir: str, listing: DataFrame,
+                     start_mark: int) -> tuple[DataFrame, DataFrame]:
+    """Trades that a loader run after every landing would store, and the persisted
+    trades by file that they are taken from, which the caller releases.
+
+    Only files dated after the starting mark can load, so only those are read.
+    Which of them load depends on the days of their trades, so each file is
+    rolled up once, for this decision and for the tables.  The last file to land
+    decides about no other."""
+    catalog = landing.file_catalog(listing).filter(F.col("file_day") > start_mark)
+    paths = _paths(listing, landing_dir, landing.new_files(catalog, start_mark).select("file_name"))
+    raw = scan_raw_trades(spark, paths)
+    by_file = file_trades(raw, by_file=True).persist(StorageLevel.MEMORY_AND_DISK)
+    deciding = [row["file_name"] for row in landing.deciding_files(catalog).collect()]
+    last_days = last_trade_days(by_file.filter(F.col("source_file").isin(deciding)))
+    loaded = landing.replay_landings(catalog, last_days, start_mark).filter("loaded").collect()
+    files_of_day = Counter(row["file_day"] for row in loaded)
+    alone = [row["file_name"] for row in loaded if files_of_day[row["file_day"]] == 1]
+    together = [row["file_name"] for row in loaded if files_of_day[row["file_day"]] > 1]
+    trades = by_file.filter(F.col("source_file").isin(alone)).drop("source_file")
+    if together:  # Mean prices of several files don't add up: their rows are rolled up as one.
+        trades = trades.unionByName(file_trades(raw.filter(F.col("source_file").isin(together))))
+    return trades, by_file
+
+
 def ingest_incremental(spark: SparkSession, landing_dir: str, watchlist: DataFrame,
                        store: TradeStore, listing: DataFrame | None = None) -> DataFrame:
     """Loads the daily files past the high-water mark into trades and both
@@ -119,13 +150,11 @@ def ingest_incremental(spark: SparkSession, landing_dir: str, watchlist: DataFra
     mark at the time it landed is skipped for good.  Returns the rolled-up
     trades written by this run."""
     listing = list_files(spark, landing_dir) if listing is None else listing
-    rows = _replayed_rows(spark, landing_dir, listing, mark_value(spark, store.trades),
-                          last_trade_days)
-    trades = file_trades(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    trades, by_file = _replayed_trades(spark, landing_dir, listing, mark_value(spark, store.trades))
     for side in ("buyer", "seller"):
         write_by_day(ledger_rows(trades, watchlist, side), store.ledger(side))
     write_by_day(trades, store.trades)
-    trades.unpersist()
+    by_file.unpersist()
     return trades.select(*TRADE_COLUMNS)
 
 

@@ -37,10 +37,11 @@ def file_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_of(requests, "request_day", file_catalog(spark, data_dir), "file_day", "file_day")
 
 
-def last_trade_days(raw: DataFrame) -> DataFrame:
+def last_trade_days(rows: DataFrame) -> DataFrame:
     """``(file_name, last_day)`` per source file: the latest day of its valid
-    executions.  Files without any are left out."""
-    keyed = trade_ops.with_time_key(trade_ops.valid_executions(raw))
+    executions, or of its trades if ``rows`` are rolled up already and so have a
+    ``time``.  Files without any are left out."""
+    keyed = rows if "time" in rows.columns else trade_ops.with_time_key(trade_ops.valid_executions(rows))
     return keyed.groupBy(F.col("source_file").alias("file_name")).agg(day_of_key(F.max("time")).alias("last_day"))
 
 
