catch_up_buyer_ledger: roll up each daily file once

Symptom: catching up a ledger parsed nearly every new daily file twice, and worked out the ledger's rows once more to choose the ranges it is written in.
Evidence: over 3.0 million executions the pass that only looks for the last day of each file took 88 CPU seconds of 195; the joined rows were computed three times, in full or in part.
Fix: files are rolled up one by one, and the trades of watched holders are kept for the run. The choice of files and the write both use them, as in the load of all three tables. The seller ledger runs the same code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1387 -> 877 s, shuffle 2.43 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 7.81 -> 6.74 GB, longest task 30 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 7096 -> 3586 s, shuffle 21.19 -> 21.99 GB, spill 1.06 -> 0.59 GB, read 46.47 -> 40.04 GB, longest task 85 -> 107 s, peak JVM execution memory of a task 3792 -> 3163 MB; with hot keys, at 1 GB of input CPU 1192 -> 748 s, shuffle 2.25 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 7.62 -> 6.40 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -83,8 +83,8 @@ def ledger_rows(trades: DataFrame, watchlist: DataFrame, side: str) -> DataFrame
     """Trades whose buyer (or seller) equals a watched code exactly: a semi
     join, so repeated watchlist codes add nothing."""
     codes = watchlist.select(F.col("shcode").alias(side)).distinct()
-    file_day = ["file_day"] if "file_day" in trades.columns else []
-    return trades.join(codes, side, "left_semi").select(*SIDES[side], *file_day)
+    origin = [name for name in ("source_file", "file_day") if name in trades.columns]
+    return trades.join(codes, side, "left_semi").select(*SIDES[side], *origin)
 
 
 def _paths(listing: DataFrame, landing_dir: str, names: DataFrame) -> list[str]:
@@ -97,29 +97,11 @@ def _paths(listing: DataFrame, landing_dir: str, names: DataFrame) -> list[str]:
     return [r["path"] if has_path else f"{base}/{r['file_name']}" for r in rows]
 
 
-def _replayed_rows(spark: SparkSession, landing_dir: str, listing: DataFrame,
-                   start_mark: int, days_for_mark) -> DataFrame:
-    """Raw rows of the files a loader run after every landing would load.
-
-    Only files dated after the starting mark can load, so only those are
-    read.  ``days_for_mark(raw)`` gives ``(file_name, last_day)``: the day to
-    which a loaded file raises the mark.  The last file to land decides about no
-    other, so a load of one new file reads it once."""
-    catalog = landing.file_catalog(listing).filter(F.col("file_day") > start_mark)
-    paths = _paths(listing, landing_dir, landing.new_files(catalog, start_mark).select("file_name"))
-    raw = scan_raw_trades(spark, paths)
-    # Naming files in a filter keeps all others from being opened.
-    deciding = [row["file_name"] for row in landing.deciding_files(catalog).collect()]
-    last_days = days_for_mark(raw.filter(F.col("source_file").isin(deciding)))
-    replay = landing.replay_landings(catalog, last_days, start_mark)
-    loaded = [row["file_name"] for row in replay.filter("loaded").select("file_name").collect()]
-    return raw.filter(F.col("source_file").isin(loaded))
-
-
 def _replayed_trades(spark: SparkSession, landing_dir: str, listing: DataFrame,
-                     start_mark: int) -> tuple[DataFrame, DataFrame]:
+                     start_mark: int, stored=lambda trades: trades) -> tuple[DataFrame, DataFrame]:
     """Trades that a loader run after every landing would store, and the persisted
     trades by file that they are taken from, which the caller releases.
+    ``stored(trades)`` gives what the table with the mark keeps of some trades.
 
     Only files dated after the starting mark can load, so only those are read.
     Which of them load depends on the days of their trades, so each file is
@@ -128,7 +110,7 @@ def _replayed_trades(spark: SparkSession, landing_dir: str, listing: DataFrame,
     catalog = landing.file_catalog(listing).filter(F.col("file_day") > start_mark)
     paths = _paths(listing, landing_dir, landing.new_files(catalog, start_mark).select("file_name"))
     raw = scan_raw_trades(spark, paths)
-    by_file = file_trades(raw, by_file=True).persist(StorageLevel.MEMORY_AND_DISK)
+    by_file = stored(file_trades(raw, by_file=True)).persist(StorageLevel.MEMORY_AND_DISK)
     deciding = [row["file_name"] for row in landing.deciding_files(catalog).collect()]
     last_days = last_trade_days(by_file.filter(F.col("source_file").isin(deciding)))
     loaded = landing.replay_landings(catalog, last_days, start_mark).filter("loaded").collect()
@@ -137,7 +119,7 @@ def _replayed_trades(spark: SparkSession, landing_dir: str, listing: DataFrame,
     together = [row["file_name"] for row in loaded if files_of_day[row["file_day"]] > 1]
     trades = by_file.filter(F.col("source_file").isin(alone)).drop("source_file")
     if together:  # Mean prices of several files don't add up: their rows are rolled up as one.
-        trades = trades.unionByName(file_trades(raw.filter(F.col("source_file").isin(together))))
+        trades = trades.unionByName(stored(file_trades(raw.filter(F.col("source_file").isin(together)))))
     return trades, by_file
 
 
@@ -200,23 +182,16 @@ def reload_skipped_days(spark: SparkSession, landing_dir: str, watchlist: DataFr
                        skipped_days(spark, landing_dir, listing), listing)
 
 
-def _ledger_days(watchlist: DataFrame, side: str):
-    """As ``last_trade_days``, but of the trades that enter one ledger."""
-    holder = "TEBAC" if side == "buyer" else "TESAC"
-    watched = watchlist.select(F.col("shcode").alias(holder)).distinct()
-    return lambda raw: last_trade_days(raw.join(watched, holder, "left_semi"))
-
-
 def catch_up_ledger(spark: SparkSession, landing_dir: str, watchlist: DataFrame,
                     store: TradeStore, side: str, listing: DataFrame | None = None) -> DataFrame:
     """Brings one ledger up to date from the landing directory using the
     ledger's **own** mark: a file counts only when it adds rows to this
     ledger.  Only the chosen ledger is written."""
     listing = list_files(spark, landing_dir) if listing is None else listing
-    rows = _replayed_rows(spark, landing_dir, listing, mark_value(spark, store.ledger(side)),
-                          _ledger_days(watchlist, side))
-    ledger = ledger_rows(file_trades(rows), watchlist, side)
+    ledger, by_file = _replayed_trades(spark, landing_dir, listing, mark_value(spark, store.ledger(side)),
+                                       lambda trades: ledger_rows(trades, watchlist, side))
     write_by_day(ledger, store.ledger(side))
+    by_file.unpersist()
     return ledger.select(*SIDES[side])
 
 

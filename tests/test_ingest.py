@@ -143,3 +143,29 @@ def test_a_load_decides_on_files_by_the_trades_it_has_rolled_up(spark, scratch_d
     watch = spark.createDataFrame([("W",)], "shcode string")
     ingest.ingest_incremental(spark, scratch_dir, watch, store, _listing(spark))
     assert len(plans) == 1 and "InMemoryTableScan" in plans[0]
+
+
+def test_a_ledger_is_caught_up_from_trades_rolled_up_once(spark, scratch_dir, monkeypatch):
+    # The first file has no watched buyer, so the resend of its day loads too.
+    _write_rows(scratch_dir, "13990701.csv", [(13990701, "V", 1, 1.0), (13990701, "", 1, 1.0)])
+    _write_rows(scratch_dir, "13990701_resend.csv", [(13990701, "W", 10, 100.0), (13990701, "W", 10, 100.0), (13990701, "V", 1, 1.0)])
+    _write_rows(scratch_dir, "13990702.csv", [(13990702, "W", 5, 3.0)])
+    plans, last_trade_days = [], ingest.last_trade_days
+
+    def noted(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return last_trade_days(rows)
+
+    monkeypatch.setattr(ingest, "last_trade_days", noted)
+    start = dt.datetime(2020, 9, 23, 18, 0)
+    names = ["13990701.csv", "13990701_resend.csv", "13990702.csv"]
+    listing = spark.createDataFrame([(name, start + dt.timedelta(hours=i)) for i, name in enumerate(names)],
+                                    "file_name string, landed_at timestamp")
+    store = ingest.TradeStore.under(os.path.join(scratch_dir, "store"))
+    watch = spark.createDataFrame([("W",), ("W",), (None,)], "shcode string")
+    for _ in range(2):  # the second run adds nothing
+        ingest.catch_up_ledger(spark, scratch_dir, watch, store, "buyer", listing)
+        ledger = ingest.read_ledger(spark, store, "buyer").collect()
+        assert sorted((row.time, row.buyer, row.freq, row.price) for row in ledger) == [
+            (139907010900, "W", 20, 100.0), (139907020900, "W", 5, 3.0)]
+    assert "InMemoryTableScan" in plans[0]
